@@ -7,13 +7,15 @@ independently of the Spark plans: week successors use two joins instead of
 windows, and spreads are computed in 128-bit integers.
 """
 
-# Readings with their UTC calendar date `d` and Sunday-start week parts.
-_READINGS = """
+# The archive's readings: rows with county, aqi and epoch_ms all present.
+ARCHIVE_READINGS = """
 readings AS (
-  SELECT county, aqi, epoch_ms, CAST(make_timestamp(epoch_ms * 1000) AS DATE) AS d
-  FROM aqi_archive
+  SELECT county, aqi, epoch_ms FROM aqi_archive
   WHERE county IS NOT NULL AND aqi IS NOT NULL AND epoch_ms IS NOT NULL
-),
+)"""
+
+# Readings with their UTC calendar date `d` and Sunday-start week parts.
+_READINGS = ARCHIVE_READINGS + """,
 dated AS (
   SELECT county, aqi, epoch_ms, d,
          CAST(year(d) AS INTEGER) AS year,
@@ -21,7 +23,7 @@ dated AS (
          dayname(d) AS weekday,
          CAST(CASE WHEN year(d + CAST(6 - dayofweek(d) AS INTEGER)) > year(d) THEN 1
                    ELSE (dayofyear(d + CAST(6 - dayofweek(d) AS INTEGER)) - 1) // 7 + 1 END AS INTEGER) AS week
-  FROM readings
+  FROM (SELECT *, CAST(make_timestamp(epoch_ms * 1000) AS DATE) AS d FROM readings)
 )
 """
 
@@ -147,7 +149,7 @@ SELECT county, week, year, avg_aqi FROM weekly
 """
 
 # Successors by joins: the adjacent week if present, else week 1 of the next year.
-_CHANGES = """
+CHANGES = """
 changes AS (
   SELECT w.county, w.year, w.week,
          CASE WHEN a.county IS NOT NULL THEN w.year ELSE w.year + 1 END AS next_year,
@@ -161,12 +163,12 @@ changes AS (
 """
 
 WEEKLY_CHANGES_SQL = f"""
-WITH {_WEEKLY}, {_CHANGES}
+WITH {_WEEKLY}, {CHANGES}
 SELECT county, year, week, CAST(next_year AS INTEGER) AS next_year, CAST(next_week AS INTEGER) AS next_week, change
 FROM changes
 """
 
-_LARGEST = """
+LARGEST = """
 SELECT county, change FROM (
   SELECT county, change,
          row_number() OVER (PARTITION BY county ORDER BY abs(change) DESC, year ASC, week ASC) AS pos
@@ -175,8 +177,8 @@ SELECT county, change FROM (
 """
 
 LARGEST_WEEKLY_CHANGE_SQL = f"""
-WITH {_WEEKLY}, {_CHANGES}
-{_LARGEST}
+WITH {_WEEKLY}, {CHANGES}
+{LARGEST}
 """
 
 # Per county-month sums for target 2020 and excluded 2021, spread in 128-bit integers.
