@@ -244,18 +244,3 @@ stats AS (
 SELECT CAST(target_year AS INTEGER) AS target_year, county, month, target_avg, past_avg, std_dev FROM stats
 WHERE past_avg IS NOT NULL AND abs(target_avg - past_avg) > std_dev
 """
-
-WEEKLY_KEY_CONFLICTS_SQL = """
-WITH parsed AS (
-  SELECT source_file, line_no,
-         regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)$', 1) AS county,
-         TRY_CAST(regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t', 2) AS INTEGER) AS week,
-         TRY_CAST(regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t', 3) AS INTEGER) AS year,
-         TRY_CAST(regexp_extract(line, '\\t(.*)$', 1) AS DOUBLE) AS avg_aqi
-  FROM weekly_lines
-  WHERE regexp_matches(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)$')
-)
-SELECT county, week, year, count(DISTINCT avg_aqi) AS n_values, count(*) AS n_lines,
-       arg_max(avg_aqi, (source_file, line_no)) AS kept_value
-FROM parsed GROUP BY county, week, year HAVING count(DISTINCT avg_aqi) >= 2
-"""

@@ -147,3 +147,36 @@ weekly AS (
 {archive_sql.CHANGES}
 {archive_sql.LARGEST}
 """
+
+WEEKLY_KEY_CONFLICTS_SQL = """
+WITH parsed AS (
+  SELECT source_file, line_no,
+         regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)$', 1) AS county,
+         TRY_CAST(regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t', 2) AS INTEGER) AS week,
+         TRY_CAST(regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t', 3) AS INTEGER) AS year,
+         TRY_CAST(regexp_extract(line, '\\t(.*)$', 1) AS DOUBLE) AS avg_aqi
+  FROM weekly_lines
+  WHERE regexp_matches(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)$')
+)
+SELECT county, week, year, count(DISTINCT avg_aqi) AS n_values, count(*) AS n_lines,
+       arg_max(avg_aqi, (source_file, line_no)) AS kept_value
+FROM parsed GROUP BY county, week, year HAVING count(DISTINCT avg_aqi) >= 2
+"""
+
+INCREMENTAL_WEEKLY_MEANS_SQL = _over_lines(
+    archive_sql.WEEKLY_MEANS_SQL.replace(
+        "SELECT county, week, year, avg_aqi FROM weekly",
+        "SELECT county, week, year, n_readings, aqi_sum, avg_aqi FROM weekly",
+    ).replace(
+        "SELECT county, week, year, sum(aqi)::DOUBLE / count(*) AS avg_aqi FROM dated",
+        "SELECT county, week, year, count(*) AS n_readings, CAST(sum(aqi) AS BIGINT) AS aqi_sum,\n"
+        "         sum(aqi)::DOUBLE / count(*) AS avg_aqi FROM dated",
+    )
+)
+
+COUNTY_YEAR_MEANS_JOB_SQL = _over_lines(archive_sql.COUNTY_YEAR_MEANS_SQL)
+
+MALFORMED_LINES_SQL = f"""
+WITH {_VALIDATED}
+SELECT source_file, line_no, landed_at, line FROM validated WHERE NOT accepted
+"""

@@ -95,9 +95,10 @@ def typed_readings(validated: DataFrame, tz: str = "UTC") -> DataFrame:
 def strict_readings(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """Parse every line or fail the job, as the original batch programs did.
 
-    Each output column is wrapped so that a malformed line raises an error
-    naming its file and line number; because every kept column carries the
-    check, column pruning cannot skip it.  Columns ``county, aqi, epoch_ms, ts``.
+    The check is a filter predicate that raises an error naming the file and
+    line number of a malformed line.  Unlike a projected column, a filter is
+    never pruned, so even ``count()`` validates every line.  Columns
+    ``county, aqi, epoch_ms, ts``.
     """
     fields = reading_fields("line")
     failure = F.raise_error(
@@ -110,13 +111,10 @@ def strict_readings(lines: DataFrame, tz: str = "UTC") -> DataFrame:
             F.substring(F.coalesce(F.col("line"), F.lit("")), 1, 200),
         )
     )
-    ok = fields["accepted"]
-    county = F.when(ok, fields["county"]).otherwise(failure.cast("string"))
-    aqi = F.when(ok, fields["aqi"]).otherwise(failure.cast("int"))
-    epoch_ms = F.when(ok, fields["epoch_ms"]).otherwise(failure.cast("bigint"))
-    return lines.select(
-        county.alias("county"),
-        aqi.alias("aqi"),
-        epoch_ms.alias("epoch_ms"),
-        local_time(epoch_ms, tz).alias("ts"),
+    checked = lines.where(F.when(fields["accepted"], F.lit(True)).otherwise(failure.cast("boolean")))
+    return checked.select(
+        fields["county"].alias("county"),
+        fields["aqi"].alias("aqi"),
+        fields["epoch_ms"].alias("epoch_ms"),
+        local_time(fields["epoch_ms"], tz).alias("ts"),
     )

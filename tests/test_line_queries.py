@@ -78,6 +78,8 @@ def test_strict_parse_fails_on_malformed_lines(spark, data_root):
     with pytest.raises(PySparkException) as err:
         df.select("aqi").collect()
     assert "malformed reading line" in str(err.value)
+    with pytest.raises(PySparkException):
+        df.count()
 
 
 def test_ranking_job_writes_new_folder_per_run(spark, data_root, scratch):
