@@ -37,14 +37,15 @@ def _checked_number(text: Column, type_name: str) -> Column:
 def reading_fields(line: Column | str) -> dict[str, Column]:
     """Columns ``accepted``, ``county``, ``aqi`` and ``epoch_ms`` of a reading line.
 
-    The line is split at every comma.  It is accepted when field 2 is an
-    optionally signed integer fitting 32 bits and field 3 one fitting 64 bits;
-    a valid field 3 also means at least three fields remain after trailing
-    empty fields are dropped.  Field 1 is the county, verbatim (it may be empty
+    The line is split at its first three commas (later fields are never
+    read).  It is accepted when field 2 is an optionally signed integer
+    fitting 32 bits and field 3 one fitting 64 bits; a valid field 3 also
+    means at least three fields remain after trailing empty fields are
+    dropped.  Field 1 is the county, verbatim (it may be empty
     or hold quotes, spaces and any letters); fields 4 and later are ignored.
     Rejected lines get NULL county, aqi and epoch_ms.
     """
-    parts = F.split(_col(line), ",", -1)
+    parts = F.split(_col(line), ",", 4)
     aqi = _checked_number(F.get(parts, 1), "int")
     epoch_ms = _checked_number(F.get(parts, 2), "bigint")
     accepted = aqi.isNotNull() & epoch_ms.isNotNull()
