@@ -22,9 +22,17 @@ QUANTILE_ACCURACY = 1000
 
 
 def county_sketches_per_year(readings: DataFrame, tz: str = "UTC", lg_k: int = DISTINCT_LG_K) -> DataFrame:
-    """``year, county_sketch``: an HLL sketch of the distinct county strings of each year."""
-    dated = readings.select("county", calendar_year(local_date("epoch_ms", tz)).alias("year"))
-    return dated.groupBy("year").agg(F.hll_sketch_agg("county", lg_k).alias("county_sketch"))
+    """``year, county_sketch``: an HLL sketch of the distinct county strings of each year.
+
+    The sketch library skips empty strings, but an empty county is a county;
+    a fixed one-character prefix keeps every value non-empty and distinct
+    values distinct.
+    """
+    dated = readings.select(
+        F.concat(F.lit("c"), F.col("county")).alias("county_key"),
+        calendar_year(local_date("epoch_ms", tz)).alias("year"),
+    )
+    return dated.groupBy("year").agg(F.hll_sketch_agg("county_key", lg_k).alias("county_sketch"))
 
 
 def approx_counties_per_year(readings: DataFrame, tz: str = "UTC", lg_k: int = DISTINCT_LG_K) -> DataFrame:
