@@ -114,17 +114,23 @@ def parse_weekly_lines(spark: SparkSession, data_dir: str, output: str | None =
     return parsed_weekly_lines(validated)
 
 
-def largest_weekly_change_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Restart the change step from saved weekly text: ``county, change``.
+def run_largest_weekly_change_restart(lines: DataFrame, folder: str) -> DataFrame:
+    """Restart the change step from saved weekly text ``lines`` (``source_file, line_no, line``).
 
-    Malformed lines are quarantined; a key saved several times keeps the mean
-    on the greatest ``(source_file, line_no)``; the report replaces its folder.
+    Malformed lines are quarantined in ``folder/quarantine``; a key saved
+    several times keeps the mean on the greatest ``(source_file, line_no)``;
+    the report replaces ``folder/report``.  Returns ``county, change``.
     """
-    folder = _folder(spark, "largest_weekly_change_restart", data_dir, output)
-    validated = validate_weekly_lines(weekly_lines(spark, data_dir))
+    validated = validate_weekly_lines(lines)
     write_quarantine(malformed_weekly_lines(validated), f"{folder}/quarantine")
     weekly_frame = settled_weekly_means(parsed_weekly_lines(validated))
     changes = weekly.largest_weekly_change(weekly_frame)
-    lines = reports.change_lines(changes)
-    write_report(lines, F.col("key"), F.col("value"), f"{folder}/report", order=[F.col("key")], mode="overwrite", files=None)
+    out = reports.change_lines(changes)
+    write_report(out, F.col("key"), F.col("value"), f"{folder}/report", order=[F.col("key")], mode="overwrite", files=None)
     return changes
+
+
+def largest_weekly_change_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Restart the change step from the saved weekly lines of ``data_dir``: ``county, change``."""
+    folder = _folder(spark, "largest_weekly_change_restart", data_dir, output)
+    return run_largest_weekly_change_restart(weekly_lines(spark, data_dir), folder)

@@ -8,8 +8,8 @@ per key in Spark's state store and survive restarts through their checkpoint:
   accepted readings per key (``n_readings``, ``aqi_sum`` and optionally exact
   squares) with no watermark, so a reading however late still updates its
   key, and emits the updated keys (update mode).
-* Updated keys go to a changelog table ``<folder>/changes`` partitioned by
-  batch id.  ``foreachBatch`` overwrites exactly its own partition, so a batch
+* Updated keys, with their sums and current ``avg_aqi``, go to a changelog
+  table ``<folder>/changes`` partitioned by batch id.  ``foreachBatch`` overwrites exactly its own partition, so a batch
   replayed after a crash rewrites the same rows and nothing is counted twice.
   :func:`current_sums` reads the latest row per key.
 * :func:`start_quarantine_stream` appends malformed lines, text unchanged, to
@@ -81,7 +81,8 @@ def start_sums_stream(
     changes = f"{folder}/changes"
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        updated = batch.withColumn("avg_aqi", average())
+        updated.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
     writer = (
         sums.writeStream.outputMode("update")
