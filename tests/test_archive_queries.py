@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airshed.plans import archive, archive_sql
+from airshed.plans import archive, archive_sql, lines_sql
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -52,4 +52,4 @@ def test_county_month_year_sums_stored_and_exact(spark, data_root, scratch):
 def test_weekly_key_conflicts_matches_sql(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     df = archive.weekly_key_conflicts(spark, data_dir)
-    assert_same_rows(df, archive_sql.WEEKLY_KEY_CONFLICTS_SQL, data_dir, ["weekly_lines"])
+    assert_same_rows(df, lines_sql.WEEKLY_KEY_CONFLICTS_SQL, data_dir, ["weekly_lines"])
