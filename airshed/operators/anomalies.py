@@ -31,36 +31,35 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.calendar import calendar_year, local_date, month_name_of
-from airshed.operators.means import average
+from airshed.functions.calendar import calendar_year, month_name_of
+from airshed.operators.means import average, exact_square_sum, is_sums, with_date
 
 _EXACT = "decimal(38,0)"
-_SMALL_AQI = 1024
-
-
-def exact_square_sum(value: Column) -> list[Column]:
-    """Two partial sums whose total is the exact sum of squares of ``value``."""
-    v = value.cast("bigint")
-    small = F.abs(v) <= _SMALL_AQI
-    return [
-        F.sum(F.when(small, v * v)).alias("sq_small"),
-        F.sum(F.when(~small, v.cast(_EXACT) * v.cast(_EXACT))).alias("sq_large"),
-    ]
 
 
 def month_year_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``county, year, month, n_readings, aqi_sum, aqi_sq_sum`` per county, year and month.
 
     ``aqi_sq_sum`` is ``decimal(38,0)`` and exact.  The table is additive: sums
-    of disjoint batches add up to the sums of their union.
+    of disjoint batches add up to the sums of their union.  Accepts readings or
+    daily sums (:func:`airshed.operators.means.daily_sums`).
     """
-    dated = readings.select("county", "aqi", local_date("epoch_ms", tz).alias("date"))
-    keyed = dated.select("county", calendar_year("date").alias("year"), F.month("date").alias("m"), "aqi")
-    sums = keyed.groupBy("county", "year", "m").agg(
-        F.count("aqi").alias("n_readings"),
-        F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum"),
-        *exact_square_sum(F.col("aqi")),
+    dated = with_date(readings, tz)
+    keyed = dated.select(
+        "county",
+        calendar_year("date").alias("year"),
+        F.month("date").alias("m"),
+        *(["n_readings", "aqi_sum", "sq_small", "sq_large"] if is_sums(dated) else ["aqi"]),
     )
+    if is_sums(keyed):
+        parts = [F.sum(c).alias(c) for c in ("n_readings", "aqi_sum", "sq_small", "sq_large")]
+    else:
+        parts = [
+            F.count("aqi").alias("n_readings"),
+            F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum"),
+            *exact_square_sum(F.col("aqi")),
+        ]
+    sums = keyed.groupBy("county", "year", "m").agg(*parts)
     return sums.select(
         "county",
         "year",

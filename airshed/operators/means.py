@@ -10,6 +10,12 @@ turned into names only after aggregation, so the hash aggregate works on
 integers and the name lookup runs once per group instead of once per reading.
 Partial aggregation before the shuffle keeps a hot county (a third of all rows)
 down to one row per key per task.
+
+Every function accepts either readings (``county, aqi, epoch_ms``) or
+pre-aggregated sums (``county, date, n_readings, aqi_sum``, e.g. from
+:func:`daily_sums`): sums are additive, so means from sums equal means from
+the readings exactly.  Several reports over the same readings then share one
+pass over them.
 """
 
 from __future__ import annotations
@@ -30,11 +36,45 @@ from airshed.functions.calendar import (
 )
 
 
-def mean_columns(value: str = "aqi") -> list[Column]:
-    """Aggregate columns ``n_readings``, ``aqi_sum`` (exact, 64-bit)."""
+SUM_COLUMNS = ("n_readings", "aqi_sum")
+
+_EXACT = "decimal(38,0)"
+_SMALL_AQI = 1024
+
+
+def exact_square_sum(value: Column) -> list[Column]:
+    """Two partial sums, ``sq_small`` and ``sq_large``, whose total is the exact sum of squares.
+
+    Squares stay in 64-bit integers for |aqi| <= 1024, where no realistic
+    group can overflow them, and use decimals above that.
+    """
+    v = value.cast("bigint")
+    small = F.abs(v) <= _SMALL_AQI
+    return [
+        F.sum(F.when(small, v * v)).alias("sq_small"),
+        F.sum(F.when(~small, v.cast(_EXACT) * v.cast(_EXACT))).alias("sq_large"),
+    ]
+
+
+def is_sums(df: DataFrame) -> bool:
+    """True when ``df`` holds pre-aggregated sums rather than single readings."""
+    return all(c in df.columns for c in SUM_COLUMNS)
+
+
+def value_columns(df: DataFrame) -> list[str]:
+    """The columns a mean needs: ``aqi``, or the partial sums of a sums frame."""
+    if is_sums(df):
+        return [c for c in df.columns if c in SUM_COLUMNS or c.startswith("sq_")]
+    return ["aqi"]
+
+
+def mean_columns(df: DataFrame | None = None) -> list[Column]:
+    """Aggregate columns ``n_readings``, ``aqi_sum`` (exact, 64-bit) over readings or sums."""
+    if df is not None and is_sums(df):
+        return [F.sum("n_readings").alias("n_readings"), F.sum("aqi_sum").alias("aqi_sum")]
     return [
-        F.count(F.col(value)).alias("n_readings"),
-        F.sum(F.col(value).cast("bigint")).alias("aqi_sum"),
+        F.count(F.col("aqi")).alias("n_readings"),
+        F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum"),
     ]
 
 
@@ -47,25 +87,41 @@ def average(total: Column | str = "aqi_sum", count: Column | str = "n_readings")
 
 def mean_by(readings: DataFrame, *keys: Column | str) -> DataFrame:
     """``keys..., n_readings, aqi_sum, avg_aqi`` per distinct key."""
-    return readings.groupBy(*keys).agg(*mean_columns()).withColumn("avg_aqi", average())
+    return readings.groupBy(*keys).agg(*mean_columns(readings)).withColumn("avg_aqi", average())
 
 
 def with_date(readings: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Readings with their local calendar ``date`` in ``tz``."""
+    """Readings with their local calendar ``date`` in ``tz`` (sums keep the date they carry)."""
+    if "date" in readings.columns:
+        return readings
     return readings.withColumn("date", local_date("epoch_ms", tz))
 
 
+def daily_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``county, date, n_readings, aqi_sum, sq_small, sq_large`` per county and local day.
+
+    The exact square sums come in two parts (see :func:`exact_square_sum`).  Every report of
+    this package can be computed from this table instead of the readings.
+    """
+    dated = with_date(readings, tz)
+    return dated.groupBy("county", "date").agg(
+        F.count("aqi").alias("n_readings"),
+        F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum"),
+        *exact_square_sum(F.col("aqi")),
+    )
+
+
 def weekday_means(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``weekday, n_readings, aqi_sum, avg_aqi`` over all counties and years."""
     dated = with_date(readings, tz)
-    means = mean_by(dated.select(F.dayofweek("date").alias("dow"), "aqi"), "dow")
+    means = mean_by(dated.select(F.dayofweek("date").alias("dow"), *value_columns(dated)), "dow")
     return means.select(weekday_name_of("dow").alias("weekday"), "n_readings", "aqi_sum", "avg_aqi")
 
 
 def month_means(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``month, n_readings, aqi_sum, avg_aqi`` with the same month of all years pooled."""
     dated = with_date(readings, tz)
-    means = mean_by(dated.select(F.month("date").alias("m"), "aqi"), "m")
+    means = mean_by(dated.select(F.month("date").alias("m"), *value_columns(dated)), "m")
     return means.select(month_name_of("m").alias("month"), "n_readings", "aqi_sum", "avg_aqi")
 
 
@@ -73,7 +129,7 @@ def weekday_means_by_year(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``year, weekday, n_readings, aqi_sum, avg_aqi`` per calendar year and weekday."""
     dated = with_date(readings, tz)
     means = mean_by(
-        dated.select(calendar_year("date").alias("year"), F.dayofweek("date").alias("dow"), "aqi"),
+        dated.select(calendar_year("date").alias("year"), F.dayofweek("date").alias("dow"), *value_columns(dated)),
         "year",
         "dow",
     )
@@ -87,27 +143,29 @@ def county_means(readings: DataFrame) -> DataFrame:
 
 def county_year_means(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``county, year, n_readings, avg_aqi`` per county and calendar year."""
-    dated = with_date(readings, tz).select("county", calendar_year("date").alias("year"), "aqi")
-    return mean_by(dated, "county", "year").select("county", "year", "n_readings", "avg_aqi")
+    dated = with_date(readings, tz)
+    keyed = dated.select("county", calendar_year("date").alias("year"), *value_columns(dated))
+    return mean_by(keyed, "county", "year").select("county", "year", "n_readings", "avg_aqi")
 
 
 def county_year_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``county, year, n_readings, aqi_sum`` per county and calendar year (mergeable)."""
-    dated = with_date(readings, tz).select("county", calendar_year("date").alias("year"), "aqi")
-    return dated.groupBy("county", "year").agg(*mean_columns())
+    dated = with_date(readings, tz)
+    keyed = dated.select("county", calendar_year("date").alias("year"), *value_columns(dated))
+    return keyed.groupBy("county", "year").agg(*mean_columns(keyed))
 
 
 def county_weekday_profile(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``county, weekday, n_readings, avg_aqi``: each county's weekly pattern."""
-    dated = with_date(readings, tz).select("county", F.dayofweek("date").alias("dow"), "aqi")
-    means = mean_by(dated, "county", "dow")
+    dated = with_date(readings, tz)
+    means = mean_by(dated.select("county", F.dayofweek("date").alias("dow"), *value_columns(dated)), "county", "dow")
     return means.select("county", weekday_name_of("dow").alias("weekday"), "n_readings", "avg_aqi")
 
 
 def county_month_profile(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``county, month, n_readings, avg_aqi``: each county's seasonal profile, years pooled."""
-    dated = with_date(readings, tz).select("county", F.month("date").alias("m"), "aqi")
-    means = mean_by(dated, "county", "m")
+    dated = with_date(readings, tz)
+    means = mean_by(dated.select("county", F.month("date").alias("m"), *value_columns(dated)), "county", "m")
     return means.select("county", month_name_of("m").alias("month"), "n_readings", "avg_aqi")
 
 
@@ -115,8 +173,11 @@ def readings_in_year(readings: DataFrame, year: int, tz: str = "UTC") -> DataFra
     """Readings of one calendar year.
 
     In UTC the year is an epoch-millisecond range, so the predicate reaches the
-    Parquet scan as a pushed filter; other zones compare the local year.
+    Parquet scan as a pushed filter; other zones compare the local year, and
+    sums compare the year of the date they carry.
     """
+    if "date" in readings.columns:
+        return readings.where(F.year("date") == year)
     if is_utc(tz):
         start = _utc_year_start_ms(year)
         end = _utc_year_start_ms(year + 1)
@@ -133,6 +194,6 @@ def weekly_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``county, week, year, n_readings, aqi_sum`` per county and Sunday-start week."""
     dated = with_date(readings, tz)
     keyed = dated.select(
-        "county", week_number("date").alias("week"), calendar_year("date").alias("year"), "aqi"
+        "county", week_number("date").alias("week"), calendar_year("date").alias("year"), *value_columns(dated)
     )
-    return keyed.groupBy("county", "week", "year").agg(*mean_columns())
+    return keyed.groupBy("county", "week", "year").agg(*mean_columns(keyed))

@@ -23,7 +23,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators import weekly
+from airshed.operators import means, weekly
 from airshed.plans import reports
 from airshed.plans.feed import reading_lines
 from airshed.plans.staging import Staged, stage_lines
@@ -131,26 +131,41 @@ def run_seasonal_anomalies(
 def run_all_reports(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame:
     """All seven reports from one validation pass; ``report, key, value`` for every line written.
 
-    The staged readings are shared: each report scans the typed table, and
-    each is written to ``folder/<report>``.
+    The lines are validated and staged once.  One aggregate then turns the
+    staged readings into exact daily sums per county (``folder/daily``), a
+    table far smaller than the readings, and every report is computed from
+    it.  Weekly means are saved as text first and the change report reads
+    them back, as the standalone change job does.  Each report is written to
+    ``folder/<report>``.
     """
+    spark = lines.sparkSession
     staged = stage_lines(lines, f"{folder}/validated", tz)
-    readings = _readings(staged)
-    weekly_frame = weekly.weekly_means(readings, tz)
-    by_rank, by_key = [F.col("rank")], [F.col("key")]
-    outputs = {
-        "weekday_ranking_job": (reports.ranked_lines(reports.weekday_ranking(readings, tz), "weekday"), by_rank),
-        "month_ranking_job": (reports.ranked_lines(reports.month_ranking(readings, tz), "month"), by_rank),
-        "lowest_counties_job": (reports.ranked_lines(reports.lowest_counties(readings, tz=tz), "county"), by_rank),
-        "highest_counties_job": (reports.ranked_lines(reports.highest_counties(readings, tz=tz), "county"), by_rank),
-        "weekly_means_job": (reports.weekly_lines(weekly_frame), by_key),
-        "largest_weekly_change_job": (reports.change_lines(weekly.largest_weekly_change(weekly_frame)), by_key),
-        "seasonal_anomalies_job": (reports.anomaly_lines(reports.seasonal_anomalies(readings, tz=tz)), by_key),
+    daily_path = f"{folder}/daily"
+    means.daily_sums(_readings(staged), tz).write.mode("overwrite").parquet(daily_path)
+    daily = spark.read.parquet(daily_path)
+
+    weekly_frame = weekly.weekly_means(daily, tz)
+    write_weekly_text(weekly_frame, f"{folder}/weekly_means_job")
+    saved_weekly = read_weekly_text(spark, f"{folder}/weekly_means_job")
+
+    by_rank = [F.col("rank")]
+    ranked = {
+        "weekday_ranking_job": reports.ranked_lines(reports.weekday_ranking(daily, tz), "weekday"),
+        "month_ranking_job": reports.ranked_lines(reports.month_ranking(daily, tz), "month"),
+        "lowest_counties_job": reports.ranked_lines(reports.lowest_counties(daily, tz=tz), "county"),
+        "highest_counties_job": reports.ranked_lines(reports.highest_counties(daily, tz=tz), "county"),
     }
-    for name, (out, order) in outputs.items():
-        files = 1 if order is by_rank else None
-        write_report(out, F.col("key"), F.col("value"), f"{folder}/{name}", order=order, mode="overwrite", files=files)
-    frames = [out.select(F.lit(name).alias("report"), "key", "value") for name, (out, _) in outputs.items()]
+    keyed = {
+        "largest_weekly_change_job": reports.change_lines(weekly.largest_weekly_change(saved_weekly)),
+        "seasonal_anomalies_job": reports.anomaly_lines(reports.seasonal_anomalies(daily, tz=tz)),
+    }
+    for name, out in ranked.items():
+        write_report(out, F.col("key"), F.col("value"), f"{folder}/{name}", order=by_rank, mode="overwrite", files=1)
+    for name, out in keyed.items():
+        write_report(out, F.col("key"), F.col("value"), f"{folder}/{name}", order=[F.col("key")], mode="overwrite", files=None)
+
+    outputs = {**ranked, "weekly_means_job": reports.weekly_lines(weekly_frame), **keyed}
+    frames = [out.select(F.lit(name).alias("report"), "key", "value") for name, out in outputs.items()]
     union = frames[0]
     for frame in frames[1:]:
         union = union.unionByName(frame)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import glob
-import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -95,20 +94,39 @@ def test_ranking_job_writes_new_folder_per_run(spark, data_root, scratch):
     assert quarantine.count() > 0
 
 
+SINGLE_JOBS = [
+    "weekday_ranking_job",
+    "month_ranking_job",
+    "lowest_counties_job",
+    "highest_counties_job",
+    "weekly_means_job",
+    "largest_weekly_change_job",
+    "seasonal_anomalies_job",
+]
+
+
+def _report_text(folder):
+    return [
+        line
+        for path in sorted(glob.glob(f"{folder}/part-*"))
+        for line in open(path, encoding="utf-8").read().split("\n")
+        if line
+    ]
+
+
 def test_all_reports_equal_single_jobs(spark, data_root, scratch):
     data_dir = str(data_root / "odd")
-    combined = jobs.all_reports_job(spark, data_dir, output=f"{scratch}/all")
-    jobs.seasonal_anomalies_job(spark, data_dir, output=f"{scratch}/anomalies")
-    single = spark.read.text(f"{scratch}/anomalies/report").collect()
-    mine = combined.where(F.col("report") == "seasonal_anomalies_job").collect()
-    assert sorted(r.value for r in single) == sorted(f"{r.key}\t{r.value}" for r in mine)
-    assert {r.report for r in combined.select("report").distinct().collect()} == {
-        "weekday_ranking_job",
-        "month_ranking_job",
-        "lowest_counties_job",
-        "highest_counties_job",
-        "weekly_means_job",
-        "largest_weekly_change_job",
-        "seasonal_anomalies_job",
-    }
-    assert os.path.isdir(f"{scratch}/all/weekly_means_job")
+    combined = jobs.all_reports_job(spark, data_dir, output=f"{scratch}/all").collect()
+    assert {r.report for r in combined} == set(SINGLE_JOBS)
+    for name in SINGLE_JOBS:
+        getattr(jobs, name)(spark, data_dir, output=f"{scratch}/{name}")
+        runs = sorted(glob.glob(f"{scratch}/{name}/run-*"))
+        report = f"{runs[0]}/report" if runs else f"{scratch}/{name}/report"
+        single = _report_text(report)
+        mine = [f"{r.key}\t{r.value}" for r in combined if r.report == name]
+        assert sorted(single) == sorted(mine), name
+        written = _report_text(f"{scratch}/all/{name}")
+        if name in SINGLE_JOBS[:4]:
+            assert written == single, name
+        else:
+            assert sorted(written) == sorted(single), name

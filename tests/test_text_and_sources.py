@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airshed.functions.report_text import double_text, java_double_text
 from airshed.plans.jobs import read_weekly_text, write_weekly_text
 from airshed.sources.landing import read_landing_folder, validate_lines
-from airshed.sources.weekly_text import parsed_weekly_lines, validate_weekly_lines
+from airshed.sources.weekly_text import validate_weekly_lines
 
 DIRTY_LINES = [
     ("A,5,1577836800000,x,y", ("A", 5, 1577836800000)),
