@@ -56,8 +56,10 @@ def landing_lag_by_file(readings: DataFrame) -> DataFrame:
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """Readings ``(county, aqi, epoch_ms)`` found on more than one row, with ``copies`` and ``files``.
 
-    Counting per ``(reading, file)`` first lets the distinct-file count
-    combine map-side; the shuffle then carries one row per reading and file.
+    Two aggregation levels: per ``(reading, file)``, then per reading.  A
+    single repartition by reading would save one shuffle but would send every
+    copy of a hot reading (a file re-delivered many times) to one task; with
+    two levels each task combines its copies before either shuffle.
     """
     per_file = readings.groupBy("county", "aqi", "epoch_ms", "source_file").agg(F.count(F.lit(1)).alias("n"))
     per_reading = per_file.groupBy("county", "aqi", "epoch_ms").agg(
@@ -74,7 +76,7 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     text length: 128 hash bits, so different contents collide with negligible
     probability.  Exact repeats of a row collapse in a first aggregate keyed by
     ``(source_file, line_no)`` whose values are hashes, so the line text itself
-    is never shuffled.
+    is never shuffled, and a single huge file still spreads over many tasks.
     """
     hashed = lines.select(
         "source_file",

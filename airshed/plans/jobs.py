@@ -129,7 +129,7 @@ def run_seasonal_anomalies(
 
 
 def run_all_reports(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame:
-    """All seven reports from one validation pass; ``report, key, value`` for every line written.
+    """All seven reports from one validation pass; returns ``report, key, value`` of every line written.
 
     The lines are validated and staged once.  One aggregate then turns the
     staged readings into exact daily sums per county (``folder/daily``), a
@@ -164,14 +164,27 @@ def run_all_reports(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame
     for name, out in keyed.items():
         write_report(out, F.col("key"), F.col("value"), f"{folder}/{name}", order=[F.col("key")], mode="overwrite", files=None)
 
-    outputs = {**ranked, "weekly_means_job": reports.weekly_lines(weekly_frame), **keyed}
-    frames = [out.select(F.lit(name).alias("report"), "key", "value") for name, out in outputs.items()]
+    names = [*ranked, "weekly_means_job", *keyed]
+    frames = [read_report_lines(spark, f"{folder}/{name}").select(F.lit(name).alias("report"), "key", "value") for name in names]
     union = frames[0]
     for frame in frames[1:]:
         union = union.unionByName(frame)
     return union
 
 
+# A report line: the key, then a tab, then a value holding no tab.
+_REPORT_LINE = r"(?s)\A(.*)\t([^\t]*)\z"
+
+
+def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``key, value`` of the report lines written under ``path``."""
+    text = spark.read.option("lineSep", "\n").text(path)
+    return text.select(
+        F.regexp_extract("value", _REPORT_LINE, 1).alias("key"),
+        F.regexp_extract("value", _REPORT_LINE, 2).alias("value"),
+    )
+
+
 # Query entry points of (spark, data_dir) ---------------------------------------
 
 

@@ -162,3 +162,26 @@ def test_week_number_matches_us_calendar_rule(spark):
         saturday = d + dt.timedelta(days=(5 - d.weekday()) % 7)
         expected = 1 if saturday.year > d.year else (saturday.timetuple().tm_yday - 1) // 7 + 1
         assert w == expected, d
+
+
+def test_reports_from_daily_sums_equal_reports_from_readings(spark, data_root):
+    from airshed.operators import means
+    from airshed.plans.archive import archive as archive_readings
+
+    readings = archive_readings(spark, str(data_root / "odd"))
+    daily = means.daily_sums(readings)
+    checks = [
+        lambda df: reports.weekday_ranking(df),
+        lambda df: reports.month_ranking(df),
+        lambda df: reports.lowest_counties(df),
+        lambda df: reports.highest_counties(df),
+        lambda df: reports.lowest_counties_by_year(df),
+        lambda df: reports.weekday_ranking_by_year(df),
+        lambda df: weekly.weekly_means(df),
+        lambda df: anomalies.baseline_spread(df),
+        lambda df: anomalies.seasonal_anomalies_every_year(df),
+        lambda df: means.county_means(df),
+        lambda df: means.county_month_profile(df),
+    ]
+    for build in checks:
+        assert sorted(build(daily).collect()) == sorted(build(readings).collect())
