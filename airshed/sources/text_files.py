@@ -16,22 +16,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Lines of every file under ``path`` as ``source_file, line_no, modified_at, line``.
-
-    Lines end at ``\\n`` only, so a carriage return before it stays part of the
-    line text.  Files are found recursively.
-    """
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(path).select(
+def text_line_columns(text: DataFrame) -> DataFrame:
+    """``line, source_file, split_start, modified_at`` of a DataFrame read with the text source."""
+    return text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.monotonically_increasing_id().alias("position"),
     )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add exact 1-based line numbers to :func:`text_line_columns` output of a batch read.
+
+    Returns ``source_file, line_no, modified_at, line``.
+    """
+    raw = lines.withColumn("position", F.monotonically_increasing_id())
     splits = raw.groupBy("source_file", "split_start").agg(
         F.min("position").alias("first_position"),
         F.count(F.lit(1)).alias("split_lines"),
@@ -46,3 +46,15 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None)
         "modified_at",
         "line",
     )
+
+
+def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Lines of every file under ``path`` as ``source_file, line_no, modified_at, line``.
+
+    Lines end at ``\\n`` only, so a carriage return before it stays part of the
+    line text.  Files are found recursively.
+    """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return number_lines(text_line_columns(reader.text(path)))

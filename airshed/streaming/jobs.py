@@ -28,12 +28,21 @@ def run_streams(
     squares: bool = False,
     available_now: bool = True,
     tz: str = "UTC",
+    source: str = "lines",
 ) -> list[StreamingQuery]:
-    """Start the sums stream (if ``keys``) and the quarantine stream; wait for them when catching up."""
+    """Start the sums stream (if ``keys``) and the quarantine stream; wait for them when catching up.
+
+    ``source`` is ``"lines"`` for Parquet files of numbered lines or
+    ``"text"`` for comma-separated text files.
+    """
     queries = []
+    lines = ls.text_line_stream if source == "text" else ls.line_stream
     if keys is not None:
-        queries.append(ls.start_sums_stream(ls.line_stream(spark, landing), folder, keys, squares, available_now, tz))
-    queries.append(ls.start_quarantine_stream(ls.line_stream(spark, landing), folder, available_now))
+        queries.append(ls.start_sums_stream(lines(spark, landing), folder, keys, squares, available_now, tz))
+    if source == "text":
+        queries.append(ls.start_text_quarantine_stream(spark, landing, folder, available_now))
+    else:
+        queries.append(ls.start_quarantine_stream(lines(spark, landing), folder, available_now))
     if available_now:
         for q in queries:
             q.awaitTermination()
@@ -45,8 +54,10 @@ def _job(
     result: Callable[[SparkSession, str], DataFrame],
     squares: bool = False,
 ) -> Callable[..., DataFrame]:
-    def job(spark: SparkSession, landing: str, folder: str, available_now: bool = True) -> DataFrame:
-        run_streams(spark, landing, folder, keys() if keys else None, squares, available_now)
+    def job(
+        spark: SparkSession, landing: str, folder: str, available_now: bool = True, source: str = "lines"
+    ) -> DataFrame:
+        run_streams(spark, landing, folder, keys() if keys else None, squares, available_now, source=source)
         return result(spark, folder)
 
     return job

@@ -1,7 +1,9 @@
 """Structured Streaming versions of the report jobs over landed lines.
 
-Landed lines arrive as files in a landing folder.  Each file is picked up
-whole by Spark's file source, in arrival order.  The streams keep exact sums
+Landed lines arrive as files in a landing folder: comma-separated text files
+(:func:`text_line_stream`) or Parquet files of numbered lines
+(:func:`line_stream`).  Each file is picked up whole by Spark's file source,
+in arrival order.  The streams keep exact sums
 per key in Spark's state store and survive restarts through their checkpoint:
 
 * :func:`start_sums_stream` validates each micro-batch, aggregates the
@@ -41,6 +43,7 @@ from airshed.functions.calendar import (
 from airshed.operators import anomalies, ranking, weekly
 from airshed.operators.means import average
 from airshed.sources.landing import LINES_SCHEMA, accepted_readings, malformed_lines, validate_lines
+from airshed.sources.text_files import number_lines, text_line_columns
 
 
 def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,6 +58,23 @@ def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
+def text_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of lines from landed comma-separated text files under ``landing``.
+
+    ``source_file`` is the file path and ``landed_at`` its modification time.
+    ``line_no`` is NULL here: numbering needs the whole file, which only a
+    micro-batch has (see :func:`start_text_quarantine_stream`); the sums
+    streams do not need it.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    text = text_line_columns(reader.text(landing))
+    return text.select(
+        "source_file", F.lit(None).cast("bigint").alias("line_no"), F.col("modified_at").alias("landed_at"), "line"
+    )
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
@@ -104,6 +124,30 @@ def start_quarantine_stream(lines: DataFrame, folder: str, available_now: bool =
     return _trigger(writer, available_now).start()
 
 
+def start_text_quarantine_stream(
+    spark: SparkSession, landing: str, folder: str, available_now: bool = True
+) -> StreamingQuery:
+    """Quarantine malformed lines of landed text files, with exact line numbers.
+
+    Each micro-batch holds whole files, so lines are numbered there and the
+    malformed ones written to ``folder/quarantine/batch_id=<id>``; a replayed
+    batch overwrites its own folder and adds nothing twice.
+    """
+    text = text_line_columns(spark.readStream.option("lineSep", "\n").text(landing))
+
+    def write_malformed(batch: DataFrame, batch_id: int) -> None:
+        numbered = number_lines(batch).select(
+            "source_file", "line_no", F.col("modified_at").alias("landed_at"), "line"
+        )
+        bad = malformed_lines(validate_lines(numbered))
+        bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
+
+    writer = text.writeStream.foreachBatch(write_malformed).option(
+        "checkpointLocation", f"{folder}/quarantine_checkpoint"
+    )
+    return _trigger(writer, available_now).start()
+
+
 def current_sums(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
     """The latest sums per key from a stream's changelog."""
     log = spark.read.parquet(f"{folder}/changes")
@@ -114,7 +158,7 @@ def current_sums(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataF
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed lines diverted so far: ``source_file, line_no, landed_at, line``."""
-    return spark.read.schema(LINES_SCHEMA).parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine").select("source_file", "line_no", "landed_at", "line")
 
 
 # Keys of each stream -----------------------------------------------------------

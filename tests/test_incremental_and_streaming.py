@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.plans import incremental, lines_sql
+from airshed.plans import incremental, jobs, lines_sql
 from airshed.plans.feed import reading_lines
+from airshed.sources.landing import malformed_lines, read_landing_folder, validate_lines
 from airshed.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 
@@ -73,3 +76,43 @@ def test_stream_restarts_end_at_batch_result(spark, data_root, scratch, name, sq
     again = job(spark, f"{scratch}/landing/*", f"{scratch}/state")
     assert_same_rows(result, sql, data_dir, TABLES)
     assert sorted(again.collect()) == sorted(result.collect())
+
+
+def write_text_landing(spark, data_dir, landing, waves=2):
+    """Write each landed file of the lines table as a text file, in waves of landing time."""
+    rows = (
+        reading_lines(spark, data_dir)
+        .dropDuplicates(["source_file", "line_no"])
+        .select("source_file", "line_no", "landed_at", "line")
+        .collect()
+    )
+    files = {}
+    for r in rows:
+        files.setdefault(r.source_file, (r.landed_at, {}))[1][r.line_no] = r.line
+    ordered = sorted(files.items(), key=lambda kv: (kv[1][0], kv[0]))
+    size = -(-len(ordered) // waves)
+    for w in range(waves):
+        folder = os.path.join(landing, f"wave-{w}")
+        os.makedirs(folder)
+        for path, (_, lines) in ordered[w * size : (w + 1) * size]:
+            name = path.replace("/", "_")
+            with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+                f.write("".join(lines[n] + "\n" for n in sorted(lines)))
+        yield w
+
+
+def test_text_landing_streams_match_batch_jobs(spark, data_root, scratch):
+    data_dir = str(data_root / "sf0.001")
+    landing = os.path.join(scratch, "landing")
+    ranking = quarantine = None
+    for _ in write_text_landing(spark, data_dir, landing):
+        ranking = stream_jobs.weekday_ranking_stream(spark, f"{landing}/*", f"{scratch}/rank", source="text")
+        quarantine = stream_jobs.line_quarantine_stream(spark, f"{landing}/*", f"{scratch}/bad", source="text")
+    lines = read_landing_folder(spark, landing)
+    batch = jobs.run_weekday_ranking(lines, f"{scratch}/batch")
+    assert sorted(ranking.collect()) == sorted(batch.collect())
+    expected = sorted(
+        (os.path.basename(r.source_file), r.line_no, r.line) for r in malformed_lines(validate_lines(lines)).collect()
+    )
+    got = sorted((os.path.basename(r.source_file), r.line_no, r.line) for r in quarantine.collect())
+    assert got == expected and len(got) > 0
