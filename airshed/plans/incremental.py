@@ -72,20 +72,14 @@ def weekly_table(sums: DataFrame) -> DataFrame:
     return sums.select(*KEYS, "n_readings", "aqi_sum", average().alias("avg_aqi"))
 
 
-def apply_new_batches(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame:
-    """Merge every batch landed after the last commit into the stored sums; return the table.
-
-    Only one number, the newest landing time among the new lines, comes back
-    to the driver; everything else stays distributed.
-    """
+def _commit_through(lines: DataFrame, folder: str, through_us: int, batches: int, tz: str) -> None:
+    """Merge the lines landed after the last commit and up to ``through_us`` into a new commit."""
     spark = lines.sparkSession
     previous = latest_commit(spark, folder)
     landed_us = F.unix_micros(F.col("landed_at"))
-    pending = lines if previous is None else lines.where(landed_us > F.lit(previous.through_us))
-    stats = pending.agg(F.max(landed_us).alias("through"), F.countDistinct("landed_at").alias("batches")).first()
-    if stats.through is None:
-        return weekly_table(stored_sums(spark, folder))
-
+    pending = lines.where(landed_us <= F.lit(through_us))
+    if previous is not None:
+        pending = pending.where(landed_us > F.lit(previous.through_us))
     version = 1 if previous is None else previous.version + 1
     tag = f"{version:012d}-{uuid.uuid4().hex[:8]}"
     validated = validate_lines(pending)
@@ -99,9 +93,35 @@ def apply_new_batches(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFra
     )
     snapshot = f"{folder}/snapshots/{tag}"
     merged.write.mode("errorifexists").parquet(snapshot)
-    record = spark.createDataFrame([(version, snapshot, int(stats.through), int(stats.batches))], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(version, snapshot, through_us, batches)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{folder}/commits/{version:012d}")
-    return weekly_table(spark.read.schema(SUMS_SCHEMA).parquet(snapshot))
+
+
+def apply_new_batches(
+    lines: DataFrame, folder: str, tz: str = "UTC", batches_per_commit: int | None = None
+) -> DataFrame:
+    """Merge every batch landed after the last commit into the stored sums; return the table.
+
+    With ``batches_per_commit`` the pending landings are committed in order,
+    that many at a time (1 commits after every landing), so the stored table
+    after each commit equals the weekly means of everything landed up to it.
+    Only landing times come back to the driver: the newest one, or with
+    ``batches_per_commit`` the list of pending landing times.
+    """
+    spark = lines.sparkSession
+    previous = latest_commit(spark, folder)
+    landed_us = F.unix_micros(F.col("landed_at"))
+    pending = lines if previous is None else lines.where(landed_us > F.lit(previous.through_us))
+    if batches_per_commit is None:
+        stats = pending.agg(F.max(landed_us).alias("through"), F.countDistinct("landed_at").alias("batches")).first()
+        if stats.through is not None:
+            _commit_through(lines, folder, int(stats.through), int(stats.batches), tz)
+    else:
+        landings = [r.t for r in pending.select(landed_us.alias("t")).distinct().orderBy("t").collect()]
+        for i in range(0, len(landings), batches_per_commit):
+            chunk = landings[i : i + batches_per_commit]
+            _commit_through(lines, folder, int(chunk[-1]), len(chunk), tz)
+    return weekly_table(stored_sums(spark, folder))
 
 
 def incremental_weekly_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -116,3 +116,12 @@ def test_text_landing_streams_match_batch_jobs(spark, data_root, scratch):
     )
     got = sorted((os.path.basename(r.source_file), r.line_no, r.line) for r in quarantine.collect())
     assert got == expected and len(got) > 0
+
+
+def test_incremental_commits_after_every_few_landings(spark, data_root, scratch):
+    data_dir = str(data_root / "sf0.001")
+    lines = reading_lines(spark, data_dir)
+    landings = lines.select("landed_at").distinct().count()
+    table = incremental.apply_new_batches(lines, scratch, batches_per_commit=7)
+    assert incremental.latest_commit(spark, scratch).version == -(-landings // 7)
+    assert_same_rows(table, lines_sql.INCREMENTAL_WEEKLY_MEANS_SQL, data_dir, TABLES)
