@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import calendar_year, month_name_of
-from airshed.operators.means import average, exact_square_sum, is_sums, with_date
+from airshed.operators.means import average, exact_square_sum, exact_square_total, is_sums, with_date
 
 _EXACT = "decimal(38,0)"
 
@@ -45,6 +45,8 @@ def month_year_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     daily sums (:func:`airshed.operators.means.daily_sums`).
     """
     dated = with_date(readings, tz)
+    if is_sums(dated) and "aqi_sq_sum" in dated.columns:
+        dated = dated.withColumn("sq_small", F.lit(None).cast("bigint")).withColumn("sq_large", F.col("aqi_sq_sum"))
     keyed = dated.select(
         "county",
         calendar_year("date").alias("year"),
@@ -66,10 +68,7 @@ def month_year_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
         month_name_of("m").alias("month"),
         "n_readings",
         "aqi_sum",
-        (
-            F.coalesce(F.col("sq_small"), F.lit(0)).cast(_EXACT)
-            + F.coalesce(F.col("sq_large"), F.lit(0).cast(_EXACT))
-        ).cast(_EXACT).alias("aqi_sq_sum"),
+        exact_square_total(sums).alias("aqi_sq_sum"),
     )
 
 

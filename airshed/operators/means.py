@@ -64,7 +64,7 @@ def is_sums(df: DataFrame) -> bool:
 def value_columns(df: DataFrame) -> list[str]:
     """The columns a mean needs: ``aqi``, or the partial sums of a sums frame."""
     if is_sums(df):
-        return [c for c in df.columns if c in SUM_COLUMNS or c.startswith("sq_")]
+        return [c for c in df.columns if c in SUM_COLUMNS or c.startswith("sq_") or c == "aqi_sq_sum"]
     return ["aqi"]
 
 
@@ -97,6 +97,16 @@ def with_date(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     return readings.withColumn("date", local_date("epoch_ms", tz))
 
 
+def exact_square_total(sums: DataFrame) -> Column:
+    """The exact ``decimal(38,0)`` sum of squares carried by a sums frame."""
+    if "aqi_sq_sum" in sums.columns:
+        return F.col("aqi_sq_sum").cast(_EXACT)
+    return (
+        F.coalesce(F.col("sq_small"), F.lit(0)).cast(_EXACT)
+        + F.coalesce(F.col("sq_large"), F.lit(0).cast(_EXACT))
+    ).cast(_EXACT)
+
+
 def daily_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``county, date, n_readings, aqi_sum, sq_small, sq_large`` per county and local day.
 

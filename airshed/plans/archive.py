@@ -84,6 +84,23 @@ def county_month_year_sums(spark: SparkSession, data_dir: str, output: str | Non
     return spark.read.parquet(path)
 
 
+def county_daily_sums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store exact AQI sums per county and UTC day; a rerun replaces the table.
+
+    ``county, date, n_readings, aqi_sum, aqi_sq_sum``.  Every report of the
+    package (rankings, top-k, weekly means and changes, spreads and anomalies)
+    can be computed from this table exactly, and it is far smaller than the
+    readings.  Returns the stored rows.
+    """
+    path = output or f"{job_folder(spark, 'county_daily_sums', data_dir)}/sums"
+    daily = means.daily_sums(archive(spark, data_dir))
+    table = daily.select(
+        "county", "date", "n_readings", "aqi_sum", means.exact_square_total(daily).alias("aqi_sq_sum")
+    )
+    write_table(table, path)
+    return spark.read.parquet(path)
+
+
 def lowest_counties_by_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """``year, county, avg_aqi, rank``: the k lowest counties of each year."""
     return reports.lowest_counties_by_year(archive(spark, data_dir), k)

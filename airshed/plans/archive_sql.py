@@ -106,6 +106,13 @@ SELECT county, year, month, count(*) AS n_readings, CAST(sum(aqi) AS BIGINT) AS
 FROM dated GROUP BY county, year, month
 """
 
+COUNTY_DAILY_SUMS_SQL = f"""
+WITH {_READINGS}
+SELECT county, d AS date, count(*) AS n_readings, CAST(sum(aqi) AS BIGINT) AS aqi_sum,
+       CAST(sum(CAST(aqi AS HUGEINT) * aqi) AS DECIMAL(38,0)) AS aqi_sq_sum
+FROM dated GROUP BY county, d
+"""
+
 LOWEST_COUNTIES_SQL = f"""
 WITH {_READINGS},
 m AS (SELECT county, sum(aqi)::DOUBLE / count(*) AS avg_aqi FROM dated WHERE year = 2020 GROUP BY county),

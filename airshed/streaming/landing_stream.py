@@ -41,7 +41,7 @@ from airshed.functions.calendar import (
     weekday_name_of,
 )
 from airshed.operators import anomalies, ranking, weekly
-from airshed.operators.means import average
+from airshed.operators.means import average, exact_square_total
 from airshed.sources.landing import LINES_SCHEMA, accepted_readings, malformed_lines, validate_lines
 from airshed.sources.text_files import number_lines, text_line_columns
 
@@ -229,9 +229,6 @@ def current_seasonal_anomalies(
         month_name_of("m").alias("month"),
         "n_readings",
         "aqi_sum",
-        (
-            F.coalesce(F.col("sq_small"), F.lit(0)).cast("decimal(38,0)")
-            + F.coalesce(F.col("sq_large"), F.lit(0).cast("decimal(38,0)"))
-        ).cast("decimal(38,0)").alias("aqi_sq_sum"),
+        exact_square_total(sums).alias("aqi_sq_sum"),
     )
     return anomalies.beyond_spread(anomalies.baseline_spread_from_sums(table, target_year, excluded_years))

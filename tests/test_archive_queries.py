@@ -49,6 +49,18 @@ def test_county_month_year_sums_stored_and_exact(spark, data_root, scratch):
     assert again.count() == first_count
 
 
+def test_county_daily_sums_stored_and_reports_agree(spark, data_root, scratch):
+    from airshed.operators import anomalies
+    from airshed.plans import reports
+
+    data_dir = str(data_root / "odd")
+    daily = archive.county_daily_sums(spark, data_dir, output=f"{scratch}/daily")
+    assert_same_rows(daily, archive_sql.COUNTY_DAILY_SUMS_SQL, data_dir, ["aqi_archive"])
+    readings = archive.archive(spark, data_dir)
+    assert sorted(anomalies.baseline_spread(daily).collect()) == sorted(anomalies.baseline_spread(readings).collect())
+    assert sorted(reports.weekday_ranking(daily).collect()) == sorted(reports.weekday_ranking(readings).collect())
+
+
 def test_weekly_key_conflicts_matches_sql(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     df = archive.weekly_key_conflicts(spark, data_dir)
