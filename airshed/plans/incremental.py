@@ -105,22 +105,27 @@ def apply_new_batches(
     With ``batches_per_commit`` the pending landings are committed in order,
     that many at a time (1 commits after every landing), so the stored table
     after each commit equals the weekly means of everything landed up to it.
-    Only landing times come back to the driver: the newest one, or with
-    ``batches_per_commit`` the list of pending landing times.
+    Only one landing time per commit comes back to the driver: the newest of
+    the run, or the last of each chunk, found with a distributed top-k.
     """
     spark = lines.sparkSession
-    previous = latest_commit(spark, folder)
     landed_us = F.unix_micros(F.col("landed_at"))
-    pending = lines if previous is None else lines.where(landed_us > F.lit(previous.through_us))
+
+    def pending() -> DataFrame:
+        previous = latest_commit(spark, folder)
+        return lines if previous is None else lines.where(landed_us > F.lit(previous.through_us))
+
     if batches_per_commit is None:
-        stats = pending.agg(F.max(landed_us).alias("through"), F.countDistinct("landed_at").alias("batches")).first()
+        stats = pending().agg(F.max(landed_us).alias("through"), F.countDistinct("landed_at").alias("batches")).first()
         if stats.through is not None:
             _commit_through(lines, folder, int(stats.through), int(stats.batches), tz)
     else:
-        landings = [r.t for r in pending.select(landed_us.alias("t")).distinct().orderBy("t").collect()]
-        for i in range(0, len(landings), batches_per_commit):
-            chunk = landings[i : i + batches_per_commit]
-            _commit_through(lines, folder, int(chunk[-1]), len(chunk), tz)
+        while True:
+            chunk = pending().select(landed_us.alias("t")).distinct().orderBy("t").limit(batches_per_commit)
+            cut = chunk.agg(F.max("t").alias("through"), F.count(F.lit(1)).alias("batches")).first()
+            if cut.through is None:
+                break
+            _commit_through(lines, folder, int(cut.through), int(cut.batches), tz)
     return weekly_table(stored_sums(spark, folder))
 
 
