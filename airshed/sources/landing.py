@@ -93,7 +93,7 @@ def typed_readings(validated: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def strict_readings(lines: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Parse every line or fail the job, as the original batch programs did.
+    """Parse every line or fail the job: the strict mode for feeds that must be clean.
 
     The check is a filter predicate that raises an error naming the file and
     line number of a malformed line.  Unlike a projected column, a filter is
