@@ -7,7 +7,9 @@ stops, which is how a scheduled run catches up; a later run over the same
 ``available_now=False`` the streams keep running on a processing-time trigger
 and the caller owns the returned queries.
 
-The functions return the current result derived from the stored sums.
+The functions return the current result derived from the stored sums.  With
+``compact`` a catching-up run also folds the changelog into a snapshot so
+later reads stay cheap however long the stream has run.
 """
 
 from __future__ import annotations
@@ -55,9 +57,17 @@ def _job(
     squares: bool = False,
 ) -> Callable[..., DataFrame]:
     def job(
-        spark: SparkSession, landing: str, folder: str, available_now: bool = True, source: str = "lines"
+        spark: SparkSession,
+        landing: str,
+        folder: str,
+        available_now: bool = True,
+        source: str = "lines",
+        compact: bool = False,
     ) -> DataFrame:
-        run_streams(spark, landing, folder, keys() if keys else None, squares, available_now, source=source)
+        key_columns = keys() if keys else None
+        run_streams(spark, landing, folder, key_columns, squares, available_now, source=source)
+        if compact and key_columns and available_now:
+            ls.compact_changes(spark, folder, [name for name, _ in key_columns])
         return result(spark, folder)
 
     return job

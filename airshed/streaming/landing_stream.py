@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -148,14 +149,55 @@ def start_text_quarantine_stream(
     return _trigger(writer, available_now).start()
 
 
+def _latest_compaction(spark: SparkSession, folder: str) -> int | None:
+    try:
+        marks = spark.read.parquet(f"{folder}/compacted").select(F.max("upto").alias("upto")).first()
+    except AnalysisException:
+        return None
+    return None if marks.upto is None else int(marks.upto)
+
+
 def current_sums(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
-    """The latest sums per key from a stream's changelog."""
+    """The latest sums per key from a stream's changelog.
+
+    Reads the newest compacted snapshot (if any) plus only the change batches
+    after it; the batch filter prunes partitions, so the cost follows the
+    changes since the last :func:`compact_changes`, not the stream's age.
+    """
     log = spark.read.parquet(f"{folder}/changes")
+    upto = _latest_compaction(spark, folder)
+    if upto is not None:
+        base = spark.read.parquet(f"{folder}/compacted/upto={upto}").withColumn("batch_id", F.lit(upto))
+        log = log.where(F.col("batch_id") > upto).unionByName(base.select(*log.columns))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_changes(spark: SparkSession, folder: str, keys: Sequence[str]) -> int | None:
+    """Write the current sums as a snapshot ``compacted/upto=<last batch>``; returns that batch id.
+
+    Safe to run beside a live stream: it covers only batches already written,
+    and a snapshot is visible to readers only once its write has completed.
+    Older change partitions stay in place and are simply no longer read.
+    """
+    last = spark.read.parquet(f"{folder}/changes").select(F.max("batch_id").alias("b")).first().b
+    if last is None:
+        return None
+    log = spark.read.parquet(f"{folder}/changes").where(F.col("batch_id") <= last)
+    upto = _latest_compaction(spark, folder)
+    if upto is not None and upto >= last:
+        return upto
+    if upto is not None:
+        base = spark.read.parquet(f"{folder}/compacted/upto={upto}").withColumn("batch_id", F.lit(upto))
+        log = log.where(F.col("batch_id") > upto).unionByName(base.select(*log.columns))
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    snapshot = latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    snapshot.write.mode("overwrite").parquet(f"{folder}/compacted/upto={last}")
+    return int(last)
+
+
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed lines diverted so far: ``source_file, line_no, landed_at, line``."""
     return spark.read.parquet(f"{folder}/quarantine").select("source_file", "line_no", "landed_at", "line")

@@ -70,8 +70,10 @@ def test_stream_restarts_end_at_batch_result(spark, data_root, scratch, name, sq
     data_dir = str(data_root / "odd")
     job = getattr(stream_jobs, name)
     result = None
-    for _ in stage_waves(spark, data_dir, f"{scratch}/landing"):
-        result = job(spark, f"{scratch}/landing/*", f"{scratch}/state")
+    for wave in stage_waves(spark, data_dir, f"{scratch}/landing"):
+        result = job(spark, f"{scratch}/landing/*", f"{scratch}/state", compact=wave == 1)
+    if name != "line_quarantine_stream":
+        assert os.path.isdir(f"{scratch}/state/compacted")
     # A run with nothing new must not change the result.
     again = job(spark, f"{scratch}/landing/*", f"{scratch}/state")
     assert_same_rows(result, sql, data_dir, TABLES)
