@@ -6,25 +6,29 @@ order.  The stored table holds exact sums per ``(county, week, year)``:
 additive, so merging a batch adds its per-key sums to the stored ones; keys
 the batch does not touch keep their values.
 
-State under the job's folder:
+The table is stored one folder per calendar year.  A landing mostly touches
+the current year (late readings reach back a few weeks), so a commit rewrites
+only the years its batch touches and keeps every other year's folder as it
+is.  State under the job's folder:
 
-* ``snapshots/<version>-<id>``: the full table after a run, written once to a
-  fresh folder and never modified;
-* ``commits/<version>``: a one-row record naming the snapshot and the latest
-  ``landed_at`` it includes, written only after the snapshot is complete.
+* ``deltas/<tag>``: the batch's own sums, written once so they are computed
+  once;
+* ``snapshots/<tag>/year_part=<year>``: a rewritten year, never modified after;
+* ``commits/<version>``: one row per year naming the folder that holds it, and
+  the latest ``landed_at`` included, written only after the folders exist.
 
 A run reads the latest commit, takes the lines landed after it, validates
-them (malformed lines are set aside in ``quarantine/<version>-<id>``), merges
-their sums into the previous snapshot and commits.  A run that dies before
-committing leaves an unreferenced folder and the next run repeats its work;
-a batch at or before the committed landing time is never counted again, so
-re-applying a finished batch changes nothing.
+them (malformed lines are set aside in ``quarantine/<tag>``), merges their sums
+into the touched years and commits.  A run that dies before committing
+leaves unreferenced folders and the next run repeats its work; a batch at or
+before the committed landing time is never counted again, so re-applying a
+finished batch changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,34 +41,42 @@ from airshed.sources.landing import accepted_readings, malformed_lines, validate
 
 KEYS = ("county", "week", "year")
 SUMS_SCHEMA = "county string, week int, year int, n_readings bigint, aqi_sum bigint"
-COMMIT_SCHEMA = "version bigint, snapshot string, through_us bigint, batches bigint"
+COMMIT_SCHEMA = "version bigint, year_part int, path string, through_us bigint, batches bigint"
+
+# Partition value for readings whose time has no calendar year.
+NO_YEAR = -999_999
 
 
 @dataclass(frozen=True)
 class Commit:
     version: int
-    snapshot: str
     through_us: int
+    years: dict[int, str] = field(default_factory=dict)
 
 
 def latest_commit(spark: SparkSession, folder: str) -> Commit | None:
     """The newest committed state, or None before the first run."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(f"{folder}/commits/*")
-        row = commits.orderBy(F.col("version").desc()).select("version", "snapshot", "through_us").first()
+        top = commits.select(F.max("version").alias("v")).first().v
     except AnalysisException:
         return None
-    if row is None:
+    if top is None:
         return None
-    return Commit(int(row.version), row.snapshot, int(row.through_us))
+    rows = commits.where(F.col("version") == top).collect()
+    return Commit(int(top), int(rows[0].through_us), {r.year_part: r.path for r in rows if r.path})
+
+
+def _read_years(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], SUMS_SCHEMA)
+    return spark.read.schema(SUMS_SCHEMA).parquet(*paths)
 
 
 def stored_sums(spark: SparkSession, folder: str) -> DataFrame:
     """The committed per-key sums (empty before the first run)."""
     commit = latest_commit(spark, folder)
-    if commit is None:
-        return spark.createDataFrame([], SUMS_SCHEMA)
-    return spark.read.schema(SUMS_SCHEMA).parquet(commit.snapshot)
+    return _read_years(spark, [] if commit is None else sorted(commit.years.values()))
 
 
 def weekly_table(sums: DataFrame) -> DataFrame:
@@ -84,16 +96,30 @@ def _commit_through(lines: DataFrame, folder: str, through_us: int, batches: int
     tag = f"{version:012d}-{uuid.uuid4().hex[:8]}"
     validated = validate_lines(pending)
     malformed_lines(validated).write.mode("errorifexists").parquet(f"{folder}/quarantine/{tag}")
-    delta = weekly_sums(accepted_readings(validated), tz)
-    merged = (
-        stored_sums(spark, folder)
-        .unionByName(delta)
-        .groupBy(*KEYS)
-        .agg(F.sum("n_readings").alias("n_readings"), F.sum("aqi_sum").alias("aqi_sum"))
-    )
+
+    year_part = F.coalesce(F.col("year"), F.lit(NO_YEAR))
+    delta_path = f"{folder}/deltas/{tag}"
+    weekly_sums(accepted_readings(validated), tz).write.mode("errorifexists").parquet(delta_path)
+    delta = spark.read.schema(SUMS_SCHEMA).parquet(delta_path)
+    touched = sorted(r.y for r in delta.select(year_part.alias("y")).distinct().collect())
+
+    years = dict(previous.years) if previous is not None else {}
     snapshot = f"{folder}/snapshots/{tag}"
-    merged.write.mode("errorifexists").parquet(snapshot)
-    record = spark.createDataFrame([(version, snapshot, through_us, batches)], COMMIT_SCHEMA)
+    if touched:
+        before = _read_years(spark, [years[y] for y in touched if y in years])
+        merged = (
+            before.unionByName(delta)
+            .groupBy(*KEYS)
+            .agg(F.sum("n_readings").alias("n_readings"), F.sum("aqi_sum").alias("aqi_sum"))
+            .withColumn("year_part", year_part)
+        )
+        merged.write.mode("errorifexists").partitionBy("year_part").parquet(snapshot)
+        for y in touched:
+            years[y] = f"{snapshot}/year_part={y}"
+    entries = [(version, y, p, through_us, batches) for y, p in sorted(years.items())] or [
+        (version, None, None, through_us, batches)
+    ]
+    record = spark.createDataFrame(entries, COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{folder}/commits/{version:012d}")
 
 

@@ -127,3 +127,25 @@ def test_incremental_commits_after_every_few_landings(spark, data_root, scratch)
     table = incremental.apply_new_batches(lines, scratch, batches_per_commit=7)
     assert incremental.latest_commit(spark, scratch).version == -(-landings // 7)
     assert_same_rows(table, lines_sql.INCREMENTAL_WEEKLY_MEANS_SQL, data_dir, TABLES)
+
+
+def test_incremental_rewrites_only_touched_years(spark, data_root, scratch):
+    import datetime as dt
+
+    data_dir = str(data_root / "odd")
+    lines = reading_lines(spark, data_dir)
+    incremental.apply_new_batches(lines, scratch)
+    before = incremental.latest_commit(spark, scratch)
+    # A made-up later landing whose readings all fall in 2021.
+    later = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    extra = spark.createDataFrame(
+        [("landing/extra.csv", 1, later, "001234,40,1617278400000"), ("landing/extra.csv", 2, later, "bad line")],
+        "source_file string, line_no bigint, landed_at timestamp, line string",
+    )
+    table = incremental.apply_new_batches(lines.unionByName(extra), scratch)
+    after = incremental.latest_commit(spark, scratch)
+    assert after.version == before.version + 1
+    changed = {y for y in after.years if after.years[y] != before.years.get(y)}
+    assert changed == {2021}
+    row = table.where((F.col("county") == "001234") & (F.col("year") == 2021)).collect()
+    assert row and row[0].n_readings >= 1

@@ -24,7 +24,7 @@ def test_incremental_ignores_a_run_that_died_before_committing(spark, data_root,
     lines.limit(10).write.parquet(f"{scratch}/snapshots/000000000002-deadbeef")
     table = incremental.apply_new_batches(lines, scratch)
     assert incremental.latest_commit(spark, scratch).version == 2
-    assert not incremental.latest_commit(spark, scratch).snapshot.endswith("deadbeef")
+    assert not any("deadbeef" in p for p in incremental.latest_commit(spark, scratch).years.values())
     assert_same_rows(table, lines_sql.INCREMENTAL_WEEKLY_MEANS_SQL, data_dir, TABLES)
 
 
