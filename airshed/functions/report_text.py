@@ -5,17 +5,20 @@ back to the same double, always with a decimal point, and computerized
 scientific notation (``5.0E-4``, ``1.0E7``) below 10^-3 or from 10^7 up in
 absolute value.
 
-Spark's own ``cast(double as string)`` delegates to the JVM, and before JDK 19
-that is not always the shortest form (``2.0E23`` prints as
-``1.9999999999999998E23``).  Python's ``repr`` is the shortest round-trip form
-on every platform, so the digits come from an Arrow-batched pandas UDF.  It only
-ever runs on aggregated report rows, never on raw readings.
+Spark's own ``cast(double as string)`` delegates to the JVM's
+``Double.toString``.  From JDK 19 on that is exactly this layout, so the text
+is produced inside the JVM.  Before JDK 19 it is not always the shortest form
+(``2.0E23`` prints as ``1.9999999999999998E23``); there the digits come from
+Python's ``repr``, the shortest round-trip form, in an Arrow-batched pandas
+UDF.  Either way it only runs on aggregated report rows, never on raw
+readings.  The executors' Java version is asked once per application with the
+built-in ``java_method`` SQL function.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -72,9 +75,34 @@ def _build_udf(formatter):
 _java_double_text_udf = _build_udf(java_double_text)
 
 
-def double_text(value: Column | str) -> Column:
-    """Column of Java-layout text for a double column; NULL stays NULL, NaN is ``NaN``."""
+_SHORTEST_JVM: dict[str, bool] = {}
+
+
+def jvm_prints_shortest_doubles(spark: SparkSession) -> bool:
+    """True when the executors' JVM (JDK 19 or later) prints doubles in the shortest form."""
+    app = spark.sparkContext.applicationId
+    if app not in _SHORTEST_JVM:
+        probe = spark.range(1).select(
+            F.expr("java_method('java.lang.System', 'getProperty', 'java.specification.version')").alias("v")
+        )
+        version = probe.first().v or "0"
+        major = int(version.split(".")[1] if version.startswith("1.") else version.split(".")[0])
+        _SHORTEST_JVM[app] = major >= 19
+    return _SHORTEST_JVM[app]
+
+
+def double_text(value: Column | str, in_jvm: bool | None = None) -> Column:
+    """Column of Java-layout text for a double column; NULL stays NULL, NaN is ``NaN``.
+
+    ``in_jvm`` forces the JVM cast (True) or the Python digits (False); by
+    default the JVM is used when its ``Double.toString`` is the shortest form.
+    """
     c = F.col(value) if isinstance(value, str) else value
+    if in_jvm is None:
+        active = SparkSession.getActiveSession()
+        in_jvm = active is not None and jvm_prints_shortest_doubles(active)
+    if in_jvm:
+        return c.cast("double").cast("string")
     return F.when(c.isNotNull(), _java_double_text_udf(c.cast("double")))
 
 

@@ -113,8 +113,17 @@ def test_java_double_text_round_trips_with_shortest_digits(x):
 
 def test_double_text_column_keeps_nulls(spark):
     df = spark.createDataFrame([(1.5,), (None,), (float("nan"),), (1e-5,)], "v double")
-    out = [r.t for r in df.select(double_text("v").alias("t")).collect()]
-    assert out == ["1.5", None, "NaN", "1.0E-5"]
+    for in_jvm in [None, True, False]:
+        out = [r.t for r in df.select(double_text("v", in_jvm).alias("t")).collect()]
+        assert out == ["1.5", None, "NaN", "1.0E-5"]
+
+
+def test_double_text_paths_agree_on_common_values(spark):
+    values = [20.0, 37.42857142857143, 5e-4, -3.5, 1e7, 9999999.0, 0.001, 33.333333333333336, -0.0, 123456789.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    jvm = [r.t for r in df.select(double_text("v", True).alias("t")).collect()]
+    python = [r.t for r in df.select(double_text("v", False).alias("t")).collect()]
+    assert jvm == python == [java_double_text(v) for v in values]
 
 
 def test_weekly_text_round_trip_is_exact(spark, scratch):
