@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 # Bumped when the layout of stored progress or state changes, so a new version
 # never resumes from state written by an older one.
-STATE_FORMAT = "v1"
+STATE_FORMAT = "v2"
 
 
 def shared_root(spark: SparkSession) -> str:
