@@ -65,3 +65,27 @@ def test_weekly_key_conflicts_matches_sql(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     df = archive.weekly_key_conflicts(spark, data_dir)
     assert_same_rows(df, lines_sql.WEEKLY_KEY_CONFLICTS_SQL, data_dir, ["weekly_lines"])
+
+
+def test_text_reports_match_sql_means_in_java_text(spark, data_root, scratch):
+    from airshed.functions.report_text import java_double_text
+    from tests.compare import duckdb_rows
+
+    data_dir = str(data_root / "odd")
+    _, weekly_rows = duckdb_rows(archive_sql.WEEKLY_MEANS_SQL, data_dir, ["aqi_archive"])
+    expected = sorted((f"{c}-{w}-{y}", java_double_text(v)) for c, w, y, v in weekly_rows)
+    got = archive.weekly_means_report(spark, data_dir, output=f"{scratch}/weekly").collect()
+    assert sorted((r.key, r.value) for r in got) == expected
+    written = sorted(r.value for r in spark.read.text(f"{scratch}/weekly").collect())
+    assert written == sorted(f"{k}\t{v}" for k, v in expected)
+
+    _, flagged = duckdb_rows(archive_sql.SEASONAL_ANOMALIES_SQL, data_dir, ["aqi_archive"])
+    expected = sorted(
+        (
+            f"{c}-{m}-{y}",
+            f"{y}avg={java_double_text(t)}||pastAvg={java_double_text(p)}||std_dev={java_double_text(s)}",
+        )
+        for c, m, y, t, p, s in flagged
+    )
+    got = archive.anomaly_report(spark, data_dir, output=f"{scratch}/anomalies").collect()
+    assert sorted((r.key, r.value) for r in got) == expected
