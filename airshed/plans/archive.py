@@ -231,6 +231,23 @@ def weekly_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_next_week(weekly.weekly_means(archive(spark, data_dir)))
 
 
+def weekly_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out check of the weekly forecast: each county's last week forecast from the weeks before.
+
+    ``county, actual, forecast_aqi, naive, model_error, naive_error``, where
+    ``naive`` repeats the previous week and the errors are absolute.
+    """
+    held = forecast.holdout_errors(weekly.weekly_means(archive(spark, data_dir)))
+    return held.select(
+        "county",
+        "actual",
+        "forecast_aqi",
+        "naive",
+        F.abs(F.col("actual") - F.col("forecast_aqi")).alias("model_error"),
+        F.abs(F.col("actual") - F.col("naive")).alias("naive_error"),
+    )
+
+
 def weekly_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved weekly keys with more than one distinct mean."""
     lines = spark.read.parquet(table_path(data_dir, "weekly_lines"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -88,8 +91,19 @@ def test_forecast_on_archive_has_one_row_per_county(spark, data_root):
     assert out.where(F.col("forecast_aqi").isNull()).count() == 0
 
 
+def test_forecast_backtest_on_archive(spark, data_root):
+    rows = archive.weekly_forecast_backtest(spark, str(data_root / "sf0.01")).collect()
+    assert rows
+    for r in rows:
+        assert r.model_error == abs(r.actual - r.forecast_aqi)
+        assert r.naive_error == abs(r.actual - r.naive)
+
+
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_plans_push_filters_prune_columns_and_avoid_python(spark, data_root):
@@ -107,19 +121,20 @@ def test_plans_push_filters_prune_columns_and_avoid_python(spark, data_root):
     ]:
         text = plan_text(df)
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
-        assert text.count("FileScan parquet") == 1
+        assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
 
 
 def test_per_year_top_k_limits_before_the_shuffle(spark, data_root):
     df = archive.lowest_counties_by_year(spark, str(data_root / "sf0.01"))
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in text
+    assert "WindowGroupLimit" in plan_text(df)
 
 
 def test_largest_change_shares_one_exchange_for_windows_and_pick(spark, data_root):
     df = weekly.largest_weekly_change(archive.weekly_means(spark, str(data_root / "sf0.01")))
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    assert text.count("Exchange hashpartitioning(county") <= 1
+    plan = plan_text(df)
+    tree = plan.split("\n\n(1)")[0]
+    assert tree.count("Exchange") == 2
+    assert plan.count("Arguments: hashpartitioning(county#") == 1
 
 
 def test_job_results_survive_repartitioning(spark, data_root, scratch):
