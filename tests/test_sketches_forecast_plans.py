@@ -134,7 +134,7 @@ def test_largest_change_shares_one_exchange_for_windows_and_pick(spark, data_roo
     plan = plan_text(df)
     tree = plan.split("\n\n(1)")[0]
     assert tree.count("Exchange") == 2
-    assert plan.count("Arguments: hashpartitioning(county#") == 1
+    assert len(re.findall(r"Arguments: hashpartitioning\(county#\d+, \d+\)", plan)) == 1
 
 
 def test_job_results_survive_repartitioning(spark, data_root, scratch):
