@@ -5,6 +5,7 @@ Examples::
     spark-submit airshed/__main__.py weekday_ranking_job --landing /data/landing --output /data/out
     spark-submit airshed/__main__.py seasonal_anomalies_job --lines /data/reading_lines.parquet --output /data/out
     spark-submit airshed/__main__.py largest_weekly_change_restart --weekly-text /data/weekly --output /data/out
+    spark-submit airshed/__main__.py stream_weekly_means --landing '/data/landing/*' --text --output /data/state --continuous
 
 Input is either a landing folder of comma-separated text files (``--landing``)
 or a stored lines table (``--lines``); the restart job reads saved weekly-mean
@@ -29,6 +30,7 @@ from airshed.plans.incremental import apply_new_batches
 from airshed.plans.workspace import run_id
 from airshed.sources.landing import read_landing_folder, read_reading_lines
 from airshed.sources.weekly_text import read_weekly_text_folder
+from airshed.streaming import jobs as stream_jobs
 
 LINE_JOBS = {
     "weekday_ranking_job": lambda lines, out, tz: jobs.run_weekday_ranking(lines, out, tz),
@@ -44,20 +46,42 @@ LINE_JOBS = {
 
 NEW_FOLDER_PER_RUN = {"weekday_ranking_job", "month_ranking_job", "lowest_counties_job", "highest_counties_job"}
 
+STREAM_JOBS = {
+    "stream_weekday_ranking": stream_jobs.weekday_ranking_stream,
+    "stream_month_ranking": stream_jobs.month_ranking_stream,
+    "stream_weekly_means": stream_jobs.weekly_means_stream,
+    "stream_county_year_means": stream_jobs.county_year_means_stream,
+    "stream_seasonal_anomalies": stream_jobs.seasonal_anomalies_stream,
+    "stream_largest_weekly_change": stream_jobs.largest_weekly_change_stream,
+    "stream_line_quarantine": stream_jobs.line_quarantine_stream,
+}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="airshed", description="County air-quality report jobs on Spark.")
-    parser.add_argument("job", choices=sorted([*LINE_JOBS, "largest_weekly_change_restart"]))
+    parser.add_argument("job", choices=sorted([*LINE_JOBS, *STREAM_JOBS, "largest_weekly_change_restart"]))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="landing folder of comma-separated text files")
     source.add_argument("--lines", help="stored lines table (Parquet)")
     source.add_argument("--weekly-text", help="folder of saved weekly-mean text (restart job)")
     parser.add_argument("--output", required=True, help="output folder of the job")
     parser.add_argument("--tz", default="UTC", help="IANA time zone for calendar parts (default UTC)")
+    parser.add_argument("--text", action="store_true", help="streams: the landing folder holds text files")
+    parser.add_argument("--continuous", action="store_true", help="streams: keep running instead of catching up")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"airshed-{args.job}").getOrCreate()
-    if args.job == "largest_weekly_change_restart":
+    if args.job in STREAM_JOBS:
+        if not args.landing:
+            parser.error(f"{args.job} reads --landing")
+        source = "text" if args.text else "lines"
+        job = STREAM_JOBS[args.job]
+        if args.continuous:
+            job(spark, args.landing, args.output, available_now=False, source=source, tz=args.tz)
+            spark.streams.awaitAnyTermination()
+            return
+        result = job(spark, args.landing, args.output, source=source, compact=True, tz=args.tz)
+    elif args.job == "largest_weekly_change_restart":
         if not args.weekly_text:
             parser.error("largest_weekly_change_restart reads --weekly-text")
         result = run_largest_weekly_change_restart(read_weekly_text_folder(spark, args.weekly_text), args.output)

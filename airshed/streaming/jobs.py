@@ -63,9 +63,10 @@ def _job(
         available_now: bool = True,
         source: str = "lines",
         compact: bool = False,
+        tz: str = "UTC",
     ) -> DataFrame:
         key_columns = keys() if keys else None
-        run_streams(spark, landing, folder, key_columns, squares, available_now, source=source)
+        run_streams(spark, landing, folder, key_columns, squares, available_now, tz=tz, source=source)
         if compact and key_columns and available_now:
             ls.compact_changes(spark, folder, [name for name, _ in key_columns])
         return result(spark, folder)
