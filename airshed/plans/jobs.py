@@ -10,10 +10,13 @@ Output layout under a job's ``output`` folder:
 * ranking and top-k jobs never overwrite: each run writes
   ``<output>/<run-id>/validated`` and ``<output>/<run-id>/report``;
 * weekly means, change and anomaly jobs replace ``<output>/validated`` and
-  ``<output>/report`` on every run.
+  ``<output>/report`` on every run; the change job keeps its first step's
+  output in ``<output>/weekly_means``;
+* the all-reports job replaces ``<output>/validated``, ``<output>/daily`` and
+  one folder per report.
 
 Each job returns its typed result, recomputed from the staged readings when
-collected.
+collected; the all-reports job returns the lines it wrote, read back.
 """
 
 from __future__ import annotations
@@ -33,7 +36,6 @@ from airshed.sources.text_files import read_numbered_lines
 from airshed.sources.weekly_text import parsed_weekly_lines, settled_weekly_means, validate_weekly_lines
 
 
-
 def _readings(staged: Staged) -> DataFrame:
     return staged.readings().select("county", "aqi", "epoch_ms")
 
