@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import local_date, local_time, month_name, week_number, weekday_name
-from airshed.operators import anomalies, weekly
-from airshed.plans import reports
+from airshed.operators import anomalies, means, weekly
+from airshed.plans import archive, reports
 
 READINGS_SCHEMA = "county string, aqi int, epoch_ms bigint"
 
@@ -165,10 +165,7 @@ def test_week_number_matches_us_calendar_rule(spark):
 
 
 def test_reports_from_daily_sums_equal_reports_from_readings(spark, data_root):
-    from airshed.operators import means
-    from airshed.plans.archive import archive as archive_readings
-
-    readings = archive_readings(spark, str(data_root / "odd"))
+    readings = archive.archive(spark, str(data_root / "odd"))
     daily = means.daily_sums(readings)
     checks = [
         lambda df: reports.weekday_ranking(df),
@@ -185,3 +182,21 @@ def test_reports_from_daily_sums_equal_reports_from_readings(spark, data_root):
     ]
     for build in checks:
         assert sorted(build(daily).collect()) == sorted(build(readings).collect())
+
+
+def test_spread_without_excluded_years_is_population_stddev(spark, data_root):
+    readings = archive.archive(spark, str(data_root / "odd"))
+    ours = {
+        (r.county, r.month): r.std_dev
+        for r in anomalies.baseline_spread(readings, 2020, ()).collect()
+        if r.std_dev is not None
+    }
+    dated = readings.select("county", "aqi", local_date("epoch_ms").alias("d"))
+    baseline = dated.where(F.year("d") != 2020).select("county", month_name("d").alias("month"), "aqi")
+    theirs = {
+        (r.county, r.month): r.s
+        for r in baseline.groupBy("county", "month").agg(F.stddev_pop("aqi").alias("s")).collect()
+    }
+    assert set(ours) == set(theirs)
+    for key, value in ours.items():
+        assert value == pytest.approx(theirs[key], rel=1e-9, abs=1e-9)
