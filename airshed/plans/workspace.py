@@ -1,15 +1,19 @@
 """Where jobs keep their outputs, staging tables and progress.
 
 Everything a job writes by default goes under the shared folder the cluster
-names in ``spark.checkpoint.dir``, read from the running session.  Nothing
-falls back to a machine-local temporary folder: if the setting is missing the
-job stops and asks for it.  Callers can always pass explicit output paths.
+names in ``spark.checkpoint.dir``, read from the running session.  On a
+cluster nothing falls back to a machine-local folder: if the setting is
+missing the job stops and asks for it.  Only a ``local`` master, where the
+machine is the whole cluster, gets a fresh temporary folder, which is then
+also set as the session's checkpoint folder.  Callers can always pass
+explicit output paths.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +25,11 @@ STATE_FORMAT = "v2"
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for this session."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="airshed-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach "
