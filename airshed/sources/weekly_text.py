@@ -3,7 +3,7 @@
 Each line is ``county-week-year<TAB>mean``; the mean is a double in Java text
 form.  Lines are handled as a table ``source_file, line_no, line``: the stored
 weekly lines table (Parquet) or a folder of text files written by
-:func:`airshed.sinks.reports.write_weekly_text`.
+:func:`airshed.plans.jobs.write_weekly_text`.
 """
 
 from __future__ import annotations
