@@ -32,22 +32,31 @@ def run_streams(
     tz: str = "UTC",
     source: str = "lines",
 ) -> list[StreamingQuery]:
-    """Start the sums stream (if ``keys``) and the quarantine stream; wait for them when catching up.
+    """Start the streams of one job; when catching up, run them to the end.
 
     ``source`` is ``"lines"`` for Parquet files of numbered lines or
-    ``"text"`` for comma-separated text files.
+    ``"text"`` for comma-separated text files.  Line files are validated once
+    by a staging stream, whose committed readings feed the sums stream and
+    whose quarantine part is the quarantine.  Text files need whole files to
+    number their lines, so their quarantine is written per micro-batch and
+    the sums stream validates the text itself.
     """
-    queries = []
-    lines = ls.text_line_stream if source == "text" else ls.line_stream
-    if keys is not None:
-        queries.append(ls.start_sums_stream(lines(spark, landing), folder, keys, squares, available_now, tz))
+    queries: list[StreamingQuery] = []
+
+    def run(query: StreamingQuery) -> None:
+        queries.append(query)
+        if available_now:
+            query.awaitTermination()
+
     if source == "text":
-        queries.append(ls.start_text_quarantine_stream(spark, landing, folder, available_now))
+        if keys is not None:
+            run(ls.start_sums_stream(ls.text_line_stream(spark, landing), folder, keys, squares, available_now, tz))
+        run(ls.start_text_quarantine_stream(spark, landing, folder, available_now))
     else:
-        queries.append(ls.start_quarantine_stream(lines(spark, landing), folder, available_now))
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
+        run(ls.start_staging_stream(ls.line_stream(spark, landing), folder, available_now))
+        if keys is not None:
+            readings = ls.staged_readings_stream(spark, folder)
+            run(ls.start_sums_stream(readings, folder, keys, squares, available_now, tz))
     return queries
 
 

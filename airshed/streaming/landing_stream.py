@@ -90,10 +90,13 @@ def start_sums_stream(
 ) -> StreamingQuery:
     """Start a stream of exact per-key sums of accepted readings into ``folder``.
 
-    ``keys`` are ``(name, expression)`` pairs over ``county, aqi, epoch_ms``
-    and ``date`` (the local calendar date in ``tz``).
+    ``lines`` is a stream of raw lines (validated here) or of staged readings
+    (``county, aqi, epoch_ms``).  ``keys`` are ``(name, expression)`` pairs
+    over ``county, aqi, epoch_ms`` and ``date`` (the local calendar date in
+    ``tz``).
     """
-    readings = accepted_readings(validate_lines(lines)).withColumn("date", local_date("epoch_ms", tz))
+    source = accepted_readings(validate_lines(lines)) if "line" in lines.columns else lines
+    readings = source.withColumn("date", local_date("epoch_ms", tz))
     keyed = readings.select(*[expr.alias(name) for name, expr in keys], "aqi")
     aggs = [F.count("aqi").alias("n_readings"), F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum")]
     if squares:
@@ -113,6 +116,48 @@ def start_sums_stream(
     return _trigger(writer, available_now).start()
 
 
+STAGED_STREAM_SCHEMA = (
+    "county string, aqi int, epoch_ms bigint, source_file string, line_no bigint, "
+    "landed_at timestamp, line string, kind string"
+)
+
+
+def start_staging_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Validate landed lines once into ``folder/staged``, partitioned by ``kind``.
+
+    ``kind=reading`` rows carry the typed reading, ``kind=quarantine`` rows the
+    malformed line unchanged.  The Parquet file sink is exactly-once through
+    its metadata log, so streams reading ``folder/staged`` see each committed
+    file once; several report streams can share one staging stream.
+    """
+    v = validate_lines(lines)
+    ok = F.col("accepted")
+    staged = v.select(
+        "county",
+        "aqi",
+        "epoch_ms",
+        "source_file",
+        "line_no",
+        "landed_at",
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(ok, F.lit("reading")).otherwise(F.lit("quarantine")).alias("kind"),
+    )
+    writer = (
+        staged.writeStream.outputMode("append")
+        .format("parquet")
+        .partitionBy("kind")
+        .option("path", f"{folder}/staged")
+        .option("checkpointLocation", f"{folder}/staged_checkpoint")
+    )
+    return _trigger(writer, available_now).start()
+
+
+def staged_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the readings a staging stream has committed: ``county, aqi, epoch_ms``."""
+    staged = spark.readStream.schema(STAGED_STREAM_SCHEMA).parquet(f"{folder}/staged")
+    return staged.where(F.col("kind") == "reading").select("county", "aqi", "epoch_ms")
+
+
 def start_quarantine_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Append malformed lines ``source_file, line_no, landed_at, line`` to ``folder/quarantine``."""
     bad = malformed_lines(validate_lines(lines))
@@ -199,8 +244,17 @@ def compact_changes(spark: SparkSession, folder: str, keys: Sequence[str]) -> in
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Malformed lines diverted so far: ``source_file, line_no, landed_at, line``."""
-    return spark.read.parquet(f"{folder}/quarantine").select("source_file", "line_no", "landed_at", "line")
+    """Malformed lines diverted so far: ``source_file, line_no, landed_at, line``.
+
+    Read from the staged table's quarantine part when the folder was staged,
+    else from the quarantine folder of a text landing.
+    """
+    columns = ("source_file", "line_no", "landed_at", "line")
+    try:
+        staged = spark.read.schema(STAGED_STREAM_SCHEMA).parquet(f"{folder}/staged")
+        return staged.where(F.col("kind") == "quarantine").select(*columns)
+    except AnalysisException:
+        return spark.read.parquet(f"{folder}/quarantine").select(*columns)
 
 
 # Keys of each stream -----------------------------------------------------------
