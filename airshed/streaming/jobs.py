@@ -31,6 +31,7 @@ def run_streams(
     available_now: bool = True,
     tz: str = "UTC",
     source: str = "lines",
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the streams of one job; when catching up, run them to the end.
 
@@ -50,13 +51,14 @@ def run_streams(
 
     if source == "text":
         if keys is not None:
-            run(ls.start_sums_stream(ls.text_line_stream(spark, landing), folder, keys, squares, available_now, tz))
+            lines = ls.text_line_stream(spark, landing)
+            run(ls.start_sums_stream(lines, folder, keys, squares, available_now, tz, state_partitions))
         run(ls.start_text_quarantine_stream(spark, landing, folder, available_now))
     else:
         run(ls.start_staging_stream(ls.line_stream(spark, landing), folder, available_now))
         if keys is not None:
             readings = ls.staged_readings_stream(spark, folder)
-            run(ls.start_sums_stream(readings, folder, keys, squares, available_now, tz))
+            run(ls.start_sums_stream(readings, folder, keys, squares, available_now, tz, state_partitions))
     return queries
 
 
@@ -73,9 +75,20 @@ def _job(
         source: str = "lines",
         compact: bool = False,
         tz: str = "UTC",
+        state_partitions: int | None = None,
     ) -> DataFrame:
         key_columns = keys() if keys else None
-        run_streams(spark, landing, folder, key_columns, squares, available_now, tz=tz, source=source)
+        run_streams(
+            spark,
+            landing,
+            folder,
+            key_columns,
+            squares,
+            available_now,
+            tz=tz,
+            source=source,
+            state_partitions=state_partitions,
+        )
         if compact and key_columns and available_now:
             ls.compact_changes(spark, folder, [name for name, _ in key_columns])
         return result(spark, folder)

@@ -87,13 +87,17 @@ def start_sums_stream(
     squares: bool = False,
     available_now: bool = True,
     tz: str = "UTC",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream of exact per-key sums of accepted readings into ``folder``.
 
     ``lines`` is a stream of raw lines (validated here) or of staged readings
     (``county, aqi, epoch_ms``).  ``keys`` are ``(name, expression)`` pairs
     over ``county, aqi, epoch_ms`` and ``date`` (the local calendar date in
-    ``tz``).
+    ``tz``).  ``state_partitions`` sets the number of state-store partitions
+    when the stream starts for the first time; the checkpoint keeps it for
+    the life of the stream.  By default the session's shuffle partitions
+    apply.
     """
     source = accepted_readings(validate_lines(lines)) if "line" in lines.columns else lines
     readings = source.withColumn("date", local_date("epoch_ms", tz))
@@ -113,7 +117,17 @@ def start_sums_stream(
         .foreachBatch(write_changes)
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
-    return _trigger(writer, available_now).start()
+    if state_partitions is None:
+        return _trigger(writer, available_now).start()
+    # A stream runs on its own copy of the session, taken at start, so the
+    # setting only needs to hold while the stream starts.
+    session = lines.sparkSession
+    previous = session.conf.get("spark.sql.shuffle.partitions")
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        session.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 STAGED_STREAM_SCHEMA = (
