@@ -124,6 +124,17 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def without_redeliveries(lines: DataFrame) -> DataFrame:
+    """The lines minus every file that repeats an earlier file's content.
+
+    The earliest delivery of each content is kept.  The copies are one row per
+    file, so the anti-join is cheap, and Spark broadcasts them only when that
+    table is small.
+    """
+    copies = redelivered_files(lines).select(F.col("copy_file").alias("source_file")).distinct()
+    return lines.join(copies, "source_file", "left_anti")
+
+
 def weekly_key_conflicts(parsed: DataFrame) -> DataFrame:
     """Weekly keys saved with at least two distinct means.
 

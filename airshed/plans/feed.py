@@ -96,6 +96,17 @@ def history_county_year_means(spark: SparkSession, data_dir: str, output: str |
     return means.county_year_means(both)
 
 
+def weekly_means_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly means of the landed lines with re-delivered copies of earlier files left out.
+
+    ``county, week, year, avg_aqi``.  A file whose content repeats an earlier
+    file's is dropped whole; repeated rows inside a kept file still count,
+    as in the weekly means job.
+    """
+    lines = feed.without_redeliveries(reading_lines(spark, data_dir))
+    return weekly.weekly_means(accepted_readings(validate_lines(lines)))
+
+
 def approx_counties_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct counties reporting per calendar year of the landed lines."""
     readings = accepted_readings(validate_lines(reading_lines(spark, data_dir)))

@@ -180,3 +180,9 @@ MALFORMED_LINES_SQL = f"""
 WITH {_VALIDATED}
 SELECT source_file, line_no, landed_at, line FROM validated WHERE NOT accepted
 """
+
+WEEKLY_MEANS_WITHOUT_REDELIVERIES_SQL = _over_lines(archive_sql.WEEKLY_MEANS_SQL).replace(
+    "FROM reading_lines",
+    f"FROM reading_lines WHERE source_file NOT IN (SELECT copy_file FROM ({REDELIVERED_FILES_SQL}))",
+    1,
+)

@@ -18,6 +18,7 @@ QUERY_CASES = [
     ("landing_lag_by_file", lines_sql.LANDING_LAG_BY_FILE_SQL),
     ("repeated_readings", lines_sql.REPEATED_READINGS_SQL),
     ("redelivered_files", lines_sql.REDELIVERED_FILES_SQL),
+    ("weekly_means_without_redeliveries", lines_sql.WEEKLY_MEANS_WITHOUT_REDELIVERIES_SQL),
 ]
 
 STORING_CASES = [
