@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import local_date, local_time, month_name, week_number, weekday_name
@@ -200,3 +202,43 @@ def test_spread_without_excluded_years_is_population_stddev(spark, data_root):
     assert set(ours) == set(theirs)
     for key, value in ours.items():
         assert value == pytest.approx(theirs[key], rel=1e-9, abs=1e-9)
+
+
+def brute_force_changes(weekly_rows):
+    """Week-to-successor changes and the largest per county, by direct lookup."""
+    by_key = {(c, y, w): v for c, w, y, v in weekly_rows}
+    changes = {}
+    for (c, y, w), v in by_key.items():
+        if (c, y, w + 1) in by_key:
+            changes[(c, y, w)] = (y, w + 1, by_key[(c, y, w + 1)] - v)
+        elif (c, y + 1, 1) in by_key:
+            changes[(c, y, w)] = (y + 1, 1, by_key[(c, y + 1, 1)] - v)
+    largest = {}
+    for (c, y, w), (_, _, ch) in sorted(changes.items()):
+        if c not in largest or abs(ch) > abs(largest[c]):
+            largest[c] = ch
+    return changes, largest
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["A", "B-1", ""]),
+            st.integers(1, 53),
+            st.integers(2018, 2020),
+            st.integers(-3, 3).map(float),
+        ),
+        min_size=1,
+        max_size=40,
+        unique_by=lambda t: (t[0], t[1], t[2]),
+    )
+)
+def test_weekly_changes_match_brute_force(spark, rows):
+    # Made-up weekly means: small integer values make ties in magnitude common.
+    weekly_frame = spark.createDataFrame(rows, "county string, week int, year int, avg_aqi double")
+    expected_changes, expected_largest = brute_force_changes(rows)
+    got = {(r.county, r.year, r.week): (r.next_year, r.next_week, r.change) for r in weekly.weekly_changes(weekly_frame).collect()}
+    assert got == expected_changes
+    largest = {r.county: r.change for r in weekly.largest_weekly_change(weekly_frame).collect()}
+    assert largest == expected_largest
