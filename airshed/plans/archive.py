@@ -25,7 +25,7 @@ from airshed.functions.calendar import (
 from airshed.operators import anomalies, feed, forecast, means, sketches, weekly
 from airshed.plans import reports
 from airshed.plans.workspace import job_folder
-from airshed.sinks.reports import write_report, write_table
+from airshed.sinks.reports import read_report_lines, write_report, write_table
 from airshed.sources.archive import load_archive_readings
 from airshed.sources.text_files import read_numbered_lines
 from airshed.sources.weekly_text import parsed_weekly_lines, validate_weekly_lines
@@ -193,19 +193,25 @@ def seasonal_anomalies_every_year(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def weekly_means_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Weekly means as ``key, value`` report lines, written as text replacing ``output``."""
+    """Weekly means as ``key, value`` report lines, written as text replacing ``output``.
+
+    Returns the lines as written, read back from the folder.
+    """
     lines = reports.weekly_lines(weekly.weekly_means(archive(spark, data_dir)))
     path = output or f"{job_folder(spark, 'weekly_means_report', data_dir)}/text"
     write_report(lines, F.col("key"), F.col("value"), path, order=[F.col("key")], mode="overwrite", files=None)
-    return lines
+    return read_report_lines(spark, path)
 
 
 def anomaly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Seasonal anomalies as ``key, value`` report lines, written as text replacing ``output``."""
+    """Seasonal anomalies as ``key, value`` report lines, written as text replacing ``output``.
+
+    Returns the lines as written, read back from the folder.
+    """
     lines = reports.anomaly_lines(anomalies.seasonal_anomalies(archive(spark, data_dir)))
     path = output or f"{job_folder(spark, 'anomaly_report', data_dir)}/text"
     write_report(lines, F.col("key"), F.col("value"), path, order=[F.col("key")], mode="overwrite", files=None)
-    return lines
+    return read_report_lines(spark, path)
 
 
 def weekly_text_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from airshed.plans import reports
 from airshed.plans.feed import reading_lines
 from airshed.plans.staging import Staged, stage_lines
 from airshed.plans.workspace import job_folder, run_id
-from airshed.sinks.reports import write_report
+from airshed.sinks.reports import read_report_lines, write_report
 from airshed.sources.text_files import read_numbered_lines
 from airshed.sources.weekly_text import parsed_weekly_lines, settled_weekly_means, validate_weekly_lines
 
@@ -174,19 +174,6 @@ def run_all_reports(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame
     return union
 
 
-# A report line: the key, then a tab, then a value holding no tab.
-_REPORT_LINE = r"(?s)\A(.*)\t([^\t]*)\z"
-
-
-def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``key, value`` of the report lines written under ``path``."""
-    text = spark.read.option("lineSep", "\n").text(path)
-    return text.select(
-        F.regexp_extract("value", _REPORT_LINE, 1).alias("key"),
-        F.regexp_extract("value", _REPORT_LINE, 2).alias("value"),
-    )
-
-
 # Query entry points of (spark, data_dir) ---------------------------------------
 
 
