@@ -102,19 +102,19 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
-def redelivered_files(lines: DataFrame) -> DataFrame:
-    """Pairs of different files with identical content, the copy landing after the original.
+FINGERPRINT_KEY = ("fp1", "fp2", "chars", "lines")
 
-    ``copy_file, original_file, original_landed_at, copy_landed_at, lines``.
-    The original is the earlier landing; on equal landing times the smaller
-    path.  A file equal to several earlier files gives one row per earlier
-    file.  Files are matched by an equi-join on their fingerprints, one row
-    per file, so only files with identical content ever meet.
+
+def match_copies(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs ``(copy, original)`` of files with equal fingerprints, the original landing first.
+
+    ``candidates`` and ``known`` are :func:`file_fingerprints` outputs; every
+    candidate is compared with every known file of the same fingerprint, so
+    only files with identical content ever meet.
     """
-    fp = file_fingerprints(lines)
-    key = ["fp1", "fp2", "chars", "lines"]
-    original = fp.select(*key, F.col("source_file").alias("original_file"), F.col("landed_at").alias("original_landed_at"))
-    copy = fp.select(*key, F.col("source_file").alias("copy_file"), F.col("landed_at").alias("copy_landed_at"))
+    key = list(FINGERPRINT_KEY)
+    original = known.select(*key, F.col("source_file").alias("original_file"), F.col("landed_at").alias("original_landed_at"))
+    copy = candidates.select(*key, F.col("source_file").alias("copy_file"), F.col("landed_at").alias("copy_landed_at"))
     pairs = copy.join(original, key)
     earlier = (F.col("original_landed_at") < F.col("copy_landed_at")) | (
         (F.col("original_landed_at") == F.col("copy_landed_at")) & (F.col("original_file") < F.col("copy_file"))
@@ -124,6 +124,19 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """Pairs of different files with identical content, the copy landing after the original.
+
+    ``copy_file, original_file, original_landed_at, copy_landed_at, lines``.
+    The original is the earlier landing; on equal landing times the smaller
+    path.  A file equal to several earlier files gives one row per earlier
+    file.  Files are matched by an equi-join on their fingerprints, one row
+    per file.
+    """
+    fp = file_fingerprints(lines)
+    return match_copies(fp, fp)
+
+
 def without_redeliveries(lines: DataFrame) -> DataFrame:
     """The lines minus every file that repeats an earlier file's content.
 

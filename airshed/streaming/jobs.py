@@ -116,3 +116,17 @@ largest_weekly_change_stream.__doc__ = "Keep each county's largest signed weekly
 
 line_quarantine_stream = _job(None, ls.quarantined_lines)
 line_quarantine_stream.__doc__ = "Divert malformed lines to a quarantine as files land; returns the quarantined lines."
+
+
+def redelivered_files_stream(
+    spark: SparkSession, landing: str, folder: str, available_now: bool = True, state_partitions: int | None = None
+) -> DataFrame:
+    """Flag re-delivered files as line files land; returns every copy found so far.
+
+    ``state_partitions`` is accepted for a uniform call shape; this stream
+    keeps no aggregation state.
+    """
+    query = ls.start_redelivery_stream(ls.line_stream(spark, landing), folder, available_now)
+    if available_now:
+        query.awaitTermination()
+    return ls.redelivered_so_far(spark, folder)

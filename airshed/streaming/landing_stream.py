@@ -42,6 +42,7 @@ from airshed.functions.calendar import (
     weekday_name_of,
 )
 from airshed.operators import anomalies, ranking, weekly
+from airshed.operators.feed import file_fingerprints, match_copies
 from airshed.operators.means import average, exact_square_total
 from airshed.sources.landing import LINES_SCHEMA, accepted_readings, malformed_lines, validate_lines
 from airshed.sources.text_files import number_lines, text_line_columns
@@ -208,6 +209,34 @@ def start_text_quarantine_stream(
     return _trigger(writer, available_now).start()
 
 
+def start_redelivery_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Flag landed files that repeat an earlier file's content as they arrive.
+
+    Each micro-batch holds whole files.  Their fingerprints are stored in
+    ``folder/fingerprints/batch_id=<id>`` and compared with every fingerprint
+    stored so far (one row per file); the pairs found go to
+    ``folder/copies/batch_id=<id>``.  A replayed batch overwrites its own
+    folders, so no pair is reported twice.
+    """
+
+    def detect(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        prints = f"{folder}/fingerprints"
+        file_fingerprints(batch).write.mode("overwrite").parquet(f"{prints}/batch_id={batch_id}")
+        new = session.read.parquet(f"{prints}/batch_id={batch_id}")
+        known = session.read.parquet(prints).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        match_copies(new, known).write.mode("overwrite").parquet(f"{folder}/copies/batch_id={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(detect).option("checkpointLocation", f"{folder}/checkpoint")
+    return _trigger(writer, available_now).start()
+
+
+def redelivered_so_far(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies found so far: ``copy_file, original_file, original_landed_at, copy_landed_at, lines``."""
+    copies = spark.read.parquet(f"{folder}/copies")
+    return copies.select("copy_file", "original_file", "original_landed_at", "copy_landed_at", "lines")
+
+
 def _latest_compaction(spark: SparkSession, folder: str) -> int | None:
     try:
         marks = spark.read.parquet(f"{folder}/compacted").select(F.max("upto").alias("upto")).first()

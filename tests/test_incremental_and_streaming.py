@@ -148,3 +148,11 @@ def test_incremental_rewrites_only_touched_years(spark, data_root, scratch):
     assert changed == {2021}
     row = table.where((F.col("county") == "001234") & (F.col("year") == 2021)).collect()
     assert row and row[0].n_readings >= 1
+
+
+def test_redelivery_stream_finds_the_batch_pairs(spark, data_root, scratch):
+    data_dir = str(data_root / "odd")
+    found = None
+    for _ in stage_waves(spark, data_dir, f"{scratch}/landing"):
+        found = stream_jobs.redelivered_files_stream(spark, f"{scratch}/landing/*", f"{scratch}/state")
+    assert_same_rows(found, lines_sql.REDELIVERED_FILES_SQL, data_dir, TABLES)
