@@ -31,6 +31,7 @@ from airshed.plans.workspace import run_id
 from airshed.sources.landing import read_landing_folder, read_reading_lines
 from airshed.sources.weekly_text import read_weekly_text_folder
 from airshed.streaming import jobs as stream_jobs
+from airshed.streaming import landing_stream
 
 LINE_JOBS = {
     "weekday_ranking_job": lambda lines, out, tz: jobs.run_weekday_ranking(lines, out, tz),
@@ -59,7 +60,8 @@ STREAM_JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="airshed", description="County air-quality report jobs on Spark.")
-    parser.add_argument("job", choices=sorted([*LINE_JOBS, *STREAM_JOBS, "largest_weekly_change_restart"]))
+    others = ["largest_weekly_change_restart", "stream_redelivered_files"]
+    parser.add_argument("job", choices=sorted([*LINE_JOBS, *STREAM_JOBS, *others]))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="landing folder of comma-separated text files")
     source.add_argument("--lines", help="stored lines table (Parquet)")
@@ -71,7 +73,17 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"airshed-{args.job}").getOrCreate()
-    if args.job in STREAM_JOBS:
+    if args.job == "stream_redelivered_files":
+        if not args.landing or args.text:
+            parser.error("stream_redelivered_files reads --landing of line files")
+        if args.continuous:
+            landing_stream.start_redelivery_stream(
+                landing_stream.line_stream(spark, args.landing), args.output, available_now=False
+            )
+            spark.streams.awaitAnyTermination()
+            return
+        result = stream_jobs.redelivered_files_stream(spark, args.landing, args.output)
+    elif args.job in STREAM_JOBS:
         if not args.landing:
             parser.error(f"{args.job} reads --landing")
         source = "text" if args.text else "lines"
