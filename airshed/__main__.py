@@ -70,6 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tz", default="UTC", help="IANA time zone for calendar parts (default UTC)")
     parser.add_argument("--text", action="store_true", help="streams: the landing folder holds text files")
     parser.add_argument("--continuous", action="store_true", help="streams: keep running instead of catching up")
+    parser.add_argument("--max-files", type=int, default=None, help="streams: at most this many files per micro-batch")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"airshed-{args.job}").getOrCreate()
@@ -78,21 +79,39 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("stream_redelivered_files reads --landing of line files")
         if args.continuous:
             landing_stream.start_redelivery_stream(
-                landing_stream.line_stream(spark, args.landing), args.output, available_now=False
+                landing_stream.line_stream(spark, args.landing, args.max_files), args.output, available_now=False
             )
             spark.streams.awaitAnyTermination()
             return
-        result = stream_jobs.redelivered_files_stream(spark, args.landing, args.output)
+        result = stream_jobs.redelivered_files_stream(
+            spark, args.landing, args.output, max_files_per_trigger=args.max_files
+        )
     elif args.job in STREAM_JOBS:
         if not args.landing:
             parser.error(f"{args.job} reads --landing")
         source = "text" if args.text else "lines"
         job = STREAM_JOBS[args.job]
         if args.continuous:
-            job(spark, args.landing, args.output, available_now=False, source=source, tz=args.tz)
+            job(
+                spark,
+                args.landing,
+                args.output,
+                available_now=False,
+                source=source,
+                tz=args.tz,
+                max_files_per_trigger=args.max_files,
+            )
             spark.streams.awaitAnyTermination()
             return
-        result = job(spark, args.landing, args.output, source=source, compact=True, tz=args.tz)
+        result = job(
+            spark,
+            args.landing,
+            args.output,
+            source=source,
+            compact=True,
+            tz=args.tz,
+            max_files_per_trigger=args.max_files,
+        )
     elif args.job == "largest_weekly_change_restart":
         if not args.weekly_text:
             parser.error("largest_weekly_change_restart reads --weekly-text")

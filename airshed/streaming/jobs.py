@@ -32,11 +32,14 @@ def run_streams(
     tz: str = "UTC",
     source: str = "lines",
     state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the streams of one job; when catching up, run them to the end.
 
     ``source`` is ``"lines"`` for Parquet files of numbered lines or
-    ``"text"`` for comma-separated text files.  Line files are validated once
+    ``"text"`` for comma-separated text files.  ``max_files_per_trigger``
+    bounds each micro-batch, so catching up on a large backlog runs as a
+    series of bounded batches.  Line files are validated once
     by a staging stream, whose committed readings feed the sums stream and
     whose quarantine part is the quarantine.  Text files need whole files to
     number their lines, so their quarantine is written per micro-batch and
@@ -51,13 +54,13 @@ def run_streams(
 
     if source == "text":
         if keys is not None:
-            lines = ls.text_line_stream(spark, landing)
+            lines = ls.text_line_stream(spark, landing, max_files_per_trigger)
             run(ls.start_sums_stream(lines, folder, keys, squares, available_now, tz, state_partitions))
-        run(ls.start_text_quarantine_stream(spark, landing, folder, available_now))
+        run(ls.start_text_quarantine_stream(spark, landing, folder, available_now, max_files_per_trigger))
     else:
-        run(ls.start_staging_stream(ls.line_stream(spark, landing), folder, available_now))
+        run(ls.start_staging_stream(ls.line_stream(spark, landing, max_files_per_trigger), folder, available_now))
         if keys is not None:
-            readings = ls.staged_readings_stream(spark, folder)
+            readings = ls.staged_readings_stream(spark, folder, max_files_per_trigger)
             run(ls.start_sums_stream(readings, folder, keys, squares, available_now, tz, state_partitions))
     return queries
 
@@ -76,6 +79,7 @@ def _job(
         compact: bool = False,
         tz: str = "UTC",
         state_partitions: int | None = None,
+        max_files_per_trigger: int | None = None,
     ) -> DataFrame:
         key_columns = keys() if keys else None
         run_streams(
@@ -88,6 +92,7 @@ def _job(
             tz=tz,
             source=source,
             state_partitions=state_partitions,
+            max_files_per_trigger=max_files_per_trigger,
         )
         if compact and key_columns and available_now:
             ls.compact_changes(spark, folder, [name for name, _ in key_columns])
@@ -119,14 +124,20 @@ line_quarantine_stream.__doc__ = "Divert malformed lines to a quarantine as file
 
 
 def redelivered_files_stream(
-    spark: SparkSession, landing: str, folder: str, available_now: bool = True, state_partitions: int | None = None
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Flag re-delivered files as line files land; returns every copy found so far.
 
     ``state_partitions`` is accepted for a uniform call shape; this stream
     keeps no aggregation state.
     """
-    query = ls.start_redelivery_stream(ls.line_stream(spark, landing), folder, available_now)
+    lines = ls.line_stream(spark, landing, max_files_per_trigger)
+    query = ls.start_redelivery_stream(lines, folder, available_now)
     if available_now:
         query.awaitTermination()
     return ls.redelivered_so_far(spark, folder)

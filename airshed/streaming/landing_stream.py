@@ -167,9 +167,12 @@ def start_staging_stream(lines: DataFrame, folder: str, available_now: bool = Tr
     return _trigger(writer, available_now).start()
 
 
-def staged_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
+def staged_readings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the readings a staging stream has committed: ``county, aqi, epoch_ms``."""
-    staged = spark.readStream.schema(STAGED_STREAM_SCHEMA).parquet(f"{folder}/staged")
+    reader = spark.readStream.schema(STAGED_STREAM_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    staged = reader.parquet(f"{folder}/staged")
     return staged.where(F.col("kind") == "reading").select("county", "aqi", "epoch_ms")
 
 
@@ -186,7 +189,11 @@ def start_quarantine_stream(lines: DataFrame, folder: str, available_now: bool =
 
 
 def start_text_quarantine_stream(
-    spark: SparkSession, landing: str, folder: str, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Quarantine malformed lines of landed text files, with exact line numbers.
 
@@ -194,7 +201,10 @@ def start_text_quarantine_stream(
     malformed ones written to ``folder/quarantine/batch_id=<id>``; a replayed
     batch overwrites its own folder and adds nothing twice.
     """
-    text = text_line_columns(spark.readStream.option("lineSep", "\n").text(landing))
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    text = text_line_columns(reader.text(landing))
 
     def write_malformed(batch: DataFrame, batch_id: int) -> None:
         numbered = number_lines(batch).select(

@@ -47,7 +47,9 @@ def test_batch_job_from_text_landing(spark, scratch):
 def test_streaming_job_from_text_landing(spark, scratch):
     landing = os.path.join(scratch, "landing")
     make_landing(landing)
-    main(["stream_month_ranking", "--landing", landing, "--text", "--output", os.path.join(scratch, "state")])
+    main(
+        ["stream_month_ranking", "--landing", landing, "--text", "--max-files", "1", "--output", os.path.join(scratch, "state")]
+    )
     main(["stream_line_quarantine", "--landing", landing, "--text", "--output", os.path.join(scratch, "bad")])
     assert os.path.isdir(os.path.join(scratch, "state", "compacted"))
     bad = spark.read.parquet(os.path.join(scratch, "bad", "quarantine")).collect()

@@ -156,3 +156,18 @@ def test_redelivery_stream_finds_the_batch_pairs(spark, data_root, scratch):
     for _ in stage_waves(spark, data_dir, f"{scratch}/landing"):
         found = stream_jobs.redelivered_files_stream(spark, f"{scratch}/landing/*", f"{scratch}/state")
     assert_same_rows(found, lines_sql.REDELIVERED_FILES_SQL, data_dir, TABLES)
+
+
+def test_bounded_micro_batches_end_at_the_batch_result(spark, data_root, scratch):
+    data_dir = str(data_root / "odd")
+    for _ in stage_waves(spark, data_dir, f"{scratch}/landing"):
+        pass
+    # One file per micro-batch: many batches per catch-up run.
+    means = stream_jobs.weekly_means_stream(spark, f"{scratch}/landing/*", f"{scratch}/weekly", max_files_per_trigger=1)
+    assert_same_rows(means, lines_sql.WEEKLY_MEANS_JOB_SQL, data_dir, TABLES)
+    batches = spark.read.parquet(f"{scratch}/weekly/changes").select("batch_id").distinct().count()
+    assert batches > 1
+    copies = stream_jobs.redelivered_files_stream(
+        spark, f"{scratch}/landing/*", f"{scratch}/copies", max_files_per_trigger=1
+    )
+    assert_same_rows(copies, lines_sql.REDELIVERED_FILES_SQL, data_dir, TABLES)
