@@ -242,3 +242,18 @@ def test_weekly_changes_match_brute_force(spark, rows):
     assert got == expected_changes
     largest = {r.county: r.change for r in weekly.largest_weekly_change(weekly_frame).collect()}
     assert largest == expected_largest
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    readings = archive.archive(spark, str(data_root / "odd"))
+    shuffled = readings.repartition(13).sortWithinPartitions(F.rand(5))
+    checks = [
+        lambda df: reports.weekday_ranking(df),
+        lambda df: reports.lowest_counties(df),
+        lambda df: reports.highest_counties_by_year(df),
+        lambda df: weekly.weekly_changes(weekly.weekly_means(df)),
+        lambda df: weekly.largest_weekly_change(weekly.weekly_means(df)),
+        lambda df: anomalies.seasonal_anomalies(df),
+    ]
+    for build in checks:
+        assert sorted(build(shuffled).collect()) == sorted(build(readings).collect())
