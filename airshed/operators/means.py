@@ -158,13 +158,6 @@ def county_year_means(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     return mean_by(keyed, "county", "year").select("county", "year", "n_readings", "avg_aqi")
 
 
-def county_year_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
-    """``county, year, n_readings, aqi_sum`` per county and calendar year (mergeable)."""
-    dated = with_date(readings, tz)
-    keyed = dated.select("county", calendar_year("date").alias("year"), *value_columns(dated))
-    return keyed.groupBy("county", "year").agg(*mean_columns(keyed))
-
-
 def county_weekday_profile(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """``county, weekday, n_readings, avg_aqi``: each county's weekly pattern."""
     dated = with_date(readings, tz)
