@@ -1,28 +1,33 @@
 """Structured Streaming versions of the report jobs over landed lines.
 
-Landed lines arrive as files in a landing folder: comma-separated text files
-(:func:`text_line_stream`) or Parquet files of numbered lines
-(:func:`line_stream`).  Each file is picked up whole by Spark's file source,
-in arrival order.  The streams keep exact sums
-per key in Spark's state store and survive restarts through their checkpoint:
-
-* :func:`start_sums_stream` validates each micro-batch, aggregates the
-  accepted readings per key (``n_readings``, ``aqi_sum`` and optionally exact
-  squares) with no watermark, so a reading however late still updates its
-  key, and emits the updated keys (update mode).
-* Updated keys, with their sums and current ``avg_aqi``, go to a changelog
-  table ``<folder>/changes`` partitioned by batch id.  ``foreachBatch`` overwrites exactly its own partition, so a batch
-  replayed after a crash rewrites the same rows and nothing is counted twice.
-  :func:`current_sums` reads the latest row per key.
-* :func:`start_quarantine_stream` appends malformed lines, text unchanged, to
-  a Parquet file sink, which is exactly-once through its own metadata log.
-
-Results such as rankings, spreads and largest changes are derived from the
-current sums with the same batch operators as the batch jobs.
-
-State grows with the number of keys (counties x weeks x years at most), not
-with the number of readings.  For large key counts use the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``).
+Landed lines arrive as files in a landing folder: Parquet files of numbered
+lines (:func:`line_stream`) or comma-separated text files
+(:func:`text_line_stream`).  Spark's file source picks each file up whole, in
+arrival order; ``maxFilesPerTrigger`` bounds a micro-batch.  Every stream
+survives restarts through its checkpoint:
+
+* :func:`start_staging_stream` validates line files once into a staged table
+  (exactly-once Parquet file sink, partitioned by ``kind``).  Its quarantine
+  part is the quarantine, and :func:`staged_readings_stream` feeds its
+  readings to the sums streams.  Text files are numbered per micro-batch by
+  :func:`start_text_quarantine_stream` instead, since numbering needs whole
+  files.
+* :func:`start_sums_stream` keeps exact sums per key (``n_readings``,
+  ``aqi_sum`` and optionally exact squares) in Spark's state store, with no
+  watermark, so a reading however late still updates its key.  It emits the
+  updated keys (update mode) into a changelog ``<folder>/changes``
+  partitioned by batch id.  ``foreachBatch`` overwrites exactly its own
+  partition, so a batch replayed after a crash is not counted twice.
+  :func:`current_sums` reads the latest row per key, starting from the
+  newest snapshot written by :func:`compact_changes`.
+* :func:`start_redelivery_stream` fingerprints each batch's files and
+  matches them with every file seen before.
+
+Rankings, spreads and largest changes are derived from the current sums with
+the same batch operators as the batch jobs.  State grows with the number of
+keys (counties x weeks x years at most), not with the number of readings.
+For large key counts use the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
