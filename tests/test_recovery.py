@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airshed.plans import incremental, jobs, lines_sql
 from airshed.plans.feed import reading_lines
 from airshed.plans.workspace import job_folder, shared_root
+from airshed.sources.landing import LINES_SCHEMA
 from tests.compare import assert_same_rows
 
 TABLES = ["reading_lines", "aqi_archive"]
@@ -49,3 +50,12 @@ def test_default_outputs_live_under_the_checkpoint_folder(spark, data_root):
     jobs.seasonal_anomalies_job(spark, data_dir).collect()
     report = spark.read.text(f"{folder}/report")
     assert report.count() >= 0
+
+
+def test_jobs_accept_an_empty_landing(spark, scratch):
+    empty = spark.createDataFrame([], LINES_SCHEMA)
+    assert jobs.run_weekday_ranking(empty, f"{scratch}/weekday").count() == 0
+    assert jobs.run_largest_weekly_change(empty, f"{scratch}/change").count() == 0
+    assert jobs.run_all_reports(empty, f"{scratch}/all").count() == 0
+    assert incremental.apply_new_batches(empty, f"{scratch}/inc").count() == 0
+    assert os.path.isdir(f"{scratch}/weekday/report")
