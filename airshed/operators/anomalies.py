@@ -104,7 +104,11 @@ def spread(n_base: Column, s_base: Column, n_other: Column, s_other: Column, q_o
     return F.sqrt(F.try_divide(numerator.cast("double"), denominator.cast("double")))
 
 
-def period_means_from_sums(sums: DataFrame, target_year: int = 2020, excluded_years: Iterable[int] = (2021,)) -> DataFrame:
+def period_means_from_sums(
+    sums: DataFrame,
+    target_year: int = 2020,
+    excluded_years: Iterable[int] = (2021,),
+) -> DataFrame:
     """``county, month, n_target, target_avg, n_base, past_avg`` from a month-year sums table."""
     p = period_sums(sums, target_year, excluded_years)
     return p.select(
@@ -117,7 +121,11 @@ def period_means_from_sums(sums: DataFrame, target_year: int = 2020, excluded_ye
     )
 
 
-def baseline_spread_from_sums(sums: DataFrame, target_year: int = 2020, excluded_years: Iterable[int] = (2021,)) -> DataFrame:
+def baseline_spread_from_sums(
+    sums: DataFrame,
+    target_year: int = 2020,
+    excluded_years: Iterable[int] = (2021,),
+) -> DataFrame:
     """``county, month, target_year, target_avg, past_avg, std_dev`` for every county-month."""
     p = period_sums(sums, target_year, excluded_years)
     return p.select(
@@ -140,17 +148,32 @@ def beyond_spread(stats: DataFrame) -> DataFrame:
     return stats.where(F.coalesce(departs, F.lit(False)))
 
 
-def period_means(readings: DataFrame, target_year: int = 2020, excluded_years: Iterable[int] = (2021,), tz: str = "UTC") -> DataFrame:
+def period_means(
+    readings: DataFrame,
+    target_year: int = 2020,
+    excluded_years: Iterable[int] = (2021,),
+    tz: str = "UTC",
+) -> DataFrame:
     """Target-year and baseline means per county and month name."""
     return period_means_from_sums(month_year_sums(readings, tz), target_year, excluded_years)
 
 
-def baseline_spread(readings: DataFrame, target_year: int = 2020, excluded_years: Iterable[int] = (2021,), tz: str = "UTC") -> DataFrame:
+def baseline_spread(
+    readings: DataFrame,
+    target_year: int = 2020,
+    excluded_years: Iterable[int] = (2021,),
+    tz: str = "UTC",
+) -> DataFrame:
     """Means and spread per county and month, before any anomaly filter."""
     return baseline_spread_from_sums(month_year_sums(readings, tz), target_year, excluded_years)
 
 
-def seasonal_anomalies(readings: DataFrame, target_year: int = 2020, excluded_years: Iterable[int] = (2021,), tz: str = "UTC") -> DataFrame:
+def seasonal_anomalies(
+    readings: DataFrame,
+    target_year: int = 2020,
+    excluded_years: Iterable[int] = (2021,),
+    tz: str = "UTC",
+) -> DataFrame:
     """County-months whose target-year mean departs from the baseline by more than the spread."""
     return beyond_spread(baseline_spread(readings, target_year, excluded_years, tz))
 

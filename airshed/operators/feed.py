@@ -113,8 +113,12 @@ def match_copies(candidates: DataFrame, known: DataFrame) -> DataFrame:
     only files with identical content ever meet.
     """
     key = list(FINGERPRINT_KEY)
-    original = known.select(*key, F.col("source_file").alias("original_file"), F.col("landed_at").alias("original_landed_at"))
-    copy = candidates.select(*key, F.col("source_file").alias("copy_file"), F.col("landed_at").alias("copy_landed_at"))
+    original = known.select(
+        *key, F.col("source_file").alias("original_file"), F.col("landed_at").alias("original_landed_at")
+    )
+    copy = candidates.select(
+        *key, F.col("source_file").alias("copy_file"), F.col("landed_at").alias("copy_landed_at")
+    )
     pairs = copy.join(original, key)
     earlier = (F.col("original_landed_at") < F.col("copy_landed_at")) | (
         (F.col("original_landed_at") == F.col("copy_landed_at")) & (F.col("original_file") < F.col("copy_file"))

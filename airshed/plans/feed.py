@@ -55,16 +55,23 @@ def parse_reading_lines(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
 
 def quarantine_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per landed file: lines, accepted and malformed counts; malformed lines go to a quarantine folder."""
-    staged = stage_lines(reading_lines(spark, data_dir), f"{_folder(spark, 'quarantine_summary', data_dir, output)}/validated")
+    folder = _folder(spark, "quarantine_summary", data_dir, output)
+    staged = stage_lines(reading_lines(spark, data_dir), f"{folder}/validated")
     return feed.quarantine_summary(staged.lines())
 
 
-def load_readings_table(spark: SparkSession, data_dir: str, output: str | None = None, tz: str = "UTC") -> DataFrame:
+def load_readings_table(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tz: str = "UTC",
+) -> DataFrame:
     """Convert landed lines into a typed readings table plus a quarantine; returns the stored readings.
 
     A rerun on the same input replaces both, never appending lines twice.
     """
-    staged = stage_lines(reading_lines(spark, data_dir), f"{_folder(spark, 'load_readings_table', data_dir, output)}/validated", tz)
+    folder = _folder(spark, "load_readings_table", data_dir, output)
+    staged = stage_lines(reading_lines(spark, data_dir), f"{folder}/validated", tz)
     return staged.readings()
 
 
@@ -90,7 +97,8 @@ def history_county_year_means(spark: SparkSession, data_dir: str, output: str |
     quarantined.  Sums per source are combined before the final division, so
     each source is aggregated map-side on its own.
     """
-    staged = stage_lines(reading_lines(spark, data_dir), f"{_folder(spark, 'history_county_year_means', data_dir, output)}/validated")
+    folder = _folder(spark, "history_county_year_means", data_dir, output)
+    staged = stage_lines(reading_lines(spark, data_dir), f"{folder}/validated")
     landed = staged.readings().select("county", "aqi", "epoch_ms")
     both = archive(spark, data_dir).unionByName(landed)
     return means.county_year_means(both)
@@ -121,7 +129,8 @@ def weekly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_weekly_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parsed weekly means with file and line; malformed lines are quarantined."""
     validated = validate_weekly_lines(weekly_lines(spark, data_dir))
-    write_quarantine(malformed_weekly_lines(validated), f"{_folder(spark, 'parse_weekly_lines', data_dir, output)}/quarantine")
+    folder = _folder(spark, "parse_weekly_lines", data_dir, output)
+    write_quarantine(malformed_weekly_lines(validated), f"{folder}/quarantine")
     return parsed_weekly_lines(validated)
 
 
@@ -137,7 +146,9 @@ def run_largest_weekly_change_restart(lines: DataFrame, folder: str) -> DataFram
     weekly_frame = settled_weekly_means(parsed_weekly_lines(validated))
     changes = weekly.largest_weekly_change(weekly_frame)
     out = reports.change_lines(changes)
-    write_report(out, F.col("key"), F.col("value"), f"{folder}/report", order=[F.col("key")], mode="overwrite", files=None)
+    write_report(
+        out, F.col("key"), F.col("value"), f"{folder}/report", order=[F.col("key")], mode="overwrite", files=None
+    )
     return changes
 
 

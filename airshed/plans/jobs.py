@@ -65,7 +65,13 @@ def run_month_ranking(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFra
     return result
 
 
-def run_lowest_counties(lines: DataFrame, folder: str, year: int = 2020, k: int = 10, tz: str = "UTC") -> DataFrame:
+def run_lowest_counties(
+    lines: DataFrame,
+    folder: str,
+    year: int = 2020,
+    k: int = 10,
+    tz: str = "UTC",
+) -> DataFrame:
     """Lowest-k counties job over ``lines``."""
     staged = stage_lines(lines, f"{folder}/validated", tz)
     result = reports.lowest_counties(_readings(staged), year, k, tz)
@@ -73,7 +79,13 @@ def run_lowest_counties(lines: DataFrame, folder: str, year: int = 2020, k: int
     return result
 
 
-def run_highest_counties(lines: DataFrame, folder: str, year: int = 2020, k: int = 10, tz: str = "UTC") -> DataFrame:
+def run_highest_counties(
+    lines: DataFrame,
+    folder: str,
+    year: int = 2020,
+    k: int = 10,
+    tz: str = "UTC",
+) -> DataFrame:
     """Highest-k counties job over ``lines``."""
     staged = stage_lines(lines, f"{folder}/validated", tz)
     result = reports.highest_counties(_readings(staged), year, k, tz)
@@ -111,7 +123,9 @@ def run_largest_weekly_change(lines: DataFrame, folder: str, tz: str = "UTC") ->
     weekly_frame = read_weekly_text(lines.sparkSession, f"{folder}/weekly_means/report")
     result = weekly.largest_weekly_change(weekly_frame)
     out = reports.change_lines(result)
-    write_report(out, F.col("key"), F.col("value"), f"{folder}/report", order=[F.col("key")], mode="overwrite", files=None)
+    write_report(
+        out, F.col("key"), F.col("value"), f"{folder}/report", order=[F.col("key")], mode="overwrite", files=None
+    )
     return result
 
 
@@ -126,7 +140,9 @@ def run_seasonal_anomalies(
     staged = stage_lines(lines, f"{folder}/validated", tz)
     result = reports.seasonal_anomalies(_readings(staged), target_year, excluded_years, tz)
     out = reports.anomaly_lines(result)
-    write_report(out, F.col("key"), F.col("value"), f"{folder}/report", order=[F.col("key")], mode="overwrite", files=None)
+    write_report(
+        out, F.col("key"), F.col("value"), f"{folder}/report", order=[F.col("key")], mode="overwrite", files=None
+    )
     return result
 
 
@@ -164,10 +180,15 @@ def run_all_reports(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame
     for name, out in ranked.items():
         write_report(out, F.col("key"), F.col("value"), f"{folder}/{name}", order=by_rank, mode="overwrite", files=1)
     for name, out in keyed.items():
-        write_report(out, F.col("key"), F.col("value"), f"{folder}/{name}", order=[F.col("key")], mode="overwrite", files=None)
+        write_report(
+            out, F.col("key"), F.col("value"), f"{folder}/{name}", order=[F.col("key")], mode="overwrite", files=None
+        )
 
     names = [*ranked, "weekly_means_job", *keyed]
-    frames = [read_report_lines(spark, f"{folder}/{name}").select(F.lit(name).alias("report"), "key", "value") for name in names]
+    frames = [
+        read_report_lines(spark, f"{folder}/{name}").select(F.lit(name).alias("report"), "key", "value")
+        for name in names
+    ]
     union = frames[0]
     for frame in frames[1:]:
         union = union.unionByName(frame)
@@ -177,24 +198,38 @@ def run_all_reports(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame
 # Query entry points of (spark, data_dir) ---------------------------------------
 
 
-def weekday_ranking_job(spark: SparkSession, data_dir: str, output: str | None = None, tz: str = "UTC") -> DataFrame:
+def weekday_ranking_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tz: str = "UTC",
+) -> DataFrame:
     """Weekday ranking from raw lines to a new report folder per run."""
-    return run_weekday_ranking(reading_lines(spark, data_dir), _fresh_run(spark, "weekday_ranking_job", data_dir, output), tz)
+    folder = _fresh_run(spark, "weekday_ranking_job", data_dir, output)
+    return run_weekday_ranking(reading_lines(spark, data_dir), folder, tz)
 
 
-def month_ranking_job(spark: SparkSession, data_dir: str, output: str | None = None, tz: str = "UTC") -> DataFrame:
+def month_ranking_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tz: str = "UTC",
+) -> DataFrame:
     """Month ranking from raw lines to a new report folder per run."""
-    return run_month_ranking(reading_lines(spark, data_dir), _fresh_run(spark, "month_ranking_job", data_dir, output), tz)
+    folder = _fresh_run(spark, "month_ranking_job", data_dir, output)
+    return run_month_ranking(reading_lines(spark, data_dir), folder, tz)
 
 
 def lowest_counties_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ten lowest counties of 2020 from raw lines to a new report folder per run."""
-    return run_lowest_counties(reading_lines(spark, data_dir), _fresh_run(spark, "lowest_counties_job", data_dir, output))
+    folder = _fresh_run(spark, "lowest_counties_job", data_dir, output)
+    return run_lowest_counties(reading_lines(spark, data_dir), folder)
 
 
 def highest_counties_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ten highest counties of 2020 from raw lines to a new report folder per run."""
-    return run_highest_counties(reading_lines(spark, data_dir), _fresh_run(spark, "highest_counties_job", data_dir, output))
+    folder = _fresh_run(spark, "highest_counties_job", data_dir, output)
+    return run_highest_counties(reading_lines(spark, data_dir), folder)
 
 
 def weekly_means_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

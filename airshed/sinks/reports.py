@@ -43,7 +43,12 @@ def write_report(
     staged.select("value").write.mode(mode).option("lineSep", "\n").text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None) -> None:
+def write_table(
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] | None = None,
+) -> None:
     """Write ``df`` as a Parquet table; by default a rerun replaces it."""
     writer = df.write.mode(mode)
     if partition_by:

@@ -65,7 +65,11 @@ def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def text_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def text_line_stream(
+    spark: SparkSession,
+    landing: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """A stream of lines from landed comma-separated text files under ``landing``.
 
     ``source_file`` is the file path and ``landed_at`` its modification time.
@@ -172,7 +176,11 @@ def start_staging_stream(lines: DataFrame, folder: str, available_now: bool = Tr
     return _trigger(writer, available_now).start()
 
 
-def staged_readings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def staged_readings_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """A stream of the readings a staging stream has committed: ``county, aqi, epoch_ms``."""
     reader = spark.readStream.schema(STAGED_STREAM_SCHEMA)
     if max_files_per_trigger:
