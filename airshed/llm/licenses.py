@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.tables import stored
+
 # Short public notices by licence family.
 TEMPLATES = {
     "apache": [
@@ -90,8 +92,8 @@ def _notices(spark: SparkSession) -> DataFrame:
 
 def paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id, paragraph, tokens`` for every line."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", _tokens(F.col("line")).alias("tokens"))
+    # Splitting inside the generator keeps later filters from splitting again.
+    return docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), _tokens)).alias("paragraph", "tokens"))
 
 
 def _features(lines: DataFrame, known: list[str]) -> DataFrame:
@@ -101,14 +103,15 @@ def _features(lines: DataFrame, known: list[str]) -> DataFrame:
     return found.withColumn("terms", F.array_intersect("pairs", F.lit(known))).where(F.size("terms") > 0)
 
 
-def train(lines: DataFrame, known: list[str], sample_lines: int = 20_000) -> tuple[PipelineModel, float]:
+def train(found: DataFrame, known: list[str], sample_lines: int = 20_000) -> tuple[PipelineModel, float]:
     """The classifier and the least probability at which it may name a family.
 
-    At most ``sample_lines`` ordinary lines are used, a fifth of them to set the
-    threshold. Lines with three known pairs may be notices and are left out.
+    ``found`` has the lines with a known pair. At most ``sample_lines`` ordinary
+    ones are used, a fifth of them to set the threshold. Lines with three known
+    pairs, or with half of their pairs known, may be notices and are left out.
     """
-    notices = _notices(lines.sparkSession).withColumn("terms", F.array_intersect("pairs", F.lit(known)))
-    ordinary = _features(lines, known).where(F.size("terms") < 3).where(F.size("terms") * 2 < F.size("pairs"))
+    notices = _notices(found.sparkSession).withColumn("terms", F.array_intersect("pairs", F.lit(known)))
+    ordinary = found.where(F.size("terms") < 3).where(F.size("terms") * 2 < F.size("pairs"))
     ordinary = ordinary.select("terms", F.xxhash64("tokens").alias("h")).limit(sample_lines).persist()
     try:
         apart = F.pmod("h", F.lit(5)) == 0
@@ -136,9 +139,9 @@ def scan(docs: DataFrame, min_overlap: float = 0.8) -> DataFrame:
     notices = _notices(docs.sparkSession).where("label > 0")
     pairs = {pair for row in notices.collect() for pair in row["pairs"]}
     known = sorted(pair for pair in pairs if not set(pair.split()) <= set(FUNCTION_WORDS.split()))
-    lines = paragraphs(docs)
-    model, threshold = train(lines, known)
-    scored = model.transform(_features(lines, known)).withColumn("_p", vector_to_array("probability"))
+    found = stored(_features(paragraphs(docs), known), "licence-lines")
+    model, threshold = train(found, known)
+    scored = model.transform(found).withColumn("_p", vector_to_array("probability"))
     best = F.array_max("_p")
     named = scored.withColumn("_at", F.array_position("_p", best) - 1).where((F.col("_at") > 0) & (best >= threshold))
     templates = notices.groupBy("label").agg(F.collect_list("pairs").alias("_known"))
