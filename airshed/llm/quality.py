@@ -98,7 +98,7 @@ def form_rules() -> list[Rule]:
     return [
         Rule("symbols", 5 * F.col("n_symbols") > F.col("n_words")),
         Rule("capitals", 10 * capitals > 4 * F.col("word_chars")),
-        Rule("word_length", ~(F.col("word_chars") / F.col("n_words")).between(2.0, 20.0)),
+        Rule("word_length", ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
         Rule("copied_lines", 2 * F.col("n_dup_lines") > F.size(F.split(text, "\n"))),
     ]
 
