@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.components import connected_components
-from airshed.llm.tables import stored
+from airshed.llm.tables import broadcast_if_small, stored
 from airshed.llm.words import words
 
 SHINGLE = 5
@@ -34,6 +34,8 @@ REGISTERS = BANDS * ROWS
 LEVELS = np.array([*range(9), 10, 12, 16, 20, 25, 32, 40, 50, 64, 80, 100, 128, 160, 200, 256, 512, 1024, 4096, 16384])
 # A group of texts that share a band and is larger than this is compared by way of leaders.
 ALL_PAIRS = 32
+# Document ids that may be broadcast, about 20 MB.
+BROADCAST_IDS = 1_000_000
 
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(SHINGLE)], dtype=np.uint64)
 
@@ -203,7 +205,9 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
+    needed = stored(needed, "compared-ids")
+    wanted = broadcast_if_small(needed, needed.count(), BROADCAST_IDS)
+    texts = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
     both = pairs.join(left, "a").join(right, "b")

@@ -39,7 +39,7 @@ def prose(seed: int, n: int) -> str:
 def syllables(seed: int, n: int) -> str:
     """Made-up text whose words are joined from few syllables, so that new words follow old patterns."""
     rng = np.random.default_rng(seed)
-    parts = "ban ko li mer su ta ven dor".split()
+    parts = "ban ko li mer".split()
     return " ".join("".join(rng.choice(parts, rng.integers(1, 6))) for _ in range(n))
 
 
