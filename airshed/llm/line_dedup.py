@@ -18,12 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.tables import stored
+from airshed.llm.tables import broadcast_if_small, stored
 
 # Parts a line is cut into: a pair agrees in all parts but one.
 PARTS = (2, 16, 128)
 # Lines that may share a part before larger parts are used.
 COMMON = 32
+# Line hashes that may be broadcast, about 20 MB.
+BROADCAST_HASHES = 1_000_000
 
 
 def _listings(line: Column, parts: int) -> Column:
@@ -53,7 +55,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _close_pairs(lines: DataFrame, different: DataFrame, min_chars: int) -> DataFrame:
+def _texts(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The lines with the given stored hashes, once each; other lines are not shuffled while the hashes are few."""
+    wanted = broadcast_if_small(hashes, hashes.count(), BROADCAST_HASHES)
+    return lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
+
+
+def _close_pairs(lines: DataFrame, different: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of hashes of different lines that are one edit apart."""
     listed = different.where("listings IS NOT NULL").select("hash", F.inline("listings"))
     found = None
@@ -66,14 +74,14 @@ def _close_pairs(lines: DataFrame, different: DataFrame, min_chars: int) -> Data
         right = shared.where("NOT common").select("key", F.col("hash").alias("b"), "longer")
         pairs = left.join(right, "key").where("a < b AND NOT (longer AND _longer)").select("a", "b").distinct()
         found = pairs if found is None else found.union(pairs)
-        again = shared.where("common").select("hash").distinct()
+        again = stored(shared.where("common").select("hash").distinct(), "common-lines")
         if last or again.isEmpty():
             break
-        texts = lines.select("hash", "line").join(again, "hash", "left_semi").dropDuplicates(["hash"])
+        texts = _texts(lines, again)
         listed = texts.select("hash", F.inline(_listings(F.col("line"), PARTS[PARTS.index(parts) + 1])))
     found = stored(found.distinct(), "line-pairs")
     needed = found.select(F.col("a").alias("hash")).union(found.select("b")).distinct()
-    texts = stored(lines.select("hash", "line").join(needed, "hash", "left_semi").dropDuplicates(["hash"]), "line-texts")
+    texts = stored(_texts(lines, stored(needed, "paired-lines")), "line-texts")
     left = texts.select(F.col("hash").alias("a"), F.col("line").alias("_a"))
     right = texts.select(F.col("hash").alias("b"), F.col("line").alias("_b"))
     return found.join(left, "a").join(right, "b").where(F.levenshtein("_a", "_b", 1) >= 0).select("a", "b")
@@ -93,7 +101,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
         ),
         "different-lines",
     )
-    pairs = _close_pairs(lines, different, min_chars)
+    pairs = _close_pairs(lines, different)
     order = different.select("hash", "first")
     both = pairs.join(order.select(F.col("hash").alias("a"), F.col("first").alias("_a")), "a").join(
         order.select(F.col("hash").alias("b"), F.col("first").alias("_b")), "b"
