@@ -5,7 +5,10 @@ processes: each weight level of a shingle is a process in time whose points
 fall into random registers, and a register keeps its earliest point. Two texts
 agree in a register with the probability of their weighted Jaccard similarity.
 Points come in order of time, so only the first few of each process are made.
-Texts that agree in a whole band of registers are compared exactly.
+Texts that agree in a whole band of registers are compared exactly. Where very
+many share a band, they are compared with a few leading texts, and with each
+other if they share a second band. In a group that is still very large then,
+the leading texts alone link the others.
 
 Equal texts form one class before anything is compared. A null text belongs to
 no class and stays alone; texts without words count as equal to each other. A
@@ -34,6 +37,7 @@ REGISTERS = BANDS * ROWS
 LEVELS = np.array([*range(9), 10, 12, 16, 20, 25, 32, 40, 50, 64, 80, 100, 128, 160, 200, 256, 512, 1024, 4096, 16384])
 # A group of texts that share a band and is larger than this is compared by way of leaders.
 ALL_PAIRS = 32
+LEADERS = 4
 # Document ids that may be broadcast, about 20 MB.
 BROADCAST_IDS = 1_000_000
 
@@ -124,10 +128,20 @@ def _similar(threshold: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
+        recent: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def bag(doc_id: int, text: str) -> tuple[np.ndarray, np.ndarray]:
+            if doc_id not in recent:
+                if len(recent) > 2_000:
+                    recent.clear()
+                recent[doc_id] = shingles(hashes, text)
+            return recent[doc_id]
+
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
-                (a, n), (b, m) = shingles(hashes, left), shingles(hashes, right)
+            rows = zip(*(batch.column(name).to_pylist() for name in ("a", "left", "b", "right")), strict=True)
+            for first, left, second, right in rows:
+                (a, n), (b, m) = bag(first, left), bag(second, right)
                 _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
                 shared = np.minimum(n[i], m[j]).sum()
                 keep.append(bool(shared >= threshold * (n.sum() + m.sum() - shared)))
@@ -143,8 +157,9 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``members`` has ``band, id, component``. Only texts of different components
     are paired. A small group gives all its pairs. In a large one, one text of
-    each of its smallest components leads: it is compared with every other text
-    and then leaves the group, since nothing about it is open any more.
+    each of its smallest components leads: it is compared with
+    all texts of other components and then leaves the group, since nothing about
+    it is open any more.
     """
     group = Window.partitionBy("band")
     sized = members.withColumn("n", F.count("*").over(group)).withColumn(
@@ -154,7 +169,7 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     small, large = sized.where(F.col("n") <= ALL_PAIRS), sized.where(F.col("n") > ALL_PAIRS)
     in_component = large.groupBy("band", "component").agg(F.min("id").alias("id"), F.count("*").alias("size"))
     order = Window.partitionBy("band").orderBy("size", "id")
-    leaders = in_component.withColumn("k", F.row_number().over(order)).where("k <= 4")
+    leaders = in_component.withColumn("k", F.row_number().over(order)).where(F.col("k") <= LEADERS)
     lead = leaders.select("band", F.col("id").alias("a"), F.col("component").alias("of"))
     by_leader = large.join(lead, "band").where("component != of").select("a", F.col("id").alias("b"))
     other = small.select("band", F.col("id").alias("b"), F.col("component").alias("of"))
@@ -164,6 +179,19 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, rest
 
 
+def _finer(rest: DataFrame) -> DataFrame:
+    """Large groups split by a second band: texts now meet if they agree in two bands.
+
+    Of all pairs of a text's bands a quarter is used, chosen by hash, so that
+    all texts use the same ones. Similar texts agree in many bands, and so still
+    meet in about eight such pairs.
+    """
+    bands = rest.groupBy("id").agg(F.collect_set("band").alias("bands"))
+    first = bands.select("id", "bands", F.explode("bands").alias("x"))
+    both = first.select("id", "x", F.explode("bands").alias("y")).where("x < y")
+    return both.select(F.xxhash64("x", "y").alias("band"), "id").where("pmod(band, 4) = 0")
+
+
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id`` of every document.
 
@@ -184,19 +212,15 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     bands = stored(signed.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id")), "bands")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     open_groups = stored(bands.join(shared, "band"), "shared-bands").withColumn("component", F.col("id"))
-    links = None
-    while True:
-        pairs, rest = _candidates(open_groups)
-        pairs = stored(pairs, "pairs")
-        rest = stored(rest, "open-groups")
-        found = stored(_verified(pairs, texts, threshold), "links")
-        links = found if links is None else links.union(found)
-        named = connected_components(links)
-        if rest.isEmpty():
-            break
-        open_groups = rest.join(named, F.col("id") == F.col("node"), "left").select(
-            "band", "id", F.coalesce("component", "id").alias("component")
-        )
+    pairs, rest = _candidates(open_groups)
+    links = stored(_verified(stored(pairs, "pairs"), texts, threshold), "links")
+    named = connected_components(links)
+    rest = stored(rest, "open-groups")
+    if not rest.isEmpty():
+        finer = _finer(rest).join(named, F.col("id") == F.col("node"), "left")
+        pairs, _ = _candidates(finer.select("band", "id", F.coalesce("component", "id").alias("component")))
+        more = stored(_verified(stored(pairs, "pairs"), texts, threshold), "links")
+        named = connected_components(links.union(more))
     return members.join(named, F.col("copy_of") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "copy_of").alias("class_id")
     )
