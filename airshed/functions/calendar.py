@@ -24,10 +24,12 @@ MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "O
 
 MS_PER_DAY = 86_400_000
 
-# Spark timestamps are microseconds in a 64-bit long.  Readings further than
-# this from 1970 have no timestamp and get NULL calendar parts instead of an
-# arithmetic overflow.
-MAX_ABS_EPOCH_MS = 8_000_000_000_000_000
+# Spark timestamps are microseconds in a 64-bit long, and dates are days in a
+# 32-bit integer.  Instants further from 1970 than these have no timestamp, or a
+# date that is moved by whole 400-year cycles, in which the calendar repeats.
+MAX_TIMESTAMP_MS = 8_000_000_000_000_000
+MAX_DATE_DAYS = 2_000_000_000
+DAYS_PER_CYCLE = 146_097
 
 _UTC_NAMES = frozenset({"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Zulu"})
 
@@ -44,14 +46,15 @@ def is_utc(tz: str) -> bool:
     return tz in _UTC_NAMES
 
 
-def _in_range(ms: Column) -> Column:
-    return ms.between(-MAX_ABS_EPOCH_MS, MAX_ABS_EPOCH_MS)
+def has_timestamp(epoch_ms: Column | str) -> Column:
+    """Whether an instant fits Spark's timestamp range."""
+    return _col(epoch_ms).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
 
 
 def local_time(epoch_ms: Column | str, tz: str = "UTC") -> Column:
     """Wall-clock ``timestamp_ntz`` of an epoch-millisecond instant in ``tz``."""
     ms = _col(epoch_ms)
-    utc = F.when(_in_range(ms), F.timestamp_add("MILLISECOND", ms, _epoch_ntz()))
+    utc = F.when(has_timestamp(ms), F.timestamp_add("MILLISECOND", ms, _epoch_ntz()))
     if is_utc(tz):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
@@ -61,18 +64,30 @@ def local_date(epoch_ms: Column | str, tz: str = "UTC") -> Column:
     """Calendar date of an epoch-millisecond instant in ``tz``.
 
     In UTC this is floor division by a day, done exactly in integers; other
-    zones take the date of :func:`local_time`.
+    zones take the date of :func:`local_time`, and the UTC date of instants
+    that have no timestamp.  Every 64-bit instant has its true weekday, month,
+    day and week.  Years more than five million away from 1970 do not fit a
+    date; they are given as a year of equal calendar at the end of that range,
+    so they never mix with nearer years.
     """
     ms = _col(epoch_ms)
-    if not is_utc(tz):
-        return F.to_date(local_time(ms, tz))
-    whole_days = (ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)
-    return F.when(_in_range(ms), F.date_from_unix_date(whole_days.cast("int")))
+    day = F.lit(MS_PER_DAY).cast("long")
+    days = F.call_function("div", ms, day) - F.when(ms % day < 0, 1).otherwise(0)
+    beyond = F.greatest(F.abs(days) - MAX_DATE_DAYS, F.lit(0).cast("long"))
+    cycles = F.call_function("div", beyond + (DAYS_PER_CYCLE - 1), F.lit(DAYS_PER_CYCLE).cast("long"))
+    moved = days - F.signum(days).cast("long") * cycles * DAYS_PER_CYCLE
+    date = F.date_from_unix_date(moved.cast("int"))
+    return date if is_utc(tz) else F.coalesce(F.to_date(local_time(ms, tz)), date)
+
+
+def _name(names: tuple[str, ...], number: Column) -> Column:
+    """The name with a number counted from 1; NULL for NULL."""
+    return F.when(number.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), number))
 
 
 def weekday_name(date: Column | str) -> Column:
     """Full English weekday name, e.g. ``Monday``."""
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(_col(date)))
+    return weekday_name_of(F.dayofweek(_col(date)))
 
 
 def month_name(date: Column | str) -> Column:
@@ -82,12 +97,12 @@ def month_name(date: Column | str) -> Column:
 
 def month_name_of(month_number: Column | str) -> Column:
     """Three-letter English name of a month number 1..12."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), _col(month_number))
+    return _name(MONTH_NAMES, _col(month_number))
 
 
 def weekday_name_of(day_of_week: Column | str) -> Column:
     """Full English name of a ``dayofweek`` number (1 = Sunday)."""
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), _col(day_of_week))
+    return _name(WEEKDAY_NAMES, _col(day_of_week))
 
 
 def calendar_year(date: Column | str) -> Column:

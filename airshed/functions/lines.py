@@ -22,7 +22,7 @@ INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 # Saved weekly mean: county (anything without a tab, hyphens allowed), hyphen,
 # week digits, hyphen, year digits, one tab, then a double in Java text form.
-WEEKLY_LINE = r"\A([^\t]*)-([0-9]+)-([0-9]+)\t(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\z"
+WEEKLY_LINE = r"\A([^\t]*)-([0-9]+)-([0-9]+)\t(-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -73,7 +73,8 @@ def weekly_fields(line: Column | str) -> dict[str, Column]:
 
     week = F.when(matches, group(2).try_cast("int"))
     year = F.when(matches, group(3).try_cast("int"))
-    avg_aqi = F.when(matches, group(4).try_cast("double"))
+    mean = group(4).try_cast("double")
+    avg_aqi = F.when(matches & (F.abs(mean) < float("inf")), mean)
     accepted = matches & week.isNotNull() & year.isNotNull() & avg_aqi.isNotNull()
     return {
         "accepted": accepted,

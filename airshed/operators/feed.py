@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MS_PER_DAY = 86_400_000
+from airshed.functions.calendar import MS_PER_DAY, has_timestamp
 
 
 def quarantine_summary(validated: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def landing_lag_by_file(readings: DataFrame) -> DataFrame:
 
     ``readings`` are accepted readings with ``source_file, landed_at,
     epoch_ms``.  ``max_lag_days`` is the floor of the days from the earliest
-    reading to the landing (negative when the reading is after the landing).
+    reading to the landing (negative when the reading is after the landing).  A
+    reading time outside the timestamp range is NULL, its lag is still given.
     """
     per_file = readings.groupBy("source_file").agg(
         F.first("landed_at", ignorenulls=True).alias("landed_at"),
@@ -46,8 +47,8 @@ def landing_lag_by_file(readings: DataFrame) -> DataFrame:
     return per_file.select(
         "source_file",
         "landed_at",
-        F.timestamp_millis("first_ms").alias("first_reading"),
-        F.timestamp_millis("last_ms").alias("last_reading"),
+        F.when(has_timestamp("first_ms"), F.timestamp_millis("first_ms")).alias("first_reading"),
+        F.when(has_timestamp("last_ms"), F.timestamp_millis("last_ms")).alias("last_reading"),
         F.floor(lag_ms / F.lit(MS_PER_DAY)).cast("bigint").alias("max_lag_days"),
         "accepted",
     )

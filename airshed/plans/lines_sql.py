@@ -130,7 +130,7 @@ parsed AS (
          TRY_CAST(regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t', 3) AS INTEGER) AS year,
          TRY_CAST(regexp_extract(line, '\\t(.*)$', 1) AS DOUBLE) AS avg_aqi
   FROM weekly_lines
-  WHERE regexp_matches(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)$')
+  WHERE regexp_matches(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?(E-?[0-9]+)?)$')
 )"""
 
 PARSE_WEEKLY_LINES_SQL = f"""
@@ -151,12 +151,12 @@ weekly AS (
 WEEKLY_KEY_CONFLICTS_SQL = """
 WITH parsed AS (
   SELECT source_file, line_no,
-         regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)$', 1) AS county,
+         regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?(E-?[0-9]+)?)$', 1) AS county,
          TRY_CAST(regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t', 2) AS INTEGER) AS week,
          TRY_CAST(regexp_extract(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t', 3) AS INTEGER) AS year,
          TRY_CAST(regexp_extract(line, '\\t(.*)$', 1) AS DOUBLE) AS avg_aqi
   FROM weekly_lines
-  WHERE regexp_matches(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)$')
+  WHERE regexp_matches(line, '^([^\\t]*)-([0-9]+)-([0-9]+)\\t(-?[0-9]+(\\.[0-9]+)?(E-?[0-9]+)?)$')
 )
 SELECT county, week, year, count(DISTINCT avg_aqi) AS n_values, count(*) AS n_lines,
        arg_max(avg_aqi, (source_file, line_no)) AS kept_value

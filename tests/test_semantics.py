@@ -14,7 +14,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import local_date, local_time, month_name, week_number, weekday_name
+from airshed.functions.lines import weekly_fields
 from airshed.operators import anomalies, means, weekly
+from airshed.operators.feed import landing_lag_by_file
 from airshed.plans import archive, reports
 
 READINGS_SCHEMA = "county string, aqi int, epoch_ms bigint"
@@ -257,3 +259,39 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     ]
     for build in checks:
         assert sorted(build(shuffled).collect()) == sorted(build(readings).collect())
+
+
+def test_far_epochs_keep_their_calendar(spark):
+    """A nanosecond epoch is an accepted reading; its labels repeat every 400 years."""
+    day = 86_400_000
+    cycle = 146_097 * day
+    near = 1_577_836_800_000  # Wednesday, 1 January 2020
+    far = near + 60_000 * cycle
+    rows = [("a", 10, near), ("a", 20, far), ("a", 30, near - 60_000 * cycle), ("a", 40, 2**63 - 1), ("a", 50, -(2**63))]
+    readings = spark.createDataFrame(rows, "county string, aqi int, epoch_ms long")
+    date = local_date("epoch_ms")
+    got = readings.select("aqi", weekday_name(date).alias("w"), month_name(date).alias("m"), week_number(date).alias("n"), F.year(date).alias("y"))
+    by_aqi = {r["aqi"]: r for r in got.collect()}
+    assert {(by_aqi[a]["w"], by_aqi[a]["m"], by_aqi[a]["n"]) for a in (10, 20, 30)} == {("Wednesday", "Jan", 1)}
+    assert by_aqi[10]["y"] == 2020 and by_aqi[20]["y"] > 4_000_000 and by_aqi[30]["y"] < -4_000_000
+    # 2**63 - 1 ms is 106,751,991,167 whole days after Thursday, 1 January 1970; -(2**63) ms lies one day further back.
+    names = ["Thursday", "Friday", "Saturday", "Sunday", "Monday", "Tuesday", "Wednesday"]
+    assert by_aqi[40]["w"] == names[106_751_991_167 % 7]
+    assert by_aqi[50]["w"] == names[-106_751_991_168 % 7]
+    missing = spark.range(1).select(weekday_name(F.lit(None).cast("date")).alias("w"), month_name(F.lit(None).cast("date")).alias("m"))
+    assert missing.first().asDict() == {"w": None, "m": None}
+
+
+def test_landing_lag_survives_far_epochs(spark):
+    rows = [("f1", dt.datetime(2020, 1, 11), 1_577_836_800_000), ("f2", dt.datetime(2020, 1, 11), 1_577_836_800_000_000_000)]
+    readings = spark.createDataFrame(rows, "source_file string, landed_at timestamp, epoch_ms long")
+    found = {r["source_file"]: r for r in landing_lag_by_file(readings).collect()}
+    assert found["f1"]["max_lag_days"] in (9, 10)  # the driver's time zone shifts the landing by hours
+    assert found["f2"]["first_reading"] is None and found["f2"]["accepted"] == 1
+
+
+def test_saved_weekly_numbers_are_java_text(spark):
+    lines = ["a-1-2020\t5.0E-4", "a-1-2020\t5.0e-4", "a-1-2020\t1.0E999", "a-1-2020\t-3.5"]
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = table.select("line", weekly_fields("line")["accepted"].alias("ok")).collect()
+    assert [r["ok"] for r in got] == [True, False, False, True]
