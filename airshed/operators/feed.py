@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from airshed.functions.calendar import MS_PER_DAY, has_timestamp
 
 
-def quarantine_summary(validated: DataFrame) -> DataFrame:
+def quarantine_summary(counted: DataFrame) -> DataFrame:
     """Per landed file: ``source_file, landed_at, lines, accepted, malformed``.
 
-    Every file gets a row, including files with no valid line.
+    ``counted`` holds ``source_file, landed_at, accepted, n_lines``.  Every file gets a row, including files with no valid line.
     """
-    counts = validated.groupBy("source_file").agg(
+    counts = counted.groupBy("source_file").agg(
         F.first("landed_at", ignorenulls=True).alias("landed_at"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted"),
+        F.sum("n_lines").alias("lines"),
+        F.sum(F.when(F.col("accepted"), F.col("n_lines")).otherwise(0)).alias("accepted"),
     )
     return counts.select(
         "source_file", "landed_at", "lines", "accepted", (F.col("lines") - F.col("accepted")).alias("malformed")
@@ -103,6 +103,13 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
+def merge_fingerprints(parts: DataFrame) -> DataFrame:
+    """One fingerprint per file from those of its parts, each row of a file being in one part."""
+    return parts.groupBy("source_file").agg(
+        F.first("landed_at").alias("landed_at"), *[F.sum(name).alias(name) for name in FINGERPRINT_KEY]
+    )
+
+
 FINGERPRINT_KEY = ("fp1", "fp2", "chars", "lines")
 
 
@@ -145,12 +152,14 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 def without_redeliveries(lines: DataFrame) -> DataFrame:
     """The lines minus every file that repeats an earlier file's content.
 
-    The earliest delivery of each content is kept.  The copies are one row per
-    file, so the anti-join is cheap, and Spark broadcasts them only when that
-    table is small.
+    The earliest delivery of each content is kept, on equal landing times the
+    smaller path.  It is found by an aggregate, so a content that lands ten
+    thousand times costs ten thousand rows, not their pairs.
     """
-    copies = redelivered_files(lines).select(F.col("copy_file").alias("source_file")).distinct()
-    return lines.join(copies, "source_file", "left_anti")
+    delivery = F.struct("landed_at", "source_file")
+    first = file_fingerprints(lines).groupBy(*FINGERPRINT_KEY).agg(F.min(delivery).alias("first"))
+    kept = first.select(F.col("first.source_file").alias("_kept"))
+    return lines.join(kept, F.col("source_file").eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def weekly_key_conflicts(parsed: DataFrame) -> DataFrame:

@@ -56,6 +56,25 @@ def exact_square_sum(value: Column) -> list[Column]:
     ]
 
 
+def sum_columns() -> list[Column]:
+    """Aggregates over readings from which every mean and spread follows exactly."""
+    return [
+        F.count("aqi").alias("n_readings"),
+        F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum"),
+        *exact_square_sum(F.col("aqi")),
+    ]
+
+
+def as_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Single readings in the shape of sums, ``county, date, n_readings, aqi_sum``, to union with sums."""
+    return with_date(readings, tz).select(
+        "county",
+        "date",
+        F.when(F.col("aqi").isNotNull(), F.lit(1)).otherwise(0).cast("bigint").alias("n_readings"),
+        F.col("aqi").cast("bigint").alias("aqi_sum"),
+    )
+
+
 def is_sums(df: DataFrame) -> bool:
     """True when ``df`` holds pre-aggregated sums rather than single readings."""
     return all(c in df.columns for c in SUM_COLUMNS)
@@ -113,12 +132,7 @@ def daily_sums(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     The exact square sums come in two parts (see :func:`exact_square_sum`).  Every report of
     this package can be computed from this table instead of the readings.
     """
-    dated = with_date(readings, tz)
-    return dated.groupBy("county", "date").agg(
-        F.count("aqi").alias("n_readings"),
-        F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum"),
-        *exact_square_sum(F.col("aqi")),
-    )
+    return with_date(readings, tz).groupBy("county", "date").agg(*sum_columns())
 
 
 def weekday_means(readings: DataFrame, tz: str = "UTC") -> DataFrame:

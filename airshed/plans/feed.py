@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airshed.operators import feed, means, sketches, weekly
 from airshed.plans import reports
 from airshed.plans.archive import archive, table_path
-from airshed.plans.staging import stage_lines
+from airshed.plans.staging import stage_lines, store_daily_sums, store_file_counts
 from airshed.plans.workspace import job_folder
 from airshed.sinks.reports import write_quarantine, write_report
 from airshed.sources.landing import (
@@ -56,8 +56,7 @@ def parse_reading_lines(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
 def quarantine_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per landed file: lines, accepted and malformed counts; malformed lines go to a quarantine folder."""
     folder = _folder(spark, "quarantine_summary", data_dir, output)
-    staged = stage_lines(reading_lines(spark, data_dir), f"{folder}/validated")
-    return feed.quarantine_summary(staged.lines())
+    return feed.quarantine_summary(store_file_counts(reading_lines(spark, data_dir), f"{folder}/validated"))
 
 
 def load_readings_table(
@@ -98,9 +97,8 @@ def history_county_year_means(spark: SparkSession, data_dir: str, output: str |
     each source is aggregated map-side on its own.
     """
     folder = _folder(spark, "history_county_year_means", data_dir, output)
-    staged = stage_lines(reading_lines(spark, data_dir), f"{folder}/validated")
-    landed = staged.readings().select("county", "aqi", "epoch_ms")
-    both = archive(spark, data_dir).unionByName(landed)
+    landed = store_daily_sums(reading_lines(spark, data_dir), f"{folder}/validated")
+    both = means.as_sums(archive(spark, data_dir)).unionByName(landed.select("county", "date", *means.SUM_COLUMNS))
     return means.county_year_means(both)
 
 

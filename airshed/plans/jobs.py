@@ -1,9 +1,10 @@
 """End-to-end batch jobs: raw landed lines in, text reports out.
 
-Every job validates the lines once (:func:`airshed.plans.staging.stage_lines`),
-keeps malformed lines in a quarantine with file and line number instead of
-failing, computes its result from the staged typed readings and writes report
-lines ``key<TAB>value`` with doubles in Java text form.
+Every job reads and validates the lines once
+(:func:`airshed.plans.staging.store_daily_sums`), keeps malformed lines in a
+quarantine with file and line number instead of failing, computes its result
+from exact daily sums per county and writes report lines ``key<TAB>value`` with
+doubles in Java text form.
 
 Output layout under a job's ``output`` folder:
 
@@ -12,10 +13,9 @@ Output layout under a job's ``output`` folder:
 * weekly means, change and anomaly jobs replace ``<output>/validated`` and
   ``<output>/report`` on every run; the change job keeps its first step's
   output in ``<output>/weekly_means``;
-* the all-reports job replaces ``<output>/validated``, ``<output>/daily`` and
-  one folder per report.
+* the all-reports job replaces ``<output>/validated`` and one folder per report.
 
-Each job returns its typed result, recomputed from the staged readings when
+Each job returns its typed result, recomputed from the stored daily sums when
 collected; the all-reports job returns the lines it wrote, read back.
 """
 
@@ -26,20 +26,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators import means, weekly
+from airshed.operators import weekly
 from airshed.plans import reports
 from airshed.plans.feed import reading_lines
-from airshed.plans.staging import Staged, stage_lines
+from airshed.plans.staging import store_daily_sums
 from airshed.plans.workspace import job_folder, run_id
 from airshed.sinks.reports import read_report_lines, write_report
 from airshed.sources.text_files import read_numbered_lines
 from airshed.sources.weekly_text import parsed_weekly_lines, settled_weekly_means, validate_weekly_lines
 
 
-def _readings(staged: Staged) -> DataFrame:
-    return staged.readings().select("county", "aqi", "epoch_ms")
-
-
 def _ranked_report(result: DataFrame, name: str, path: str) -> None:
     lines = reports.ranked_lines(result, name)
     write_report(lines, F.col("key"), F.col("value"), path, order=[F.col("rank")], mode="errorifexists", files=1)
@@ -51,16 +47,16 @@ def _fresh_run(spark: SparkSession, job: str, data_dir: str, output: str | None)
 
 def run_weekday_ranking(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame:
     """Weekday ranking job over ``lines``; writes ``folder/validated`` and ``folder/report``."""
-    staged = stage_lines(lines, f"{folder}/validated", tz)
-    result = reports.weekday_ranking(_readings(staged), tz)
+    daily = store_daily_sums(lines, f"{folder}/validated", tz)
+    result = reports.weekday_ranking(daily, tz)
     _ranked_report(result, "weekday", f"{folder}/report")
     return result
 
 
 def run_month_ranking(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame:
     """Month ranking job over ``lines``."""
-    staged = stage_lines(lines, f"{folder}/validated", tz)
-    result = reports.month_ranking(_readings(staged), tz)
+    daily = store_daily_sums(lines, f"{folder}/validated", tz)
+    result = reports.month_ranking(daily, tz)
     _ranked_report(result, "month", f"{folder}/report")
     return result
 
@@ -73,8 +69,8 @@ def run_lowest_counties(
     tz: str = "UTC",
 ) -> DataFrame:
     """Lowest-k counties job over ``lines``."""
-    staged = stage_lines(lines, f"{folder}/validated", tz)
-    result = reports.lowest_counties(_readings(staged), year, k, tz)
+    daily = store_daily_sums(lines, f"{folder}/validated", tz)
+    result = reports.lowest_counties(daily, year, k, tz)
     _ranked_report(result, "county", f"{folder}/report")
     return result
 
@@ -87,8 +83,8 @@ def run_highest_counties(
     tz: str = "UTC",
 ) -> DataFrame:
     """Highest-k counties job over ``lines``."""
-    staged = stage_lines(lines, f"{folder}/validated", tz)
-    result = reports.highest_counties(_readings(staged), year, k, tz)
+    daily = store_daily_sums(lines, f"{folder}/validated", tz)
+    result = reports.highest_counties(daily, year, k, tz)
     _ranked_report(result, "county", f"{folder}/report")
     return result
 
@@ -106,21 +102,21 @@ def read_weekly_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_weekly_means(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame:
-    """Weekly means job: stage, then save weekly-mean text to ``folder/report``."""
-    staged = stage_lines(lines, f"{folder}/validated", tz)
-    result = weekly.weekly_means(_readings(staged), tz)
+    """Weekly means job: save weekly-mean text to ``folder/report``."""
+    daily = store_daily_sums(lines, f"{folder}/validated", tz)
+    result = weekly.weekly_means(daily, tz)
     write_weekly_text(result, f"{folder}/report")
     return result
 
 
 def run_largest_weekly_change(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame:
-    """Two steps: the weekly means job, then changes from the saved weekly text.
+    """Two steps: the weekly means job, then the changes between its means.
 
     The second step starts only after the first has written its text; any
-    failure in the first propagates and stops the job.
+    failure in the first propagates and stops the job.  It works on the typed
+    means, since text can't carry a county whose name holds a tab.
     """
-    run_weekly_means(lines, f"{folder}/weekly_means", tz)
-    weekly_frame = read_weekly_text(lines.sparkSession, f"{folder}/weekly_means/report")
+    weekly_frame = run_weekly_means(lines, f"{folder}/weekly_means", tz)
     result = weekly.largest_weekly_change(weekly_frame)
     out = reports.change_lines(result)
     write_report(
@@ -136,9 +132,9 @@ def run_seasonal_anomalies(
     excluded_years: Iterable[int] = (2021,),
     tz: str = "UTC",
 ) -> DataFrame:
-    """Seasonal anomalies job: stage, flag county-months, report, replacing the folder."""
-    staged = stage_lines(lines, f"{folder}/validated", tz)
-    result = reports.seasonal_anomalies(_readings(staged), target_year, excluded_years, tz)
+    """Seasonal anomalies job: flag county-months, report, replacing the folder."""
+    daily = store_daily_sums(lines, f"{folder}/validated", tz)
+    result = reports.seasonal_anomalies(daily, target_year, excluded_years, tz)
     out = reports.anomaly_lines(result)
     write_report(
         out, F.col("key"), F.col("value"), f"{folder}/report", order=[F.col("key")], mode="overwrite", files=None
@@ -149,22 +145,14 @@ def run_seasonal_anomalies(
 def run_all_reports(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame:
     """All seven reports from one validation pass; returns ``report, key, value`` of every line written.
 
-    The lines are validated and staged once.  One aggregate then turns the
-    staged readings into exact daily sums per county (``folder/daily``), a
-    table far smaller than the readings, and every report is computed from
-    it.  Weekly means are saved as text first and the change report reads
-    them back, as the standalone change job does.  Each report is written to
-    ``folder/<report>``.
+    Every report is computed from the same daily sums per county, a table far
+    smaller than the readings, and written to ``folder/<report>``.
     """
     spark = lines.sparkSession
-    staged = stage_lines(lines, f"{folder}/validated", tz)
-    daily_path = f"{folder}/daily"
-    means.daily_sums(_readings(staged), tz).write.mode("overwrite").parquet(daily_path)
-    daily = spark.read.parquet(daily_path)
+    daily = store_daily_sums(lines, f"{folder}/validated", tz)
 
     weekly_frame = weekly.weekly_means(daily, tz)
     write_weekly_text(weekly_frame, f"{folder}/weekly_means_job")
-    saved_weekly = read_weekly_text(spark, f"{folder}/weekly_means_job")
 
     by_rank = [F.col("rank")]
     ranked = {
@@ -174,7 +162,7 @@ def run_all_reports(lines: DataFrame, folder: str, tz: str = "UTC") -> DataFrame
         "highest_counties_job": reports.ranked_lines(reports.highest_counties(daily, tz=tz), "county"),
     }
     keyed = {
-        "largest_weekly_change_job": reports.change_lines(weekly.largest_weekly_change(saved_weekly)),
+        "largest_weekly_change_job": reports.change_lines(weekly.largest_weekly_change(weekly_frame)),
         "seasonal_anomalies_job": reports.anomaly_lines(reports.seasonal_anomalies(daily, tz=tz)),
     }
     for name, out in ranked.items():

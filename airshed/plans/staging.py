@@ -1,21 +1,25 @@
-"""Validate landed lines once and store readings and quarantine together.
-
-Staging is one pass over the raw lines: every line is validated and written to
-a Parquet table partitioned by ``kind``: ``reading`` rows carry the typed
-reading and its provenance, ``quarantine`` rows the untouched line text with
-file and line number.  Later steps scan the narrow typed readings instead of
-re-reading and re-validating text, and the written table cuts the lineage
-back to the raw files, so a lost executor recomputes from the staged table.
+"""Validate landed lines once and store what later steps need.
+
+Reports need no single readings.  :func:`store_daily_sums` validates and
+aggregates the lines in one pass and stores exact sums per county and day, so
+what a report job writes grows with counties and days, not with readings.
+:func:`store_file_counts` does the same per landed file.  :func:`stage_lines`
+stores every typed reading, for the readings table itself.
+
+All three keep malformed lines untouched in the same table, as rows of kind
+``quarantine`` with file, line number and landing time.  The written table
+cuts the lineage back to the raw files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.calendar import local_time
+from airshed.functions.calendar import local_date, local_time
+from airshed.operators.means import sum_columns
 from airshed.sources.landing import validate_lines
 
 STAGED_SCHEMA = (
@@ -45,10 +49,6 @@ class Staged:
         """Malformed lines: ``source_file, line_no, landed_at, line``."""
         return self._table().where(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)
 
-    def lines(self) -> DataFrame:
-        """Every staged line's ``source_file, landed_at`` and whether it was ``accepted``."""
-        return self._table().select("source_file", "landed_at", (F.col("kind") == "reading").alias("accepted"))
-
 
 def stage_lines(lines: DataFrame, path: str, tz: str = "UTC", mode: str = "overwrite") -> Staged:
     """Validate ``lines`` and write readings and quarantine to ``path`` in one pass.
@@ -71,3 +71,42 @@ def stage_lines(lines: DataFrame, path: str, tz: str = "UTC", mode: str = "overw
     )
     staged.write.mode(mode).partitionBy("kind").parquet(path)
     return Staged(lines.sparkSession, path)
+
+
+def _store_aggregate(validated: DataFrame, keys: list[Column], sums: list[Column], path: str) -> DataFrame:
+    """Aggregate accepted lines by ``keys`` and keep each malformed line as a row; returns the stored table."""
+    kind = F.when(F.col("accepted"), F.lit("reading")).otherwise(F.lit("quarantine")).alias("kind")
+    counted = validated.groupBy(kind, *keys).agg(F.count(F.lit(1)).alias("n_lines"), *sums)
+    # A malformed line that landed several times is kept as often.
+    malformed = F.col("kind") == "quarantine"
+    times = F.when(malformed, F.col("n_lines")).otherwise(1).cast("int")
+    rows = counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).drop("_copy")
+    rows = rows.withColumn("n_lines", F.when(malformed, F.lit(1)).otherwise(F.col("n_lines")).cast("bigint"))
+    rows.write.mode("overwrite").parquet(path)
+    return validated.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _if_malformed(*names: str) -> list[Column]:
+    return [F.when(~F.col("accepted"), F.col(name)).alias(name) for name in names]
+
+
+def store_daily_sums(lines: DataFrame, path: str, tz: str = "UTC") -> DataFrame:
+    """Validate ``lines`` and replace ``path`` with daily sums and quarantine; returns the daily sums.
+
+    ``county, date, n_readings, aqi_sum, sq_small, sq_large`` as
+    :func:`airshed.operators.means.daily_sums` gives them.
+    """
+    dated = validate_lines(lines).withColumn("date", F.when(F.col("accepted"), local_date("epoch_ms", tz)))
+    keys = [F.col("county"), F.col("date"), *_if_malformed(*QUARANTINE_COLUMNS)]
+    stored = _store_aggregate(dated, keys, sum_columns(), path)
+    return stored.where(F.col("kind") == "reading").drop("kind", "n_lines", *QUARANTINE_COLUMNS)
+
+
+def store_file_counts(lines: DataFrame, path: str) -> DataFrame:
+    """Validate ``lines`` and replace ``path`` with line counts per file and quarantine.
+
+    Returns ``source_file, landed_at, accepted, n_lines``; a file may have several rows.
+    """
+    keys = [F.col("source_file"), F.col("landed_at"), *_if_malformed("line_no", "line")]
+    stored = _store_aggregate(validate_lines(lines), keys, [], path)
+    return stored.select("source_file", "landed_at", (F.col("kind") == "reading").alias("accepted"), "n_lines")
