@@ -14,8 +14,9 @@ is.  State under the job's folder:
 * ``deltas/<tag>``: the batch's own sums, written once so they are computed
   once;
 * ``snapshots/<tag>/year_part=<year>``: a rewritten year, never modified after;
-* ``commits/<version>``: one row per year naming the folder that holds it, and
+* ``commits/<tag>``: one row per year naming the folder that holds it, and
   the latest ``landed_at`` included, written only after the folders exist.
+  Every attempt has its own tag, so what a crash leaves blocks no later run.
 
 A run reads the latest commit, takes the lines landed after it, validates
 them (malformed lines are set aside in ``quarantine/<tag>``), merges their sums
@@ -84,14 +85,18 @@ def weekly_table(sums: DataFrame) -> DataFrame:
     return sums.select(*KEYS, "n_readings", "aqi_sum", average().alias("avg_aqi"))
 
 
+def _landed_after(lines: DataFrame, commit: Commit | None) -> DataFrame:
+    """Lines a commit doesn't cover; the bare comparison lets the scan skip older landings."""
+    if commit is None:
+        return lines
+    return lines.where(F.col("landed_at") > F.timestamp_micros(F.lit(commit.through_us)))
+
+
 def _commit_through(lines: DataFrame, folder: str, through_us: int, batches: int, tz: str) -> None:
     """Merge the lines landed after the last commit and up to ``through_us`` into a new commit."""
     spark = lines.sparkSession
     previous = latest_commit(spark, folder)
-    landed_us = F.unix_micros(F.col("landed_at"))
-    pending = lines.where(landed_us <= F.lit(through_us))
-    if previous is not None:
-        pending = pending.where(landed_us > F.lit(previous.through_us))
+    pending = _landed_after(lines, previous).where(F.col("landed_at") <= F.timestamp_micros(F.lit(through_us)))
     version = 1 if previous is None else previous.version + 1
     tag = f"{version:012d}-{uuid.uuid4().hex[:8]}"
     validated = validate_lines(pending)
@@ -120,7 +125,7 @@ def _commit_through(lines: DataFrame, folder: str, through_us: int, batches: int
         (version, None, None, through_us, batches)
     ]
     record = spark.createDataFrame(entries, COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{folder}/commits/{version:012d}")
+    record.coalesce(1).write.mode("errorifexists").json(f"{folder}/commits/{tag}")
 
 
 def apply_new_batches(
@@ -138,8 +143,7 @@ def apply_new_batches(
     landed_us = F.unix_micros(F.col("landed_at"))
 
     def pending() -> DataFrame:
-        previous = latest_commit(spark, folder)
-        return lines if previous is None else lines.where(landed_us > F.lit(previous.through_us))
+        return _landed_after(lines, latest_commit(spark, folder))
 
     if batches_per_commit is None:
         stats = pending().agg(F.max(landed_us).alias("through"), F.countDistinct("landed_at").alias("batches")).first()
