@@ -5,9 +5,10 @@ With ``available_now`` (the default) it processes every file present and
 stops, which is how a scheduled run catches up; a later run over the same
 ``folder`` resumes from the checkpoint and picks up only new files.  With
 ``available_now=False`` the streams keep running on a processing-time trigger
-and the caller owns the returned queries.
+and are found in ``spark.streams.active``.
 
-The functions return the current result derived from the stored sums.  With
+A catching-up run returns the current result derived from the stored sums; a
+continuous one returns None, as there is no result before its first batch.  With
 ``compact`` a catching-up run also folds the changelog into a snapshot so
 later reads stay cheap however long the stream has run.
 """
@@ -58,6 +59,7 @@ def run_streams(
             run(ls.start_sums_stream(lines, folder, keys, squares, available_now, tz, state_partitions))
         run(ls.start_text_quarantine_stream(spark, landing, folder, available_now, max_files_per_trigger))
     else:
+        ls.create_staged_folder(spark, folder)
         run(ls.start_staging_stream(ls.line_stream(spark, landing, max_files_per_trigger), folder, available_now))
         if keys is not None:
             readings = ls.staged_readings_stream(spark, folder, max_files_per_trigger)
@@ -80,7 +82,7 @@ def _job(
         tz: str = "UTC",
         state_partitions: int | None = None,
         max_files_per_trigger: int | None = None,
-    ) -> DataFrame:
+    ) -> DataFrame | None:
         key_columns = keys() if keys else None
         run_streams(
             spark,
@@ -94,7 +96,9 @@ def _job(
             state_partitions=state_partitions,
             max_files_per_trigger=max_files_per_trigger,
         )
-        if compact and key_columns and available_now:
+        if not available_now:
+            return None
+        if compact and key_columns:
             ls.compact_changes(spark, folder, [name for name, _ in key_columns])
         return result(spark, folder)
 
@@ -130,7 +134,7 @@ def redelivered_files_stream(
     available_now: bool = True,
     state_partitions: int | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> DataFrame | None:
     """Flag re-delivered files as line files land; returns every copy found so far.
 
     ``state_partitions`` is accepted for a uniform call shape; this stream
@@ -138,6 +142,7 @@ def redelivered_files_stream(
     """
     lines = ls.line_stream(spark, landing, max_files_per_trigger)
     query = ls.start_redelivery_stream(lines, folder, available_now)
-    if available_now:
-        query.awaitTermination()
+    if not available_now:
+        return None
+    query.awaitTermination()
     return ls.redelivered_so_far(spark, folder)

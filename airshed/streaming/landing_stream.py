@@ -47,7 +47,7 @@ from airshed.functions.calendar import (
     weekday_name_of,
 )
 from airshed.operators import anomalies, ranking, weekly
-from airshed.operators.feed import file_fingerprints, match_copies
+from airshed.operators.feed import file_fingerprints, match_copies, merge_fingerprints
 from airshed.operators.means import average, exact_square_total
 from airshed.sources.landing import LINES_SCHEMA, accepted_readings, malformed_lines, validate_lines
 from airshed.sources.text_files import number_lines, text_line_columns
@@ -146,6 +146,12 @@ STAGED_STREAM_SCHEMA = (
 )
 
 
+def create_staged_folder(spark: SparkSession, folder: str) -> None:
+    """Make an empty ``folder/staged`` unless it exists, so that streams can read it before the first batch."""
+    empty = spark.createDataFrame([], STAGED_STREAM_SCHEMA)
+    empty.write.mode("ignore").partitionBy("kind").parquet(f"{folder}/staged")
+
+
 def start_staging_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Validate landed lines once into ``folder/staged``, partitioned by ``kind``.
 
@@ -189,18 +195,6 @@ def staged_readings_stream(
     return staged.where(F.col("kind") == "reading").select("county", "aqi", "epoch_ms")
 
 
-def start_quarantine_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
-    """Append malformed lines ``source_file, line_no, landed_at, line`` to ``folder/quarantine``."""
-    bad = malformed_lines(validate_lines(lines))
-    writer = (
-        bad.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{folder}/quarantine")
-        .option("checkpointLocation", f"{folder}/quarantine_checkpoint")
-    )
-    return _trigger(writer, available_now).start()
-
-
 def start_text_quarantine_stream(
     spark: SparkSession,
     landing: str,
@@ -233,31 +227,29 @@ def start_text_quarantine_stream(
 
 
 def start_redelivery_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
-    """Flag landed files that repeat an earlier file's content as they arrive.
+    """Keep a content fingerprint of every landed file as files arrive.
 
-    Each micro-batch holds whole files.  Their fingerprints are stored in
-    ``folder/fingerprints/batch_id=<id>`` and compared with every fingerprint
-    stored so far (one row per file); the pairs found go to
-    ``folder/copies/batch_id=<id>``.  A replayed batch overwrites its own
-    folders, so no pair is reported twice.
+    Each micro-batch stores the fingerprints of its lines in
+    ``folder/fingerprints/batch_id=<id>``, one row per file; a replayed batch
+    overwrites its own folder.  A landed file may be spread over several
+    batches, as long as repeats of a row come in one batch.
     """
 
-    def detect(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        prints = f"{folder}/fingerprints"
-        file_fingerprints(batch).write.mode("overwrite").parquet(f"{prints}/batch_id={batch_id}")
-        new = session.read.parquet(f"{prints}/batch_id={batch_id}")
-        known = session.read.parquet(prints).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        match_copies(new, known).write.mode("overwrite").parquet(f"{folder}/copies/batch_id={batch_id}")
+    def fingerprint(batch: DataFrame, batch_id: int) -> None:
+        file_fingerprints(batch).write.mode("overwrite").parquet(f"{folder}/fingerprints/batch_id={batch_id}")
 
-    writer = lines.writeStream.foreachBatch(detect).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = lines.writeStream.foreachBatch(fingerprint).option("checkpointLocation", f"{folder}/checkpoint")
     return _trigger(writer, available_now).start()
 
 
 def redelivered_so_far(spark: SparkSession, folder: str) -> DataFrame:
-    """Copies found so far: ``copy_file, original_file, original_landed_at, copy_landed_at, lines``."""
-    copies = spark.read.parquet(f"{folder}/copies")
-    return copies.select("copy_file", "original_file", "original_landed_at", "copy_landed_at", "lines")
+    """Copies found so far: ``copy_file, original_file, original_landed_at, copy_landed_at, lines``.
+
+    Matches the stored fingerprints, one row per file, so an original that
+    arrives after its copy is found too.
+    """
+    files = merge_fingerprints(spark.read.parquet(f"{folder}/fingerprints").drop("batch_id"))
+    return match_copies(files, files)
 
 
 def _latest_compaction(spark: SparkSession, folder: str) -> int | None:
