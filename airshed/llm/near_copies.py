@@ -6,9 +6,10 @@ fall into random registers, and a register keeps its earliest point. Two texts
 agree in a register with the probability of their weighted Jaccard similarity.
 Points come in order of time, so only the first few of each process are made.
 Texts that agree in a whole band of registers are compared exactly. Where very
-many share a band, they are compared with a few leading texts, and with each
-other if they share a second band. In a group that is still very large then,
-the leading texts alone link the others.
+many share a band, a few leading texts are compared with all others. This links
+most copies, and only texts that no chain connects yet go on: they meet again if
+they agree in a second band, and more texts lead in every further pass until
+none is left to compare.
 
 Equal texts form one class before anything is compared. A null text belongs to
 no class and stays alone; texts without words count as equal to each other. A
@@ -38,6 +39,8 @@ LEVELS = np.array([*range(9), 10, 12, 16, 20, 25, 32, 40, 50, 64, 80, 100, 128,
 # A group of texts that share a band and is larger than this is compared by way of leaders.
 ALL_PAIRS = 32
 LEADERS = 4
+# Shingles that a task remembers of the texts it compares, about 32 MB.
+CACHE_SHINGLES = 2_000_000
 # Document ids that may be broadcast, about 20 MB.
 BROADCAST_IDS = 1_000_000
 
@@ -129,12 +132,16 @@ def _similar(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         recent: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        size = 0
 
         def bag(doc_id: int, text: str) -> tuple[np.ndarray, np.ndarray]:
+            nonlocal size
             if doc_id not in recent:
-                if len(recent) > 2_000:
+                if size > CACHE_SHINGLES:
                     recent.clear()
+                    size = 0
                 recent[doc_id] = shingles(hashes, text)
+                size += len(recent[doc_id][0])
             return recent[doc_id]
 
         for batch in batches:
@@ -152,29 +159,30 @@ def _similar(threshold: float):
     return run
 
 
-def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare in every band group, and the groups that need another round.
+def _candidates(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare in every band group, and the members that stay open after that.
 
     ``members`` has ``band, id, component``. Only texts of different components
-    are paired. A small group gives all its pairs. In a large one, one text of
-    each of its smallest components leads: it is compared with
-    all texts of other components and then leaves the group, since nothing about
-    it is open any more.
+    are paired. A small group gives all its pairs. In a large one, ``leaders``
+    texts of its smallest components lead: they are compared with all texts of
+    other components and then leave the group, since nothing about them is open
+    any more.
     """
-    group = Window.partitionBy("band")
-    sized = members.withColumn("n", F.count("*").over(group)).withColumn(
-        "open", F.min("component").over(group) != F.max("component").over(group)
+    groups = members.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")
     )
-    sized = stored(sized.where("open").select("band", "id", "component", "n"), "band-groups")
+    sized = members.join(groups.where("least != most").select("band", "n"), "band")
+    sized = stored(sized.select("band", "id", "component", "n"), "band-groups")
     small, large = sized.where(F.col("n") <= ALL_PAIRS), sized.where(F.col("n") > ALL_PAIRS)
-    in_component = large.groupBy("band", "component").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    order = Window.partitionBy("band").orderBy("size", "id")
-    leaders = in_component.withColumn("k", F.row_number().over(order)).where(F.col("k") <= LEADERS)
-    lead = leaders.select("band", F.col("id").alias("a"), F.col("component").alias("of"))
+    in_component = large.groupBy("band", "component").agg(F.count("*").alias("size"))
+    order = Window.partitionBy("band").orderBy("size", "component", "id")
+    leading = large.join(in_component, ["band", "component"]).withColumn("k", F.row_number().over(order))
+    leading = stored(leading.where(F.col("k") <= leaders).select("band", "id", "component"), "leading-texts")
+    lead = leading.select("band", F.col("id").alias("a"), F.col("component").alias("of"))
     by_leader = large.join(lead, "band").where("component != of").select("a", F.col("id").alias("b"))
     other = small.select("band", F.col("id").alias("b"), F.col("component").alias("of"))
     by_pair = small.withColumnRenamed("id", "a").join(other, "band").where("a < b AND component != of").select("a", "b")
-    rest = large.join(leaders.select("band", "id"), ["band", "id"], "left_anti").select("band", "id")
+    rest = large.join(leading.select("band", "id"), ["band", "id"], "left_anti").select("band", "id")
     pairs = by_pair.union(by_leader.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
     return pairs, rest
 
@@ -182,14 +190,14 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _finer(rest: DataFrame) -> DataFrame:
     """Large groups split by a second band: texts now meet if they agree in two bands.
 
-    Of all pairs of a text's bands a quarter is used, chosen by hash, so that
-    all texts use the same ones. Similar texts agree in many bands, and so still
-    meet in about eight such pairs.
+    Of all pairs of a text's bands a half is used, chosen by hash, so that all
+    texts use the same ones. Texts at the threshold agree in about eight bands
+    and miss each other here in one of 300 cases, more similar ones far less.
     """
     bands = rest.groupBy("id").agg(F.collect_set("band").alias("bands"))
     first = bands.select("id", "bands", F.explode("bands").alias("x"))
     both = first.select("id", "x", F.explode("bands").alias("y")).where("x < y")
-    return both.select(F.xxhash64("x", "y").alias("band"), "id").where("pmod(band, 4) = 0")
+    return both.select(F.xxhash64("x", "y").alias("band"), "id").where("pmod(band, 2) = 0")
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -210,17 +218,26 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = texts.mapInArrow(_bands, "doc_id long, bands array<long>")
     signed = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     bands = stored(signed.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id")), "bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    open_groups = stored(bands.join(shared, "band"), "shared-bands").withColumn("component", F.col("id"))
-    pairs, rest = _candidates(open_groups)
-    links = stored(_verified(stored(pairs, "pairs"), texts, threshold), "links")
-    named = connected_components(links)
-    rest = stored(rest, "open-groups")
-    if not rest.isEmpty():
-        finer = _finer(rest).join(named, F.col("id") == F.col("node"), "left")
-        pairs, _ = _candidates(finer.select("band", "id", F.coalesce("component", "id").alias("component")))
-        more = stored(_verified(stored(pairs, "pairs"), texts, threshold), "links")
-        named = connected_components(links.union(more))
+    groups, leaders = bands.withColumn("component", F.col("id")), LEADERS
+    compared = links = None
+    while True:
+        pairs, rest = _candidates(groups, leaders)
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        found = stored(_verified(pairs, texts, threshold), "links")
+        compared = pairs if compared is None else compared.union(pairs)
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            named = connected_components(links)
+        rest = stored(rest, "open-groups")
+        if rest.isEmpty():
+            break
+        rest = _finer(rest) if leaders == LEADERS else rest
+        groups = rest.join(named, F.col("id") == F.col("node"), "left").select(
+            "band", "id", F.coalesce("component", "id").alias("component")
+        )
+        leaders *= 8
     return members.join(named, F.col("copy_of") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "copy_of").alias("class_id")
     )

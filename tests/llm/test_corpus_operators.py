@@ -217,6 +217,16 @@ def test_large_groups_of_near_copies_stay_whole(spark):
     assert {r["class_id"] for r in grouped.collect()} == {0}
 
 
+def test_pairs_within_a_large_group_of_alike_texts_are_found(spark):
+    common = prose(10, 240)
+    rows = []
+    for i in range(60):
+        own = syllables(500 + i, 60).split()
+        rows += [(2 * i, f"{common} {' '.join(own)}"), (2 * i + 1, f"{common} {' '.join([*own[:-3], 'edit', *own[-2:]])}")]
+    grouped = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in grouped.collect()} == {i: i - i % 2 for i in range(120)}
+
+
 def test_chat_round_trip_and_turn_order(spark):
     import hashlib
 
