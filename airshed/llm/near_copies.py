@@ -39,8 +39,8 @@ LEVELS = np.array([*range(9), 10, 12, 16, 20, 25, 32, 40, 50, 64, 80, 100, 128,
 # A group of texts that share a band and is larger than this is compared by way of leaders.
 ALL_PAIRS = 32
 LEADERS = 4
-# Shingles that a task remembers of the texts it compares, about 32 MB.
-CACHE_SHINGLES = 2_000_000
+# Pairs are small rows but costly to compare, so tasks are cut by their number.
+PAIRS_PER_TASK = 20_000
 # Document ids that may be broadcast, about 20 MB.
 BROADCAST_IDS = 1_000_000
 
@@ -126,32 +126,36 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id")[start:at], bands], ["doc_id", "bands"])
 
 
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and the shingles of a text as packed hashes.
+
+    A repeated shingle gets one hash for each time it occurs, so that texts can
+    be compared as sets.
+    """
+    hashes = WordHashes()
+    for batch in batches:
+        bags = []
+        for text in batch.column("text").to_pylist():
+            items, counts = shingles(hashes, text)
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            bags.append(_mix(np.repeat(items, counts) + nth.astype(np.uint64)).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bags, pa.binary())], ["doc_id", "bag"])
+
+
 def _similar(threshold: float):
-    """Exact weighted Jaccard similarity of pairs of texts."""
+    """Exact weighted Jaccard similarity of pairs of texts, given as bags."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        recent: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        size = 0
-
-        def bag(doc_id: int, text: str) -> tuple[np.ndarray, np.ndarray]:
-            nonlocal size
-            if doc_id not in recent:
-                if size > CACHE_SHINGLES:
-                    recent.clear()
-                    size = 0
-                recent[doc_id] = shingles(hashes, text)
-                size += len(recent[doc_id][0])
-            return recent[doc_id]
-
         for batch in batches:
             keep = []
-            rows = zip(*(batch.column(name).to_pylist() for name in ("a", "left", "b", "right")), strict=True)
-            for first, left, second, right in rows:
-                (a, n), (b, m) = bag(first, left), bag(second, right)
-                _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-                shared = np.minimum(n[i], m[j]).sum()
-                keep.append(bool(shared >= threshold * (n.sum() + m.sum() - shared)))
+            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+                a, b = (np.frombuffer(bag.as_buffer(), dtype=np.uint64) for bag in (left, right))
+                # Texts of too different lengths can't be similar.
+                similar = min(len(a), len(b)) >= threshold * max(len(a), len(b))
+                if similar:
+                    shared = len(np.intersect1d(a, b, assume_unique=True))
+                    similar = shared >= threshold * (len(a) + len(b) - shared)
+                keep.append(similar)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "similar"]
             )
@@ -248,8 +252,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     needed = stored(needed, "compared-ids")
     wanted = broadcast_if_small(needed, needed.count(), BROADCAST_IDS)
-    texts = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
+    texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    bags = stored(texts.mapInArrow(_bags, "doc_id long, bag binary"), "compared-texts")
+    left = bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("left"))
+    right = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("right"))
+    pairs = pairs.repartition(1 + pairs.count() // PAIRS_PER_TASK)
     both = pairs.join(left, "a").join(right, "b")
     return both.mapInArrow(_similar(threshold), "a long, b long, similar boolean").where("similar").select("a", "b")
