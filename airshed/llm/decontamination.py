@@ -6,8 +6,9 @@ benchmark by hash. The values behind the placeholders must then map one to one
 between question and document, so a question with changed values is found and
 a text of the same mould with unrelated values is not.
 
-A null or empty text has no windows. A text of fewer than eight words is one
-window. Repeated rows are matched alike. Of the documents only ``doc_id`` and
+A null or empty text has no windows. A benchmark text of fewer than eight words
+is one window, and documents are also searched in windows of its width.
+Repeated rows are matched alike. Of the documents only ``doc_id`` and
 ``text`` are read, of the benchmark ``item_id`` and ``text``.
 """
 
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ UNITS = frozenset(
 )
 EDGES = b".,;:!?\"'()[]"
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
-WINDOWS = "id long, position long, window long, slots array<string>"
+WINDOWS = "id long, position long, width int, window long, slots array<string>"
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WINDOW)], dtype=np.uint64)
 
 
@@ -70,52 +72,70 @@ class Templates(dict):
         code = self[word] = kind * 4 + 2 * bare[:1].isupper() + word.endswith((b".", b"!", b"?", b":"))
         return code
 
-    def windows(self, text_words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of the template window at each position with enough literal words, and where slots are."""
+    def kinds(self, text_words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """What stands for each word in templates, and where slots are."""
         codes = np.fromiter(map(self.__getitem__, text_words), dtype=np.int64, count=len(text_words))
         kinds = codes >> 2
         starts_sentence = np.concatenate(([True], (codes[:-1] & 1).astype(bool)))
         # A capital letter marks a name, unless the word opens a sentence.
         kinds[(codes & 2).astype(bool) & ~starts_sentence & (kinds > NAME_SLOT)] = NAME_SLOT
-        slots = kinds <= NAME_SLOT
-        width = min(WINDOW, len(kinds))
-        count = len(kinds) - width + 1
-        hashes = np.zeros(count, dtype=np.uint64)
-        literal = np.zeros(count, dtype=np.int64)
-        for k in range(width):
-            hashes += kinds[k : k + count].astype(np.uint64) * _FACTORS[k]
-            literal += ~slots[k : k + count]
-        hashes ^= hashes >> np.uint64(29)
-        hashes[literal < min(LITERAL_WORDS, width)] = 0
-        return hashes.view(np.int64), slots
-
-
-def _windows(filter_bits: np.ndarray | None):
-    """Template windows of texts; only those whose bit is set, if a filter is given."""
+        return kinds, kinds <= NAME_SLOT
+
+
+def _hashes(kinds: np.ndarray, slots: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the template window at each position; 0 where too few words are literal."""
+    count = len(kinds) - width + 1
+    hashes = np.zeros(count, dtype=np.uint64)
+    literal = np.zeros(count, dtype=np.int64)
+    for k in range(width):
+        hashes += kinds[k : k + count].astype(np.uint64) * _FACTORS[k]
+        literal += ~slots[k : k + count]
+    hashes ^= hashes >> np.uint64(29)
+    hashes[literal < min(LITERAL_WORDS, width)] = 0
+    return hashes.view(np.int64)
+
+
+def _windows(filter_bits: Broadcast | None = None, widths: list[int] | None = None):
+    """Template windows of texts.
+
+    With a filter, only windows whose bit is set, at each of the given widths.
+    Otherwise all of them, as wide as the text allows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = filter_bits.value if filter_bits is not None else None
         templates = Templates()
         for batch in batches:
-            ids, positions, hashes, values = [], [], [], []
+            ids, positions, sizes, hashes, values = [], [], [], [], []
             for row, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 text_words = words(text)
                 if not text_words:
                     continue
-                found, slots = templates.windows(text_words)
-                wanted = found != 0
-                if bits is not None:
-                    at = found & ((1 << FILTER_BITS) - 1)
-                    wanted &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-                for i in np.flatnonzero(wanted).tolist():
-                    ids.append(row)
-                    positions.append(i)
-                    hashes.append(int(found[i]))
-                    inside = (text_words[j].strip(EDGES) for j in range(i, min(i + WINDOW, len(slots))) if slots[j])
-                    values.append([value.decode("utf-8", "replace") for value in inside])
+                kinds, slots = templates.kinds(text_words)
+                for width in widths or [min(WINDOW, len(kinds))]:
+                    if width > len(kinds):
+                        continue
+                    found = _hashes(kinds, slots, width)
+                    wanted = found != 0
+                    if bits is not None:
+                        at = found & ((1 << FILTER_BITS) - 1)
+                        wanted &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                    for i in np.flatnonzero(wanted).tolist():
+                        ids.append(row)
+                        positions.append(i)
+                        sizes.append(width)
+                        hashes.append(int(found[i]))
+                        inside = (text_words[j].strip(EDGES) for j in range(i, i + width) if slots[j])
+                        values.append([value.decode("utf-8", "replace") for value in inside])
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x, pa.int64()) for x in (ids, positions, hashes)), pa.array(values, pa.list_(pa.string()))],
-                ["id", "position", "window", "slots"],
+                [
+                    pa.array(ids, pa.int64()),
+                    pa.array(positions, pa.int64()),
+                    pa.array(sizes, pa.int32()),
+                    pa.array(hashes, pa.int64()),
+                    pa.array(values, pa.list_(pa.string())),
+                ],
+                ["id", "position", "width", "window", "slots"],
             )
 
     return run
@@ -138,10 +158,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3) ->
     ``min_share``; ``reworded`` is true if numbers, units or names differ.
     """
     items = stored(
-        benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_windows(None), WINDOWS), "benchmark-windows"
+        benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_windows(), WINDOWS), "benchmark-windows"
     )
     bits = docs.sparkSession.sparkContext.broadcast(_filter(items))
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(bits), WINDOWS)
+    widths = sorted({WINDOW, *(row["width"] for row in items.select("width").distinct().collect())})
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(bits, widths), WINDOWS)
     totals = items.groupBy("id").agg(F.countDistinct("position").alias("windows"))
     items = items.join(totals, "id").select(
         F.col("id").alias("item_id"), F.col("position").alias("at"), "window", F.col("slots").alias("asked"), "windows"

@@ -265,6 +265,20 @@ def test_leaks_are_found_with_other_values(spark, docs, no_docs):
     assert decontamination.find_leaks(no_docs, bench.limit(0)).count() == 0
 
 
+def leaks(spark, texts: list[str], items: list[str]) -> set[tuple[int, int, bool]]:
+    """Document number, item number and ``reworded`` of every leak found."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"], r["reworded"]) for r in decontamination.find_leaks(docs, bench).collect()}
+
+
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    items = ["What is the capital of France?", "How deep is the sea?"]
+    around = prose(5, 40)
+    texts = [f"{around}. {items[0]} {around}", f"{around}. {items[1]}", items[0], around]
+    assert leaks(spark, texts, items) == {(0, 0, False), (1, 1, False), (2, 0, False)}
+
+
 def test_shards_fill_evenly_and_move_little(docs):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_slots(names, 1009), sharding.fill_slots(names[:-1], 1009)
