@@ -2,7 +2,9 @@
 
 Words become templates: numbers, units and names turn into typed placeholders.
 Eight-word template windows of the documents are joined with those of the
-benchmark by hash. The values behind the placeholders must then map one to one
+benchmark by hash. Windows are joined by their exact words too, as templates of
+few literal words say nothing, and a word is a name or not by what comes before
+it. The values behind the placeholders must then map one to one
 between question and document, so a question with changed values is found and
 a text of the same mould with unrelated values is not.
 
@@ -54,7 +56,7 @@ _FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WIND
 class Templates(dict):
     """The template code of each word, remembered.
 
-    A code holds a kind, or a hash for literal words, then one bit for a
+    A code holds a hash of the word, two bits for a number or unit, one for a
     capital letter and one for a word that ends a sentence.
     """
 
@@ -64,39 +66,49 @@ class Templates(dict):
         bare = word.strip(EDGES)
         lower = bare.lower()
         if NUMBER.fullmatch(bare) or lower in NUMBER_WORDS:
-            kind = NUMBER_SLOT
+            slot = NUMBER_SLOT
         elif lower in UNITS:
-            kind = UNIT_SLOT
+            slot = UNIT_SLOT
         else:
-            kind = ((zlib.crc32(lower) << 28) ^ zlib.crc32(lower[::-1])) + NAME_SLOT + 1
-        code = self[word] = kind * 4 + 2 * bare[:1].isupper() + word.endswith((b".", b"!", b"?", b":"))
+            slot = 0
+        exact = ((zlib.crc32(lower) << 26) ^ zlib.crc32(lower[::-1])) + NAME_SLOT + 1
+        code = self[word] = exact * 16 + slot * 4 + 2 * bare[:1].isupper() + word.endswith((b".", b"!", b"?", b":"))
         return code
 
     def kinds(self, text_words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """What stands for each word in templates, and where slots are."""
+        """A hash of each word, and what stands for the word in templates."""
         codes = np.fromiter(map(self.__getitem__, text_words), dtype=np.int64, count=len(text_words))
-        kinds = codes >> 2
+        exact = codes >> 4
+        slots = codes >> 2 & 3
+        kinds = np.where(slots > 0, slots, exact)
         starts_sentence = np.concatenate(([True], (codes[:-1] & 1).astype(bool)))
         # A capital letter marks a name, unless the word opens a sentence.
         kinds[(codes & 2).astype(bool) & ~starts_sentence & (kinds > NAME_SLOT)] = NAME_SLOT
-        return kinds, kinds <= NAME_SLOT
+        return exact, kinds
 
 
-def _hashes(kinds: np.ndarray, slots: np.ndarray, width: int) -> np.ndarray:
-    """Hash of the template window at each position; 0 where too few words are literal."""
+def _hashes(kinds: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the window at each position."""
     count = len(kinds) - width + 1
     hashes = np.zeros(count, dtype=np.uint64)
-    literal = np.zeros(count, dtype=np.int64)
     for k in range(width):
         hashes += kinds[k : k + count].astype(np.uint64) * _FACTORS[k]
-        literal += ~slots[k : k + count]
-    hashes ^= hashes >> np.uint64(29)
-    hashes[literal < min(LITERAL_WORDS, width)] = 0
-    return hashes.view(np.int64)
+    return (hashes ^ hashes >> np.uint64(29)).view(np.int64)
+
+
+def _both_hashes(exact: np.ndarray, kinds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the template window and of the exact window at each position; 0 where one is not used."""
+    templates, words_only = _hashes(kinds, width), _hashes(exact, width)
+    literal = np.concatenate(([0], np.cumsum(kinds > NAME_SLOT)))
+    literal = literal[width:] - literal[:-width]
+    templates[literal < min(LITERAL_WORDS, width)] = 0
+    # Without slots both are the same window, which is listed once.
+    words_only[literal == width] = 0
+    return templates, words_only
 
 
 def _windows(filter_bits: Broadcast | None = None, widths: list[int] | None = None):
-    """Template windows of texts.
+    """Template windows of texts with the values in their slots, and exact windows, whose ``slots`` are null.
 
     With a filter, only windows whose bit is set, at each of the given widths.
     Otherwise all of them, as wide as the text allows.
@@ -111,22 +123,22 @@ def _windows(filter_bits: Broadcast | None = None, widths: list[int] | None = No
                 text_words = words(text)
                 if not text_words:
                     continue
-                kinds, slots = templates.kinds(text_words)
+                exact, kinds = templates.kinds(text_words)
                 for width in widths or [min(WINDOW, len(kinds))]:
                     if width > len(kinds):
                         continue
-                    found = _hashes(kinds, slots, width)
-                    wanted = found != 0
-                    if bits is not None:
-                        at = found & ((1 << FILTER_BITS) - 1)
-                        wanted &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-                    for i in np.flatnonzero(wanted).tolist():
-                        ids.append(row)
-                        positions.append(i)
-                        sizes.append(width)
-                        hashes.append(int(found[i]))
-                        inside = (text_words[j].strip(EDGES) for j in range(i, i + width) if slots[j])
-                        values.append([value.decode("utf-8", "replace") for value in inside])
+                    for found, valued in zip(_both_hashes(exact, kinds, width), (True, False), strict=True):
+                        wanted = found != 0
+                        if bits is not None:
+                            at = found & ((1 << FILTER_BITS) - 1)
+                            wanted &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                        for i in np.flatnonzero(wanted).tolist():
+                            ids.append(row)
+                            positions.append(i)
+                            sizes.append(width)
+                            hashes.append(int(found[i]))
+                            inside = (text_words[j].strip(EDGES) for j in range(i, i + width) if kinds[j] <= NAME_SLOT)
+                            values.append([value.decode("utf-8", "replace") for value in inside] if valued else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids, pa.int64()),
@@ -154,8 +166,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3) ->
     """Pairs of documents and benchmark items they contain.
 
     Returns ``doc_id, item_id, share, reworded``: ``share`` of the item's
-    template windows stand in the document in the item's order, at least
-    ``min_share``; ``reworded`` is true if numbers, units or names differ.
+    windows, or of its template windows if that is more, stand in the document
+    in the item's order, at least ``min_share``; ``reworded`` is true if numbers, units or names differ.
     """
     items = stored(
         benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_windows(), WINDOWS), "benchmark-windows"
@@ -163,22 +175,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3) ->
     bits = docs.sparkSession.sparkContext.broadcast(_filter(items))
     widths = sorted({WINDOW, *(row["width"] for row in items.select("width").distinct().collect())})
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(bits, widths), WINDOWS)
-    totals = items.groupBy("id").agg(F.countDistinct("position").alias("windows"))
+    template_at = F.when(F.isnotnull("slots"), F.col("position"))
+    totals = items.groupBy("id").agg(
+        F.countDistinct("position").alias("windows"), F.countDistinct(template_at).alias("templates")
+    )
     items = items.join(totals, "id").select(
-        F.col("id").alias("item_id"), F.col("position").alias("at"), "window", F.col("slots").alias("asked"), "windows"
+        F.col("id").alias("item_id"), F.col("position").alias("at"), "window", F.col("slots").alias("asked"), "windows", "templates"
     )
     # Within one occurrence every window lies equally far from its place in the item.
     shift = F.col("position") - F.col("at")
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("asked", "slots"))))
     occurrences = (
         found.join(items, "window")
-        .groupBy(F.col("id").alias("doc_id"), "item_id", shift.alias("shift"), "windows")
-        .agg(F.countDistinct("at").alias("n"), pairs.alias("pairs"))
+        .groupBy(F.col("id").alias("doc_id"), "item_id", shift.alias("shift"), "windows", "templates")
+        .agg(
+            F.countDistinct("at").alias("n"),
+            F.countDistinct(F.when(F.isnotnull("asked"), F.col("at"))).alias("n_templates"),
+            pairs.alias("pairs"),
+        )
     )
     one_to_one = (F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (
         F.size(F.array_distinct("pairs.slots")) == F.size("pairs")
     )
-    share = F.col("n") / F.col("windows")
+    share = F.greatest(F.col("n") / F.col("windows"), F.try_divide("n_templates", "templates"))
     return (
         occurrences.where(one_to_one & (share >= min_share))
         .withColumn("changed", F.exists("pairs", lambda p: p["asked"] != p["slots"]))

@@ -279,6 +279,16 @@ def test_short_benchmark_items_are_found_inside_documents(spark):
     assert leaks(spark, texts, items) == {(0, 0, False), (1, 1, False), (2, 0, False)}
 
 
+def test_copies_of_items_with_few_literal_words_are_found(spark):
+    heading = "The Old Mill By The River Was Sold To Henry Ford In May"
+    items = ["Add 12, 7, 30 and 45 then subtract 9 and 16", heading, "What is the capital of France?"]
+    around = prose(6, 40)
+    texts = [*(f"{around} {item} {around}" for item in items), f"{around} {heading.upper()}", around]
+    found = leaks(spark, texts, items)
+    assert {(doc, item) for doc, item, _ in found} == {(0, 0), (1, 1), (2, 2), (3, 1)}
+    assert not any(reworded for _, _, reworded in found)
+
+
 def test_shards_fill_evenly_and_move_little(docs):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_slots(names, 1009), sharding.fill_slots(names[:-1], 1009)
