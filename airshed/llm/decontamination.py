@@ -4,9 +4,12 @@ Words become templates: numbers, units and names turn into typed placeholders.
 Eight-word template windows of the documents are joined with those of the
 benchmark by hash. Windows are joined by their exact words too, as templates of
 few literal words say nothing, and a word is a name or not by what comes before
-it. The values behind the placeholders must then map one to one
-between question and document, so a question with changed values is found and
-a text of the same mould with unrelated values is not.
+it.
+
+An occurrence counts the windows with equal values, and those whose other values
+map one to one between question and document. So a question with changed values
+is found, and few windows count in a text of the same mould with unrelated ones.
+Words put in or left out only cost the windows they touch.
 
 A null or empty text has no windows. A benchmark text of fewer than eight words
 is one window, and documents are also searched in windows of its width.
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,6 +54,7 @@ UNITS = frozenset(
 EDGES = b".,;:!?\"'()[]"
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
 WINDOWS = "id long, position long, width int, window long, slots array<string>"
+LEAKS = "doc_id long, item_id long, share double, reworded boolean"
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WINDOW)], dtype=np.uint64)
 
 
@@ -153,6 +158,64 @@ def _windows(filter_bits: Broadcast | None = None, widths: list[int] | None = No
     return run
 
 
+def _occurrences(matches: list[dict], reach: int) -> Iterator[list[dict]]:
+    """Matches that lie equally far from their place in the item, then all within ``reach`` of the next such group."""
+    by_shift = defaultdict(list)
+    for match in matches:
+        by_shift[match["position"] - match["at"]].append(match)
+    together, last = [], None
+    for shift in sorted(by_shift):
+        yield by_shift[shift]
+        if last is not None and shift - last > reach:
+            yield together
+            together = []
+        together += by_shift[shift]
+        last = shift
+    yield together
+
+
+def _share(matches: list[dict], windows: int, templates: int) -> tuple[float, bool]:
+    """Share of an item's windows that one occurrence holds, and whether values differ."""
+    options = defaultdict(list)
+    for match in matches:
+        options[match["at"]].append(set(zip(match["asked"] or (), match["slots"] or (), strict=True)))
+    equal = set()
+    for at, found in options.items():
+        if same := [pairs for pairs in found if all(a == b for a, b in pairs)]:
+            options[at] = same
+            equal.add(at)
+    support = Counter(pair for found in options.values() for pair in set().union(*found))
+    given, taken = {}, set()
+    for asked, value in sorted(support, key=lambda pair: (-support[pair], pair[0] != pair[1], pair)):
+        if asked not in given and value not in taken:
+            given[asked] = value
+            taken.add(value)
+    held = equal | {at for at, found in options.items() if any(all(given.get(a) == b for a, b in pairs) for pairs in found)}
+    of_templates = len(held & {match["at"] for match in matches if match["asked"] is not None})
+    return max(len(held) / windows, of_templates / max(templates, 1)), len(equal) < len(options)
+
+
+def _leaks(min_share: float):
+    """Items of which one occurrence holds enough windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaks = []
+            for row in batch.to_pylist():
+                shares = [_share(m, row["windows"], row["templates"]) for m in _occurrences(row["matches"], row["windows"])]
+                enough = [(share, changed) for share, changed in shares if share >= min_share]
+                if enough:
+                    reworded = all(changed for _, changed in enough)
+                    leaks.append((row["doc_id"], row["item_id"], max(enough)[0], reworded))
+            columns = zip(*leaks, strict=True) if leaks else [[]] * 4
+            types = [pa.int64(), pa.int64(), pa.float64(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["doc_id", "item_id", "share", "reworded"]
+            )
+
+    return run
+
+
 def _filter(items: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with one bit set for each benchmark window."""
     bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
@@ -166,8 +229,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3) ->
     """Pairs of documents and benchmark items they contain.
 
     Returns ``doc_id, item_id, share, reworded``: ``share`` of the item's
-    windows, or of its template windows if that is more, stand in the document
-    in the item's order, at least ``min_share``; ``reworded`` is true if numbers, units or names differ.
+    windows, or of its template windows if that is more, stand close together
+    in the document, at least ``min_share``; ``reworded`` is true if numbers, units or names differ.
     """
     items = stored(
         benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_windows(), WINDOWS), "benchmark-windows"
@@ -182,25 +245,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3) ->
     items = items.join(totals, "id").select(
         F.col("id").alias("item_id"), F.col("position").alias("at"), "window", F.col("slots").alias("asked"), "windows", "templates"
     )
-    # Within one occurrence every window lies equally far from its place in the item.
-    shift = F.col("position") - F.col("at")
-    pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("asked", "slots"))))
-    occurrences = (
-        found.join(items, "window")
-        .groupBy(F.col("id").alias("doc_id"), "item_id", shift.alias("shift"), "windows", "templates")
-        .agg(
-            F.countDistinct("at").alias("n"),
-            F.countDistinct(F.when(F.isnotnull("asked"), F.col("at"))).alias("n_templates"),
-            pairs.alias("pairs"),
-        )
-    )
-    one_to_one = (F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (
-        F.size(F.array_distinct("pairs.slots")) == F.size("pairs")
-    )
-    share = F.greatest(F.col("n") / F.col("windows"), F.try_divide("n_templates", "templates"))
+    matches = F.collect_set(F.struct("at", "position", "asked", "slots"))
+    least = F.when(F.col("templates") > 0, F.col("templates")).otherwise(F.col("windows")) * min_share
     return (
-        occurrences.where(one_to_one & (share >= min_share))
-        .withColumn("changed", F.exists("pairs", lambda p: p["asked"] != p["slots"]))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(share).alias("share"), F.every("changed").alias("reworded"))
+        found.join(items, "window")
+        .groupBy(F.col("id").alias("doc_id"), "item_id", "windows", "templates")
+        .agg(matches.alias("matches"))
+        .where(F.size(F.array_distinct("matches.at")) >= least)
+        .mapInArrow(_leaks(min_share), LEAKS)
     )

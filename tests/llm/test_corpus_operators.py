@@ -260,7 +260,7 @@ def test_leaks_are_found_with_other_values(spark, docs, no_docs):
     rows = [(1, f"{around} {question} {around}"), (2, f"{around} {other}"), (3, around), (4, mixed), (5, None), (5, "")]
     bench = spark.createDataFrame([(7, question), (8, None), (9, "")], "item_id long, text string")
     found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
-    assert {(r["doc_id"], r["item_id"], r["reworded"]) for r in found} == {(1, 7, False), (2, 7, True)}
+    assert {(r["doc_id"], r["item_id"], r["reworded"]) for r in found} == {(1, 7, False), (2, 7, True), (4, 7, True)}
     assert decontamination.find_leaks(docs, bench).count() == 0
     assert decontamination.find_leaks(no_docs, bench.limit(0)).count() == 0
 
@@ -289,6 +289,14 @@ def test_copies_of_items_with_few_literal_words_are_found(spark):
     assert not any(reworded for _, _, reworded in found)
 
 
+def test_items_with_words_put_in_are_found(spark):
+    item = " ".join(prose(7, 40).split())
+    asked = item.split()
+    longer = " ".join([*asked[:10], "very", *asked[10:20], "very", *asked[20:30], "very", *asked[30:]])
+    apart = f" {prose(8, 300)} ".join(" ".join(asked[i : i + 10]) for i in range(0, 40, 10))
+    assert leaks(spark, [f"{prose(9, 30)} {longer}", apart], [item]) == {(0, 0, False)}
+
+
 def test_shards_fill_evenly_and_move_little(docs):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_slots(names, 1009), sharding.fill_slots(names[:-1], 1009)
