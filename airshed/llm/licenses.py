@@ -8,6 +8,9 @@ a bounded sample of ordinary lines. The probability it must reach is set so that
 held-out ordinary lines pass at most once in a thousand. A notice must then also
 share most pairs with a template of its family to be confirmed.
 
+Every line is looked at alone, and every sentence that is wrapped over several
+lines also as a whole, without comment markers.
+
 Null and empty texts have no paragraphs. Repeated rows give repeated results.
 Only ``doc_id`` and ``text`` are read.
 """
@@ -18,7 +21,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.tables import stored
@@ -71,6 +74,11 @@ FUNCTION_WORDS = (
 )
 
 
+# Ends of sentences and blank lines, in a text whose lines start with their number and a control character.
+BREAK = r"[.!?:][^\p{L}\p{N}\n]{0,8}\n|\x01[^\p{L}\p{N}\n]*\n|\n(?=\d+\x01[^\p{L}\p{N}\n]*(?:\n|$))"
+LINE_START = r"(?i)(?:^|\n)\d+\x01\s*(?:(?:rem|dnl)\s)?"
+
+
 def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
@@ -91,9 +99,44 @@ def _notices(spark: SparkSession) -> DataFrame:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, tokens`` for every line."""
+    """``doc_id, paragraph, n_lines, tokens`` for every line and every sentence over several lines.
+
+    ``paragraph`` is the number of the first line.
+    """
+    lines = F.split("text", "\n")
+
+    def row(first: Column, n_lines: Column, tokens: Column) -> Column:
+        return F.struct(first.alias("paragraph"), n_lines.alias("n_lines"), tokens.alias("tokens"))
+
+    single = F.transform(lines, lambda line, i: row(i, F.lit(1), _tokens(line)))
+    numbered = F.array_join(F.transform(lines, lambda line, i: F.concat(i.cast("string"), F.lit("\x01"), line)), "\n")
+    wrapped = F.transform(
+        F.filter(F.split(numbered, BREAK), lambda part: part.contains("\n")),
+        lambda part: row(
+            F.substring_index(part, "\x01", 1).cast("int"),
+            F.size(F.split(part, "\n")),
+            _tokens(F.regexp_replace(part, LINE_START, " ")),
+        ),
+    )
     # Splitting inside the generator keeps later filters from splitting again.
-    return docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), _tokens)).alias("paragraph", "tokens"))
+    return docs.select("doc_id", F.inline(F.concat(single, wrapped)))
+
+
+def _without_parts(found: DataFrame) -> DataFrame:
+    """One row for a notice over several lines: its confirmed lines if there are any, otherwise the whole."""
+    wrapped = F.col("n_lines") > 1
+    before = Window.partitionBy("doc_id").orderBy("paragraph", F.desc("n_lines"))
+    whole = F.last(F.when(wrapped, F.struct("paragraph", "n_lines", "family")), ignorenulls=True).over(before)
+    inside = F.col("paragraph") < F.col("_whole.paragraph") + F.col("_whole.n_lines")
+    found = found.withColumn("_whole", whole).withColumn("_whole", F.when(inside, F.col("_whole")))
+    lines = F.collect_set(F.when(~wrapped & F.col("confirmed"), F.col("family"))).over(
+        Window.partitionBy("doc_id", "_whole")
+    )
+    found = found.withColumn("_lines", lines)
+    covered = F.when(wrapped, F.array_contains("_lines", F.col("family"))).otherwise(
+        ~F.col("confirmed") & F.col("family").isin("unknown", F.col("_whole.family"))
+    )
+    return found.where(F.isnull("_whole") | ~covered).drop("_whole", "_lines", "n_lines")
 
 
 def _features(lines: DataFrame, known: list[str]) -> DataFrame:
@@ -132,8 +175,8 @@ def train(found: DataFrame, known: list[str], sample_lines: int = 20_000) -> tup
 def scan(docs: DataFrame, min_overlap: float = 0.8) -> DataFrame:
     """Licence notices as ``doc_id, paragraph, family, probability, overlap, confirmed``.
 
-    One row per line that the classifier gives a family. ``overlap`` is the
-    largest share of the word pairs of a template that the line holds, and
+    One row per line or wrapped sentence that the classifier gives a family.
+    ``overlap`` is the largest share of the word pairs of a template that it holds, and
     ``confirmed`` tells whether it reaches ``min_overlap``.
     """
     notices = _notices(docs.sparkSession).where("label > 0")
@@ -146,15 +189,17 @@ def scan(docs: DataFrame, min_overlap: float = 0.8) -> DataFrame:
     named = scored.withColumn("_at", F.array_position("_p", best) - 1).where((F.col("_at") > 0) & (best >= threshold))
     templates = notices.groupBy("label").agg(F.collect_list("pairs").alias("_known"))
     share = F.transform("_known", lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.size(t))
-    return (
+    found = (
         named.join(F.broadcast(templates), F.col("_at") == F.col("label"))
         .withColumn("overlap", F.array_max(share))
         .select(
             "doc_id",
             "paragraph",
+            "n_lines",
             F.get(F.lit(FAMILIES), F.col("_at").cast("int")).alias("family"),
             best.alias("probability"),
             "overlap",
             (F.col("overlap") >= min_overlap).alias("confirmed"),
         )
     )
+    return _without_parts(found)

@@ -325,6 +325,23 @@ def test_licence_notices(spark, docs, no_docs):
     assert licenses.scan(no_docs).count() == 0
 
 
+def test_wrapped_licence_notices_are_confirmed(spark):
+    texts = [
+        "Some words\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "of this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction",
+        "# Redistribution and use in source and binary forms, with or without\n"
+        "# modification, are permitted provided that the following conditions are\n# met:\n#",
+        "/*\n * This program is free software: you can redistribute it and/or modify\n"
+        " * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation, either version 3 of the License, or\n * any later version.\n */",
+        "REM Licensed under the Apache\nREM License, Version 2.0",
+    ]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    expected = [(0, 2, "mit"), (1, 0, "bsd"), (2, 1, "gpl"), (3, 0, "apache")]
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found if r["confirmed"]) == expected
+
+
 def one_edit(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
