@@ -2,7 +2,8 @@
 
 A logistic regression over word pairs names the licence family of each line, or
 ``unknown``. Its features are the pairs that occur in public notices and hold a
-content word, so most lines have none and need no model: they are ordinary. It
+content word, so most lines have none and need no model: they are ordinary,
+unless they use the words of a grant. It
 learns from notices, from written examples that only mention licences, and from
 a bounded sample of ordinary lines. The probability it must reach is set so that
 held-out ordinary lines pass at most once in a thousand. A notice must then also
@@ -58,6 +59,26 @@ TEMPLATES = {
     "public_domain": ["This work is in the public domain", "Released into the public domain"],
     "all_rights_reserved": ["All rights reserved", "Copyright. All rights reserved"],
 }
+# Names and SPDX identifiers by licence family.
+NAMES = {
+    "apache": ["Apache-2.0", "Apache-1.1", "Apache License 2.0"],
+    "mit": ["MIT", "MIT-0", "MIT License"],
+    "bsd": ["BSD-2-Clause", "BSD-3-Clause", "0BSD", "BSD License"],
+    "gpl": [
+        *(f"{name}-{end}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for end in ("only", "or-later")),
+        "GPL-2.0", "GPL-3.0", "GNU Lesser General Public License", "GNU Affero General Public License",
+    ],
+    "mpl": ["MPL-2.0", "MPL-1.1", "Mozilla Public License 2.0"],
+    "creative_commons": ["CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-3.0"],
+    "public_domain": ["CC0-1.0", "Unlicense"],
+}
+for _family, _names in NAMES.items():
+    TEMPLATES[_family] += [f"SPDX-License-Identifier: {name}" for name in _names if " " not in name]
+    TEMPLATES[_family] += [f"Licensed under the {name}" for name in _names]
+TEMPLATES["public_domain"] += [
+    "CC0 1.0 Universal",
+    "This is free and unencumbered software released into the public domain",
+]
 FAMILIES = ["unknown", *TEMPLATES]
 # Sentences that use the words of notices without granting anything.
 MENTIONS = [
@@ -69,8 +90,22 @@ MENTIONS = [
     "International law defines the conditions and terms of use",
     "The domain name was registered by a public library",
 ]
+# Notices of licences that belong to no family above.
+OTHERS = [
+    f"{start} {name}"
+    for start in ("SPDX-License-Identifier:", "Licensed under the")
+    for name in ("Zlib", "ISC", "Artistic-2.0", "EPL-2.0", "BSL-1.0", "EUPL-1.2", "PostgreSQL")
+]
+# Word pairs that grant rights, by themselves or beside one of the words below.
+GRANTS = ["spdx license", "license identifier", "licensed under", "licenced under", "hereby granted", "public license"]
+GRANTS_BESIDE = [
+    "released under", "distributed under", "available under", "provided under", "published under", "under the", "subject to",
+    "governed by", "permission is", "permission to", "is granted",
+]
+LICENCE_WORDS = ["license", "licence", "licenses", "licences", "software"]
 FUNCTION_WORDS = (
     "a all an and any are as be by can for from in into is it may no not of on or that the this to under with you"
+    " only or later"
 )
 
 
@@ -92,7 +127,7 @@ def _pairs(tokens: Column) -> Column:
 
 def _notices(spark: SparkSession) -> DataFrame:
     """Written examples as ``label, pairs``."""
-    texts = {"unknown": MENTIONS} | TEMPLATES
+    texts = {"unknown": [*MENTIONS, *OTHERS]} | TEMPLATES
     rows = ", ".join(f"({FAMILIES.index(name)}D, '{text}')" for name in texts for text in texts[name])
     examples = spark.sql(f"SELECT * FROM VALUES {rows} AS t(label, line)").withColumn("tokens", _tokens(F.col("line")))
     return examples.select("label", _pairs(F.col("tokens")).alias("pairs"))
@@ -139,22 +174,35 @@ def _without_parts(found: DataFrame) -> DataFrame:
     return found.where(F.isnull("_whole") | ~covered).drop("_whole", "_lines", "n_lines")
 
 
+def _known(pairs: set[str]) -> list[str]:
+    """The pairs with a word that says something: not only function words and numbers."""
+    plain = set(FUNCTION_WORDS.split())
+    return sorted(pair for pair in pairs if not all(word in plain or word.isdigit() for word in pair.split()))
+
+
 def _features(lines: DataFrame, known: list[str]) -> DataFrame:
-    """Lines that hold a known pair, with these pairs as ``terms``."""
-    content = sorted({word for pair in known for word in pair.split()} - set(FUNCTION_WORDS.split()))
+    """Lines that hold a known pair or grant rights: the known pairs as ``terms``, and ``grants``."""
+    content = {word for pair in [*known, *GRANTS] for word in pair.split()} | set(LICENCE_WORDS)
+    content = sorted(word for word in content - set(FUNCTION_WORDS.split()) if not word.isdigit())
     found = lines.where(F.arrays_overlap("tokens", F.lit(content))).withColumn("pairs", _pairs(F.col("tokens")))
-    return found.withColumn("terms", F.array_intersect("pairs", F.lit(known))).where(F.size("terms") > 0)
+    beside = F.arrays_overlap("pairs", F.lit(GRANTS_BESIDE)) & F.arrays_overlap("tokens", F.lit(LICENCE_WORDS))
+    return (
+        found.withColumn("terms", F.array_intersect("pairs", F.lit(known)))
+        .withColumn("grants", F.arrays_overlap("pairs", F.lit(GRANTS)) | beside)
+        .where((F.size("terms") > 0) | F.col("grants"))
+    )
 
 
 def train(found: DataFrame, known: list[str], sample_lines: int = 20_000) -> tuple[PipelineModel, float]:
     """The classifier and the least probability at which it may name a family.
 
     ``found`` has the lines with a known pair. At most ``sample_lines`` ordinary
-    ones are used, a fifth of them to set the threshold. Lines with three known
-    pairs, or with half of their pairs known, may be notices and are left out.
+    ones are used, a fifth of them to set the threshold. Lines that grant rights,
+    have three known pairs or have half of their pairs known may be notices and
+    are left out.
     """
     notices = _notices(found.sparkSession).withColumn("terms", F.array_intersect("pairs", F.lit(known)))
-    ordinary = found.where(F.size("terms") < 3).where(F.size("terms") * 2 < F.size("pairs"))
+    ordinary = found.where(~F.col("grants") & (F.size("terms") < 3)).where(F.size("terms") * 2 < F.size("pairs"))
     ordinary = ordinary.select("terms", F.xxhash64("tokens").alias("h")).limit(sample_lines).persist()
     try:
         apart = F.pmod("h", F.lit(5)) == 0
@@ -175,29 +223,32 @@ def train(found: DataFrame, known: list[str], sample_lines: int = 20_000) -> tup
 def scan(docs: DataFrame, min_overlap: float = 0.8) -> DataFrame:
     """Licence notices as ``doc_id, paragraph, family, probability, overlap, confirmed``.
 
-    One row per line or wrapped sentence that the classifier gives a family.
+    One row per line or wrapped sentence that the classifier gives a family, or that
+    grants rights by a licence of no known family, which is ``unknown``.
     ``overlap`` is the largest share of the word pairs of a template that it holds, and
     ``confirmed`` tells whether it reaches ``min_overlap``.
     """
     notices = _notices(docs.sparkSession).where("label > 0")
     pairs = {pair for row in notices.collect() for pair in row["pairs"]}
-    known = sorted(pair for pair in pairs if not set(pair.split()) <= set(FUNCTION_WORDS.split()))
+    known = _known(pairs)
     found = stored(_features(paragraphs(docs), known), "licence-lines")
     model, threshold = train(found, known)
     scored = model.transform(found).withColumn("_p", vector_to_array("probability"))
     best = F.array_max("_p")
-    named = scored.withColumn("_at", F.array_position("_p", best) - 1).where((F.col("_at") > 0) & (best >= threshold))
+    sure = (best >= threshold) & (F.size("terms") > 0)
+    at = F.when(sure, F.array_position("_p", best) - 1).otherwise(0)
+    named = scored.withColumn("_at", at).where((F.col("_at") > 0) | F.col("grants"))
     templates = notices.groupBy("label").agg(F.collect_list("pairs").alias("_known"))
     share = F.transform("_known", lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.size(t))
     found = (
-        named.join(F.broadcast(templates), F.col("_at") == F.col("label"))
-        .withColumn("overlap", F.array_max(share))
+        named.join(F.broadcast(templates), F.col("_at") == F.col("label"), "left")
+        .withColumn("overlap", F.coalesce(F.array_max(share), F.lit(0.0)))
         .select(
             "doc_id",
             "paragraph",
             "n_lines",
             F.get(F.lit(FAMILIES), F.col("_at").cast("int")).alias("family"),
-            best.alias("probability"),
+            F.get("_p", F.col("_at").cast("int")).alias("probability"),
             "overlap",
             (F.col("overlap") >= min_overlap).alias("confirmed"),
         )

@@ -342,6 +342,21 @@ def test_wrapped_licence_notices_are_confirmed(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found if r["confirmed"]) == expected
 
 
+def test_short_tags_and_unknown_licences_give_rows(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": ("mit", True),
+        "SPDX-License-Identifier: GPL-3.0-only": ("gpl", True),
+        "CC0 1.0 Universal": ("public_domain", True),
+        "SPDX-License-Identifier: Sleepycat": ("unknown", False),
+        "Distributed under the Boost Software Licence": ("unknown", False),
+        "He got his driving license in the public school.": None,
+    }
+    texts = [*expected, *(prose(i, 30) + " the public library of the general." for i in range(20))]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    rows = {texts[r["doc_id"]]: (r["family"], r["confirmed"]) for r in found}
+    assert rows == {text: row for text, row in expected.items() if row}
+
+
 def one_edit(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
