@@ -31,7 +31,6 @@ from airshed.plans.workspace import run_id
 from airshed.sources.landing import read_landing_folder, read_reading_lines
 from airshed.sources.weekly_text import read_weekly_text_folder
 from airshed.streaming import jobs as stream_jobs
-from airshed.streaming import landing_stream
 
 LINE_JOBS = {
     "weekday_ranking_job": lambda lines, out, tz: jobs.run_weekday_ranking(lines, out, tz),
@@ -57,11 +56,18 @@ STREAM_JOBS = {
     "stream_line_quarantine": stream_jobs.line_quarantine_stream,
 }
 
+# Streams that need numbered lines, so they read landed line files only.
+LINE_FILE_STREAMS = {
+    "stream_redelivered_files": stream_jobs.redelivered_files_stream,
+    "stream_repeated_readings": stream_jobs.repeated_readings_stream,
+}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="airshed", description="County air-quality report jobs on Spark.")
-    others = ["largest_weekly_change_restart", "stream_redelivered_files"]
-    parser.add_argument("job", choices=sorted([*LINE_JOBS, *STREAM_JOBS, *others]))
+    parser.add_argument(
+        "job", choices=sorted([*LINE_JOBS, *STREAM_JOBS, *LINE_FILE_STREAMS, "largest_weekly_change_restart"])
+    )
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="landing folder of comma-separated text files")
     source.add_argument("--lines", help="stored lines table (Parquet)")
@@ -74,18 +80,19 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"airshed-{args.job}").getOrCreate()
-    if args.job == "stream_redelivered_files":
+    if args.job in LINE_FILE_STREAMS:
         if not args.landing or args.text:
-            parser.error("stream_redelivered_files reads --landing of line files")
+            parser.error(f"{args.job} reads --landing of line files")
+        result = LINE_FILE_STREAMS[args.job](
+            spark,
+            args.landing,
+            args.output,
+            available_now=not args.continuous,
+            max_files_per_trigger=args.max_files,
+        )
         if args.continuous:
-            landing_stream.start_redelivery_stream(
-                landing_stream.line_stream(spark, args.landing, args.max_files), args.output, available_now=False
-            )
             spark.streams.awaitAnyTermination()
             return
-        result = stream_jobs.redelivered_files_stream(
-            spark, args.landing, args.output, max_files_per_trigger=args.max_files
-        )
     elif args.job in STREAM_JOBS:
         if not args.landing:
             parser.error(f"{args.job} reads --landing")

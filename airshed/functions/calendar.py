@@ -27,10 +27,14 @@ MS_PER_DAY = 86_400_000
 # Spark timestamps are microseconds in a 64-bit long, and dates are days in a
 # 32-bit integer.  Instants further from 1970 than these have no timestamp, or a
 # date that is moved by whole 400-year cycles, in which the calendar repeats.
-MAX_TIMESTAMP_MS = 8_000_000_000_000_000
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 MAX_DATE_DAYS = 2_000_000_000
 DAYS_PER_CYCLE = 146_097
 
+# Midnight UTC of 1 January of the years 1 and 10000.
+YEAR_1_MS = -62_135_596_800_000
+YEAR_10000_MS = 253_402_300_800_000
+
 _UTC_NAMES = frozenset({"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Zulu"})
 
 
@@ -51,13 +55,23 @@ def has_timestamp(epoch_ms: Column | str) -> Column:
     return _col(epoch_ms).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
 
 
+def in_common_years(epoch_ms: Column | str) -> Column:
+    """Whether an instant lies in the UTC years 1 to 9999, which every calendar tool can show."""
+    return _col(epoch_ms).between(YEAR_1_MS, YEAR_10000_MS - 1)
+
+
 def local_time(epoch_ms: Column | str, tz: str = "UTC") -> Column:
-    """Wall-clock ``timestamp_ntz`` of an epoch-millisecond instant in ``tz``."""
+    """Wall-clock ``timestamp_ntz`` of an epoch-millisecond instant in ``tz``.
+
+    NULL where Spark has no such timestamp; in zones other than UTC also within
+    a day of either end of its range, where the shifted time may not fit.
+    """
     ms = _col(epoch_ms)
-    utc = F.when(has_timestamp(ms), F.timestamp_add("MILLISECOND", ms, _epoch_ntz()))
+    utc = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
     if is_utc(tz):
-        return utc
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+        return F.when(has_timestamp(ms), utc)
+    limit = MAX_TIMESTAMP_MS - MS_PER_DAY
+    return F.when(ms.between(-limit, limit), F.convert_timezone(F.lit("UTC"), F.lit(tz), utc))
 
 
 def local_date(epoch_ms: Column | str, tz: str = "UTC") -> Column:
@@ -73,9 +87,9 @@ def local_date(epoch_ms: Column | str, tz: str = "UTC") -> Column:
     ms = _col(epoch_ms)
     day = F.lit(MS_PER_DAY).cast("long")
     days = F.call_function("div", ms, day) - F.when(ms % day < 0, 1).otherwise(0)
-    beyond = F.greatest(F.abs(days) - MAX_DATE_DAYS, F.lit(0).cast("long"))
+    beyond = F.abs(days) - MAX_DATE_DAYS
     cycles = F.call_function("div", beyond + (DAYS_PER_CYCLE - 1), F.lit(DAYS_PER_CYCLE).cast("long"))
-    moved = days - F.signum(days).cast("long") * cycles * DAYS_PER_CYCLE
+    moved = F.when(beyond <= 0, days).otherwise(days - F.signum(days).cast("long") * cycles * DAYS_PER_CYCLE)
     date = F.date_from_unix_date(moved.cast("int"))
     return date if is_utc(tz) else F.coalesce(F.to_date(local_time(ms, tz)), date)
 

@@ -77,3 +77,22 @@ def largest_change(changes: DataFrame) -> DataFrame:
 def largest_weekly_change(weekly: DataFrame) -> DataFrame:
     """Per county the largest signed week-to-successor change of ``weekly`` means."""
     return largest_change(weekly_changes(weekly))
+
+
+def compare_means(saved: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """``county, week, year, saved_avg, recomputed_avg, status`` for every week that either side has.
+
+    Both sides hold one ``avg_aqi`` per ``(county, week, year)``.  ``status``
+    is ``equal``, ``different``, ``only_saved`` or ``only_recomputed``; means
+    are equal only as the same double.
+    """
+    key = ["county", "week", "year"]
+    left = saved.select(*key, F.col("avg_aqi").alias("saved_avg"), F.lit(True).alias("was_saved"))
+    right = recomputed.select(*key, F.col("avg_aqi").alias("recomputed_avg"), F.lit(True).alias("was_recomputed"))
+    status = (
+        F.when(F.col("was_recomputed").isNull(), F.lit("only_saved"))
+        .when(F.col("was_saved").isNull(), F.lit("only_recomputed"))
+        .when(F.col("saved_avg").eqNullSafe(F.col("recomputed_avg")), F.lit("equal"))
+        .otherwise(F.lit("different"))
+    )
+    return left.join(right, key, "full").select(*key, "saved_avg", "recomputed_avg", status.alias("status"))

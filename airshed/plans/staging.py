@@ -6,7 +6,9 @@ what a report job writes grows with counties and days, not with readings.
 :func:`store_file_counts` does the same per landed file.  :func:`stage_lines`
 stores every typed reading, for the readings table itself.
 
-All three keep malformed lines untouched in the same table, as rows of kind
+Other jobs store other aggregates in the same way.
+
+All of them keep malformed lines untouched in the same table, as rows of kind
 ``quarantine`` with file, line number and landing time.  The written table
 cuts the lineage back to the raw files.
 """
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.calendar import local_date, local_time
+from airshed.functions.calendar import calendar_year, in_common_years, local_date, local_time, week_number
 from airshed.operators.means import sum_columns
 from airshed.sources.landing import validate_lines
 
@@ -110,3 +112,42 @@ def store_file_counts(lines: DataFrame, path: str) -> DataFrame:
     keys = [F.col("source_file"), F.col("landed_at"), *_if_malformed("line_no", "line")]
     stored = _store_aggregate(validate_lines(lines), keys, [], path)
     return stored.select("source_file", "landed_at", (F.col("kind") == "reading").alias("accepted"), "n_lines")
+
+
+def store_daily_maxima(lines: DataFrame, path: str) -> DataFrame:
+    """Validate ``lines`` and replace ``path`` with each county's daily AQI and quarantine.
+
+    Returns ``county, date, aqi``, the highest reading of each UTC day in the
+    years 1 to 9999.
+    """
+    validated = validate_lines(lines)
+    dated = validated.where(~F.col("accepted") | in_common_years("epoch_ms")).withColumn(
+        "date", F.when(F.col("accepted"), local_date("epoch_ms"))
+    )
+    keys = [F.col("county"), F.col("date"), *_if_malformed(*QUARANTINE_COLUMNS)]
+    stored = _store_aggregate(dated, keys, [F.max("aqi").alias("aqi")], path)
+    return stored.where(F.col("kind") == "reading").select("county", "date", "aqi")
+
+
+def store_weekly_landings(lines: DataFrame, path: str) -> DataFrame:
+    """Validate ``lines`` and replace ``path`` with what each landing brought to each week, and quarantine.
+
+    Returns ``county, week, year, landed_at, n_readings, aqi_sum``.
+    """
+    ok = F.col("accepted")
+    date = F.when(ok, local_date("epoch_ms"))
+    keyed = validate_lines(lines).select(
+        "*", week_number(date).alias("week"), calendar_year(date).alias("year"), F.when(ok, F.col("landed_at")).alias("landed")
+    )
+    keys = [F.col("county"), F.col("week"), F.col("year"), F.col("landed"), *_if_malformed(*QUARANTINE_COLUMNS)]
+    sums = [F.count("aqi").alias("n_readings"), F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum")]
+    stored = _store_aggregate(keyed, keys, sums, path).where(F.col("kind") == "reading")
+    return stored.select("county", "week", "year", F.col("landed").alias("landed_at"), "n_readings", "aqi_sum")
+
+
+def quarantined(spark: SparkSession, path: str, kind: str = "kind") -> DataFrame:
+    """Malformed lines kept in the table stored at ``path``: ``source_file, line_no, landed_at, line``.
+
+    ``kind`` names the column that tells them from the table's other rows.
+    """
+    return spark.read.parquet(path).where(F.col(kind) == "quarantine").select(*QUARANTINE_COLUMNS)

@@ -19,14 +19,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def archive_readings(archive: DataFrame) -> DataFrame:
+def archive_readings(archive: DataFrame, *more: str) -> DataFrame:
     """``county, aqi, epoch_ms`` of the rows where all three are non-NULL.
 
-    The NULL checks reach the Parquet scan as pushed filters, and only the
-    three columns are read.
+    ``more`` names further columns to keep, which may be NULL.  The NULL checks
+    reach the Parquet scan as pushed filters, and only these columns are read.
     """
     present = F.col("county").isNotNull() & F.col("aqi").isNotNull() & F.col("epoch_ms").isNotNull()
-    return archive.select(*READING_COLUMNS).where(present)
+    return archive.select(*READING_COLUMNS, *more).where(present)
 
 
 def load_archive_readings(spark: SparkSession, path: str) -> DataFrame:

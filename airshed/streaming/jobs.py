@@ -146,3 +146,27 @@ def redelivered_files_stream(
         return None
     query.awaitTermination()
     return ls.redelivered_so_far(spark, folder)
+
+
+def repeated_readings_stream(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    available_now: bool = True,
+    compact: bool = False,
+    state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame | None:
+    """Keep the readings that land more than once current; returns ``county, aqi, epoch_ms, copies, files``.
+
+    Reads line files.  Malformed lines are set aside by the staging stream.
+    """
+    run_streams(spark, landing, folder, None, available_now=available_now, max_files_per_trigger=max_files_per_trigger)
+    readings = ls.staged_readings_stream(spark, folder, max_files_per_trigger)
+    query = ls.start_repeats_stream(readings, folder, available_now, state_partitions)
+    if not available_now:
+        return None
+    query.awaitTermination()
+    if compact:
+        ls.compact_changes(spark, folder, ls.READING_KEY)
+    return ls.current_repeats(spark, folder)

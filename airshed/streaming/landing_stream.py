@@ -20,6 +20,9 @@ survives restarts through its checkpoint:
   partition, so a batch replayed after a crash is not counted twice.
   :func:`current_sums` reads the latest row per key, starting from the
   newest snapshot written by :func:`compact_changes`.
+* :func:`start_repeats_stream` keeps, per reading, how often and in how many
+  files it has landed, and writes the repeated ones to the same kind of
+  changelog.
 * :func:`start_redelivery_stream` fingerprints each batch's files and
   matches them with every file seen before.
 
@@ -37,7 +40,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airshed.functions.calendar import (
     calendar_year,
@@ -90,6 +93,21 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
+def _start_with_state(
+    writer: DataStreamWriter, session: SparkSession, available_now: bool, state_partitions: int | None
+) -> StreamingQuery:
+    if state_partitions is None:
+        return _trigger(writer, available_now).start()
+    # A stream runs on its own copy of the session, taken at start, so the
+    # setting only needs to hold while the stream starts.
+    previous = session.conf.get("spark.sql.shuffle.partitions")
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        session.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_sums_stream(
     lines: DataFrame,
     folder: str,
@@ -127,17 +145,52 @@ def start_sums_stream(
         .foreachBatch(write_changes)
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
-    if state_partitions is None:
-        return _trigger(writer, available_now).start()
-    # A stream runs on its own copy of the session, taken at start, so the
-    # setting only needs to hold while the stream starts.
-    session = lines.sparkSession
-    previous = session.conf.get("spark.sql.shuffle.partitions")
-    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return _trigger(writer, available_now).start()
-    finally:
-        session.conf.set("spark.sql.shuffle.partitions", previous)
+    return _start_with_state(writer, lines.sparkSession, available_now, state_partitions)
+
+
+READING_KEY = ("county", "aqi", "epoch_ms")
+
+
+def start_repeats_stream(
+    readings: DataFrame,
+    folder: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a stream that counts copies and files of every reading into ``folder``.
+
+    ``readings`` is a stream of ``county, aqi, epoch_ms, source_file``.  Every
+    row counts as a copy; the first row that a file has of a reading also
+    counts as a file, which a streaming deduplication remembers, so a file
+    spread over several batches counts once.  Without a watermark a second
+    copy is noticed however late it lands; state grows with distinct readings.
+
+    Only readings with more than one copy are written, with their new totals,
+    to ``folder/changes``; :func:`current_sums` reads the latest per reading.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    copies = readings.select(*READING_KEY, one.alias("copy"), none.alias("file"))
+    files = readings.dropDuplicates([*READING_KEY, "source_file"]).select(
+        *READING_KEY, none.alias("copy"), one.alias("file")
+    )
+    counted = copies.unionByName(files).groupBy(*READING_KEY).agg(
+        F.sum("copy").alias("copies"), F.sum("file").alias("files")
+    )
+
+    def write_repeats(batch: DataFrame, batch_id: int) -> None:
+        batch.where("copies > 1").write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
+
+    writer = (
+        counted.writeStream.outputMode("update")
+        .foreachBatch(write_repeats)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+    )
+    return _start_with_state(writer, readings.sparkSession, available_now, state_partitions)
+
+
+def current_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """``county, aqi, epoch_ms, copies, files`` of every reading that has landed more than once."""
+    return current_sums(spark, folder, READING_KEY)
 
 
 STAGED_STREAM_SCHEMA = (
@@ -187,12 +240,12 @@ def staged_readings_stream(
     folder: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the readings a staging stream has committed: ``county, aqi, epoch_ms``."""
+    """A stream of the readings a staging stream has committed: ``county, aqi, epoch_ms, source_file``."""
     reader = spark.readStream.schema(STAGED_STREAM_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     staged = reader.parquet(f"{folder}/staged")
-    return staged.where(F.col("kind") == "reading").select("county", "aqi", "epoch_ms")
+    return staged.where(F.col("kind") == "reading").select("county", "aqi", "epoch_ms", "source_file")
 
 
 def start_text_quarantine_stream(
