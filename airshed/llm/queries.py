@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import (
+    byte_network,
     context_trees,
     decontamination,
+    fill_in_middle,
     licenses,
     line_dedup,
     near_copies,
     packing,
+    periodic_runs,
     quality,
     sharding,
     token_counts,
@@ -81,3 +84,56 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that came before in the corpus."""
     docs = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return docs.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digests of every document rearranged for filling in its middle."""
+    digests = fill_in_middle.restored_digests(
+        fill_in_middle.output_pieces(read_table(spark, data_dir, "documents"))
+    )
+    return digests.select(
+        "doc_id",
+        F.col("n_words").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "output_sha256",
+        "restored_sha256",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's quality score of every document; a fifth of all ids is never learned from."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scores = byte_network.score_quality(docs, byte_network.fit(docs, labels.where(~held_out)))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs, the most repeated run, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    ranked = F.transform(
+        "runs",
+        lambda r: F.struct(
+            (-r["length"] / r["period"]).alias("order"),
+            r["start"].alias("start"),
+            r["period"].alias("period"),
+            r["length"].alias("length"),
+        ),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    most = found.withColumn("most", F.array_min(ranked))
+    length, period = F.col("most.length"), F.col("most.period")
+    return most.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("most.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", length * 1000, period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
