@@ -7,9 +7,10 @@ agree in a register with the probability of their weighted Jaccard similarity.
 Points come in order of time, so only the first few of each process are made.
 Texts that agree in a whole band of registers are compared exactly. Where very
 many share a band, a few leading texts are compared with all others. This links
-most copies, and only texts that no chain connects yet go on: they meet again if
-they agree in a second band, and more texts lead in every further pass until
-none is left to compare.
+most copies. Texts of such bands that no chain connects yet meet again by their
+rarest shingles: two similar texts always share one among the first of them, and
+few others do. Where many share even such a shingle, those with the fewest
+shingles of their own lead, pass by pass, until nothing is left to compare.
 
 Equal texts form one class before anything is compared. A null text belongs to
 no class and stays alone; texts without words count as equal to each other. A
@@ -19,12 +20,13 @@ read.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.components import connected_components
@@ -41,6 +43,8 @@ ALL_PAIRS = 32
 LEADERS = 4
 # Pairs are small rows but costly to compare, so tasks are cut by their number.
 PAIRS_PER_TASK = 20_000
+# Shingles are ordered by how many fall into the same of these buckets, a table of fixed size.
+RARITY_BUCKETS = 1 << 18
 # Document ids that may be broadcast, about 20 MB.
 BROADCAST_IDS = 1_000_000
 
@@ -163,45 +167,90 @@ def _similar(threshold: float):
     return run
 
 
-def _candidates(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare in every band group, and the members that stay open after that.
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's texts fall into each bucket."""
+    seen = np.zeros(RARITY_BUCKETS, np.int64)
+    for batch in batches:
+        for bag in batch.column("bag"):
+            np.add.at(seen, np.frombuffer(bag.as_buffer(), np.uint64) % np.uint64(RARITY_BUCKETS), 1)
+    used = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["bucket", "n"])
+
 
-    ``members`` has ``band, id, component``. Only texts of different components
-    are paired. A small group gives all its pairs. In a large one, ``leaders``
-    texts of its smallest components lead: they are compared with all texts of
-    other components and then leave the group, since nothing about them is open
-    any more.
+def _rarest(counts, threshold: float):
+    """The shingles of each text, from rare to common, of which a similar text must share one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = counts.value
+        for batch in batches:
+            sizes, kept = [], []
+            for bag in batch.column("bag"):
+                items = np.frombuffer(bag.as_buffer(), np.uint64)
+                order = np.lexsort((items, seen[items % np.uint64(RARITY_BUCKETS)]))
+                sizes.append(len(items))
+                kept.append(items[order[: len(items) - math.ceil(threshold * len(items) - 1e-9) + 1]].view(np.int64))
+            arrays = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "size", "items"])
+
+    return run
+
+
+def _by_rare_shingles(ids: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``band, id, size, place``: texts grouped anew, each ``band`` being a rare shingle of its texts.
+
+    ``place`` counts the rarer shingles of the text, out of ``size``.
     """
+    bags = stored(_bags_of(ids, texts), "open-texts")
+    buckets = bags.select("bag").mapInArrow(_count_buckets, "bucket long, n long")
+    totals = buckets.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
+    counts[totals.column("bucket").to_numpy()] = totals.column("n").to_numpy()
+    counts = ids.sparkSession.sparkContext.broadcast(counts)
+    rare = bags.mapInArrow(_rarest(counts, threshold), "id long, size long, items array<long>")
+    return rare.select(F.posexplode("items").alias("place", "band"), "id", "size").select("band", "id", "size", "place")
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """Whether two texts can share enough shingles, if the one they meet by is the first they share."""
+    left, right = (F.col(f"{side}.size") - F.col(f"{side}.place") for side in ("x", "y"))
+    needed = (F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold))
+    return F.least(left, right) >= needed - 1e-6
+
+
+def _candidates(members: DataFrame, leaders: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare in every group, and the members that stay open after that.
+
+    ``members`` has ``band, id, component, size, place``. Only texts of
+    different components are paired. A small group gives all its pairs. In a
+    large one, ``leaders`` texts lead: they are compared with all texts of other
+    components and then leave the group, since nothing about them is open any
+    more. Of two similar texts the smaller one has their shared shingle early,
+    so only such texts need to lead, and a group without any is settled.
+    """
+    early = F.col("place") <= F.col("size") * (1 - 2 * threshold / (1 + threshold)) + 1e-6
+    members = members.withColumn("early", early)
     groups = members.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")
+        F.count("*").alias("n"),
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+        F.max("early").alias("open"),
     )
-    sized = members.join(groups.where("least != most").select("band", "n"), "band")
-    sized = stored(sized.select("band", "id", "component", "n"), "band-groups")
+    sized = members.join(groups.where("least != most AND open").select("band", "n"), "band")
+    sized = stored(sized, "groups")
     small, large = sized.where(F.col("n") <= ALL_PAIRS), sized.where(F.col("n") > ALL_PAIRS)
-    in_component = large.groupBy("band", "component").agg(F.count("*").alias("size"))
-    order = Window.partitionBy("band").orderBy("size", "component", "id")
-    leading = large.join(in_component, ["band", "component"]).withColumn("k", F.row_number().over(order))
-    leading = stored(leading.where(F.col("k") <= leaders).select("band", "id", "component"), "leading-texts")
-    lead = leading.select("band", F.col("id").alias("a"), F.col("component").alias("of"))
-    by_leader = large.join(lead, "band").where("component != of").select("a", F.col("id").alias("b"))
-    other = small.select("band", F.col("id").alias("b"), F.col("component").alias("of"))
-    by_pair = small.withColumnRenamed("id", "a").join(other, "band").where("a < b AND component != of").select("a", "b")
-    rest = large.join(leading.select("band", "id"), ["band", "id"], "left_anti").select("band", "id")
-    pairs = by_pair.union(by_leader.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
-    return pairs, rest
-
-
-def _finer(rest: DataFrame) -> DataFrame:
-    """Large groups split by a second band: texts now meet if they agree in two bands.
-
-    Of all pairs of a text's bands a half is used, chosen by hash, so that all
-    texts use the same ones. Texts at the threshold agree in about eight bands
-    and miss each other here in one of 300 cases, more similar ones far less.
-    """
-    bands = rest.groupBy("id").agg(F.collect_set("band").alias("bands"))
-    first = bands.select("id", "bands", F.explode("bands").alias("x"))
-    both = first.select("id", "x", F.explode("bands").alias("y")).where("x < y")
-    return both.select(F.xxhash64("x", "y").alias("band"), "id").where("pmod(band, 2) = 0")
+    # Texts with few rarer shingles of their own are nearest to the others.
+    in_component = large.groupBy("band", "component").agg(F.count("*").alias("texts"))
+    order = Window.partitionBy("band").orderBy(F.try_divide("place", "size"), "texts", "component", "id")
+    leading = large.where("early").join(in_component, ["band", "component"]).withColumn("k", F.row_number().over(order))
+    leading = stored(leading.where(F.col("k") <= leaders).select(*members.columns), "leading-texts")
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+    apart = apart & _may_be_similar(threshold)
+    by_leader = large.alias("x").join(leading.alias("y"), apart)
+    by_pair = small.alias("x").join(small.alias("y"), apart & (F.col("x.id") < F.col("y.id")))
+    pairs = by_pair.select("x.id", F.col("y.id").alias("other")).union(by_leader.select("x.id", "y.id"))
+    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    rest = large.join(leading.select("band", "id"), ["band", "id"], "left_anti")
+    return pairs, rest.select("band", "id", "size", "place")
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -222,38 +271,58 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = texts.mapInArrow(_bands, "doc_id long, bands array<long>")
     signed = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     bands = stored(signed.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id")), "bands")
-    groups, leaders = bands.withColumn("component", F.col("id")), LEADERS
+    # Texts that meet in a band may be similar whatever their sizes.
+    whole = F.lit(0).cast("long")
+    groups = bands.select("band", "id", whole.alias("size"), whole.alias("place"), F.col("id").alias("component"))
+    leaders = LEADERS
     compared = links = None
     while True:
-        pairs, rest = _candidates(groups, leaders)
+        pairs, rest = _candidates(groups, leaders, threshold)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         found = stored(_verified(pairs, texts, threshold), "links")
-        compared = pairs if compared is None else compared.union(pairs)
+        rest = stored(rest, "open-groups")
         if links is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             named = connected_components(links)
-        rest = stored(rest, "open-groups")
         if rest.isEmpty():
             break
-        rest = _finer(rest) if leaders == LEADERS else rest
-        groups = rest.join(named, F.col("id") == F.col("node"), "left").select(
-            "band", "id", F.coalesce("component", "id").alias("component")
-        )
-        leaders *= 8
+        if compared is None:
+            rest = stored(_by_rare_shingles(_still_apart(rest, named), texts, threshold), "rare-shingles")
+        leaders *= 16
+        compared = pairs if compared is None else compared.union(pairs)
+        groups = _in_components(rest, named)
     return members.join(named, F.col("copy_of") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "copy_of").alias("class_id")
     )
 
 
+def _in_components(members: DataFrame, named: DataFrame) -> DataFrame:
+    return members.join(named, F.col("id") == F.col("node"), "left").drop("node").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+
+
+def _still_apart(members: DataFrame, named: DataFrame) -> DataFrame:
+    """``doc_id`` of the texts in groups that no chain of links holds together yet."""
+    placed = _in_components(members, named)
+    groups = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return placed.join(groups.where("least != most"), "band", "left_semi").select(F.col("id").alias("doc_id")).distinct()
+
+
+def _bags_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc_id, bag`` of the texts with the given ids."""
+    ids = stored(ids, "compared-ids")
+    wanted = broadcast_if_small(ids, ids.count(), BROADCAST_IDS)
+    texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return texts.mapInArrow(_bags, "doc_id long, bag binary")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    needed = stored(needed, "compared-ids")
-    wanted = broadcast_if_small(needed, needed.count(), BROADCAST_IDS)
-    texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    bags = stored(texts.mapInArrow(_bags, "doc_id long, bag binary"), "compared-texts")
+    bags = stored(_bags_of(needed, texts), "compared-texts")
     left = bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("left"))
     right = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("right"))
     pairs = pairs.repartition(1 + pairs.count() // PAIRS_PER_TASK)

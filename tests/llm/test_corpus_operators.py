@@ -227,6 +227,29 @@ def test_pairs_within_a_large_group_of_alike_texts_are_found(spark):
     assert {r["doc_id"]: r["class_id"] for r in grouped.collect()} == {i: i - i % 2 for i in range(120)}
 
 
+def test_hundreds_of_texts_around_the_threshold_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    common = prose(12, 150).split()
+    texts = []
+    for i in range(400):
+        # Made-up variants of one text: own endings of different length, and some edits.
+        words = common + (f"own{i // 3} " * int(rng.integers(5, 45))).split()
+        for at in rng.integers(0, 150, int(rng.integers(0, 4))):
+            words[at] = f"edit{rng.integers(0, 9)}"
+        texts.append(" ".join(words))
+    bags = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    name = list(range(400))
+    for a, b in combinations(range(400), 2):
+        shared = (bags[a] & bags[b]).total()
+        if name[a] != name[b] and shared >= 0.8 * (bags[a].total() + bags[b].total() - shared):
+            old, new = max(name[a], name[b]), min(name[a], name[b])
+            name = [new if x == old else x for x in name]
+    assert 20 < len(set(name)) < 380
+    rows = near_copies.group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r["doc_id"]: r["class_id"] for r in rows.collect()}
+    assert found == dict(enumerate(name))
+
+
 def test_chat_round_trip_and_turn_order(spark):
     import hashlib
 
