@@ -150,7 +150,8 @@ def byte_log_probabilities(grams: DataFrame) -> DataFrame:
     # From the shortest context down: what is settled so far, and the weight left for longer contexts.
     known = levels.pop().select("node", (F.col("own") * chance).alias("p"), (1 - F.col("own")).alias("left"))
     for depth in range(1, DEPTH + 1):
-        above = known.withColumnsRenamed({"node": "_up", "p": "_p", "left": "_left"})
+        # Stored levels look small to Spark, as they compress well; merging never holds one in memory.
+        above = known.withColumnsRenamed({"node": "_up", "p": "_p", "left": "_left"}).hint("merge")
         known = (
             levels.pop()
             .join(above, F.col("node").bitwiseAND((1 << 8 * depth) - 1) == F.col("_up"))
@@ -161,7 +162,7 @@ def byte_log_probabilities(grams: DataFrame) -> DataFrame:
             )
         )
     taken = F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return decisions.join(known, "node").groupBy("key").agg(F.sum(F.log10(taken)).alias("log10"))
+    return decisions.join(known.hint("merge"), "node").groupBy("key").agg(F.sum(F.log10(taken)).alias("log10"))
 
 
 class ByteModel:
@@ -274,7 +275,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     n = F.coalesce("n", F.lit(0))
     rare = (
         scored.select("row", F.explode("rare").alias("key"))
-        .join(seen, "key", "left")
+        .join(seen.hint("merge"), "key", "left")
         .groupBy("row")
         .agg(F.sum(F.log10(n + 0.5) - floor).alias("_base"), F.count("n").alias("_known"))
     )
