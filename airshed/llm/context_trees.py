@@ -96,7 +96,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found.update(text)
         codes, sizes = _contexts([b" ".join(text) + END for text in texts])
         codes, n = np.unique(codes * 2 + np.repeat(trained, sizes), return_counts=True)
-        keys = np.array([word_key(word) for word in found] + [word_key(END)], dtype=np.int64)
+        keys = np.array([*map(KEYS.__getitem__, found), KEYS[END]], dtype=np.int64)
         counts = np.array([*found.values(), trained.sum()], dtype=np.int64)
         for is_word, key, value in ((True, keys, counts), (False, codes >> 1, n * (codes & 1))):
             kind = pa.array(np.full(len(key), is_word))
@@ -209,16 +209,16 @@ def _score(model, frequent, total: int, distinct: int):
         part, counts = ByteModel(*model.value), frequent.value
         rows = count(TaskContext.get().partitionId() << 40)
         floor = math.log10(total + 0.5 * (distinct + 1))
-        logs = {word: math.log10(n + 0.5) - floor for word, n in counts.items()}
+        logs = FrequentLogs({key: math.log10(n + 0.5) - floor for key, n in counts.items()})
         for ids, texts in _chunks(batches):
             codes, sizes = _contexts([b" ".join(text) + END for text in texts])
             scores = np.add.reduceat(part.of(codes).astype(np.float64), np.cumsum(sizes) - sizes)
             out: list[list] = [[] for _ in range(8)]
             for doc_id, text, score in zip(ids, texts, scores.tolist(), strict=True):
-                keys = [*map(KEYS.__getitem__, text), KEYS[END]]
-                rare = [key for key in keys if key not in logs]
-                known = [logs[key] for key in keys if key in logs]
-                row = (next(rows), doc_id, held_out(doc_id), len(keys), len(known), math.fsum(known), score, rare)
+                logs.rare = rare = []
+                base = math.fsum(map(logs.__getitem__, (*text, END)))
+                n = len(text) + 1
+                row = (next(rows), doc_id, held_out(doc_id), n, n - len(rare), base, score, rare)
                 for column, value in zip(out, row, strict=True):
                     column.append(value)
             kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
@@ -241,6 +241,23 @@ class _Keys(dict):
 KEYS = _Keys()
 
 
+class FrequentLogs(dict):
+    """Log probabilities of frequent words; any other word counts 0 and its key goes to ``rare``."""
+
+    def __init__(self, by_key: dict[int, float]):
+        super().__init__()
+        self.by_key = by_key
+        self.rare: list[int] = []
+
+    def __missing__(self, word: bytes) -> float:
+        key = KEYS[word]
+        if key in self.by_key:
+            value = self[word] = self.by_key[key]
+            return value
+        self.rare.append(key)
+        return 0.0
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document.
 
