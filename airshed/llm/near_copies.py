@@ -195,19 +195,23 @@ def _rarest(counts, threshold: float):
     return run
 
 
-def _by_rare_shingles(ids: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """``band, id, size, place``: texts grouped anew, each ``band`` being a rare shingle of its texts.
+def _by_rare_shingles(open_texts: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``band, id, component, size, place``: texts grouped anew, each ``band`` being a rare shingle of its texts.
 
-    ``place`` counts the rarer shingles of the text, out of ``size``.
+    ``open_texts`` has ``doc_id, component``. ``place`` counts the rarer
+    shingles of the text, out of ``size``.
     """
-    bags = stored(_bags_of(ids, texts), "open-texts")
+    open_texts = stored(open_texts, "open-ids")
+    bags = stored(_bags_of(open_texts.select("doc_id"), texts), "open-texts")
     buckets = bags.select("bag").mapInArrow(_count_buckets, "bucket long, n long")
     totals = buckets.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(RARITY_BUCKETS, np.int64)
     counts[totals.column("bucket").to_numpy()] = totals.column("n").to_numpy()
-    counts = ids.sparkSession.sparkContext.broadcast(counts)
+    counts = texts.sparkSession.sparkContext.broadcast(counts)
     rare = bags.mapInArrow(_rarest(counts, threshold), "id long, size long, items array<long>")
-    return rare.select(F.posexplode("items").alias("place", "band"), "id", "size").select("band", "id", "size", "place")
+    placed = rare.join(open_texts.withColumnRenamed("doc_id", "id"), "id")
+    each = placed.select("id", "component", "size", F.posexplode("items").alias("place", "band"))
+    return each.select("band", "id", "component", "size", "place")
 
 
 def _may_be_similar(threshold: float) -> Column:
@@ -250,7 +254,7 @@ def _candidates(members: DataFrame, leaders: int, threshold: float) -> tuple[Dat
     pairs = by_pair.select("x.id", F.col("y.id").alias("other")).union(by_leader.select("x.id", "y.id"))
     pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     rest = large.join(leading.select("band", "id"), ["band", "id"], "left_anti")
-    return pairs, rest.select("band", "id", "size", "place")
+    return pairs, rest.select("band", "id", "component", "size", "place")
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -283,32 +287,37 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         pairs = stored(pairs, "pairs")
         found = stored(_verified(pairs, texts, threshold), "links")
         rest = stored(rest, "open-groups")
-        if links is None or not found.isEmpty():
+        linked = not found.isEmpty()
+        if links is None or linked:
             links = found if links is None else links.union(found)
             named = connected_components(links)
         if rest.isEmpty():
             break
         if compared is None:
-            rest = stored(_by_rare_shingles(_still_apart(rest, named), texts, threshold), "rare-shingles")
+            groups = stored(_by_rare_shingles(_still_apart(rest, named), texts, threshold), "rare-shingles")
+        else:
+            groups = _renamed(rest, named) if linked else rest
         leaders *= 16
         compared = pairs if compared is None else compared.union(pairs)
-        groups = _in_components(rest, named)
     return members.join(named, F.col("copy_of") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "copy_of").alias("class_id")
     )
 
 
-def _in_components(members: DataFrame, named: DataFrame) -> DataFrame:
-    return members.join(named, F.col("id") == F.col("node"), "left").drop("node").withColumn(
-        "component", F.coalesce("component", "id")
-    )
+def _renamed(members: DataFrame, named: DataFrame) -> DataFrame:
+    """The members with the component that each text belongs to by now."""
+    ids = members.select("id").distinct().join(named, F.col("id") == F.col("node"))
+    now = ids.select("id", F.col("component").alias("now"))
+    placed = members.join(now, "id", "left").withColumn("component", F.coalesce("now", "component"))
+    return placed.drop("now")
 
 
 def _still_apart(members: DataFrame, named: DataFrame) -> DataFrame:
-    """``doc_id`` of the texts in groups that no chain of links holds together yet."""
-    placed = _in_components(members, named)
+    """``doc_id, component`` of the texts in groups that no chain of links holds together yet."""
+    placed = _renamed(members, named)
     groups = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    return placed.join(groups.where("least != most"), "band", "left_semi").select(F.col("id").alias("doc_id")).distinct()
+    apart = placed.join(groups.where("least != most"), "band", "left_semi")
+    return apart.select(F.col("id").alias("doc_id"), "component").distinct()
 
 
 def _bags_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
