@@ -83,3 +83,29 @@ def weekly_fields(line: Column | str) -> dict[str, Column]:
         "year": F.when(accepted, year),
         "avg_aqi": F.when(accepted, avg_aqi),
     }
+
+
+def repaired_line(line: Column | str) -> Column:
+    """A reading line with slips of writing mended, and nothing guessed.
+
+    Semicolons become commas, white space around every field goes, and so do
+    the zero decimals of an AQI (``45.0``).
+    """
+    fields = F.split(F.translate(_col(line), ";", ","), ",")
+    trimmed = F.transform(fields, lambda field: F.btrim(field, F.lit(" \t\r")))
+    return F.array_join(
+        F.transform(
+            trimmed,
+            lambda field, i: F.when(i == 1, F.regexp_replace(field, r"\A([+-]?[0-9]+)\.0+\z", "$1")).otherwise(field),
+        ),
+        ",",
+    )
+
+
+def line_problem(line: Column | str) -> Column:
+    """What keeps a rejected reading line from being one: ``fields``, ``aqi`` or ``time``."""
+    text = _col(line)
+    # Trailing empty fields don't count.
+    n_fields = F.size(F.split(F.regexp_replace(text, r",+\z", ""), ","))
+    aqi = _checked_number(F.get(F.split(text, ",", 4), 1), "int")
+    return F.when(n_fields < 3, "fields").when(aqi.isNull(), "aqi").otherwise("time")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import calendar_year, in_common_years, local_date
-from airshed.operators import air_days, means, sites, trends
+from airshed.operators import air_days, means, profiles, sites, trends
 from airshed.plans.archive import archive, table_path
 from airshed.plans.feed import reading_lines
 from airshed.plans.staging import store_daily_maxima
@@ -68,3 +68,11 @@ def county_trends(
     """Whether each county's air gets better or worse from ``first_year`` to ``last_year``, and how fast."""
     dated = archive(spark, data_dir).select("county", calendar_year(local_date("epoch_ms")).alias("year"), "aqi")
     return trends.county_trends(means.mean_by(dated, "county", "year"), first_year, last_year)
+
+
+def county_groups(spark: SparkSession, data_dir: str, k: int = 8, output: str | None = None) -> DataFrame:
+    """Counties in ``k`` groups by the course of their AQI over the months: ``county, group_no, distance``."""
+    path = f"{output or job_folder(spark, 'county_groups', data_dir)}/profiles"
+    dated = archive(spark, data_dir).select("county", F.month(local_date("epoch_ms")).alias("m"), "aqi")
+    write_table(profiles.monthly_profiles(means.mean_by(dated, "county", "m")), path)
+    return profiles.group_profiles(spark.read.parquet(path), k)
