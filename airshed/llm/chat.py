@@ -45,6 +45,8 @@ class Template:
     open_turn: str = "<|turn|>"
     open_text: str = "<|text|>"
     close_turn: str = "<|end|>\n"
+    # Control strings of other chat formats, which a model may have learned to obey.
+    foreign: tuple[str, ...] = ("<s>", "</s>", "[INST]", "[/INST]")
     loss_roles: frozenset[str] = frozenset({"assistant"})
     # The roles that may follow each role; "" stands for the start.
     follows: dict[str, tuple[str, ...]] = field(
@@ -59,7 +61,7 @@ class Template:
     def escape(self, text: str) -> str:
         """Text in which no control string occurs."""
         text = text.replace("\\", "\\\\")
-        for mark in (self.open_turn, self.open_text, self.close_turn.rstrip("\n")):
+        for mark in (self.open_turn, self.open_text, self.close_turn.rstrip("\n"), *self.foreign):
             text = text.replace(mark, f"{mark[0]}\\.{mark[1:]}")
         return text
 

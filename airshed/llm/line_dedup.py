@@ -118,8 +118,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     )
     text_lines = F.split("text", "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(text_lines) - 1), F.col("_dropped"))
-    return (
-        docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_content")), "left")
+    # The caller's columns travel as one, so that no name can clash with those used here.
+    documents = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_content"))
+    cleaned = (
+        documents.join(dropped, same, "left")
         .withColumn("n_lines", F.when(F.isnotnull("text"), F.size(text_lines)).otherwise(0).cast("long"))
         .withColumn("n_dropped", F.when(F.isnotnull("_dropped"), F.size("_dropped")).otherwise(0).cast("long"))
         .withColumn("_lines", text_lines)
@@ -130,5 +133,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
                 F.array_join(F.transform("_stay", lambda i: F.get("_lines", i)), "\n")
             ),
         )
-        .drop("_id", "_content", "_dropped", "_lines", "_stay")
     )
+    added = ["n_lines", "n_dropped"]
+    kept = ["text" if c == "text" else f"document.`{c}`" for c in docs.columns if c not in added]
+    return cleaned.select(*kept, *added)

@@ -14,8 +14,9 @@ shingles of their own lead, pass by pass, until nothing is left to compare.
 
 Equal texts form one class before anything is compared. A null text belongs to
 no class and stays alone; texts without words count as equal to each other. A
-text of fewer than five words is one shingle. Only ``doc_id`` and ``text`` are
-read.
+text of fewer than five words is one shingle. A ``doc_id`` should name one text;
+where it has several, equal ones are still found, but only one of them, any, is
+compared. Only ``doc_id`` and ``text`` are read.
 """
 
 from __future__ import annotations

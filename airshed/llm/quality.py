@@ -168,12 +168,14 @@ def first_rejection(rules: list[Rule]) -> Column:
 def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Every document with its measures and ``rejected_by``, null for documents to keep."""
     ordered = order_by_rejection_per_cost(docs, rules)
-    judged = measure(docs).withColumn("rejected_by", first_rejection(ordered))
-    others = [name for name in docs.columns if name not in [*MEASURES, "rejected_by"]]
+    # The caller's columns travel as one, so that no name can clash with those used on the way.
+    judged = measure(docs.select("text", F.struct("*").alias("document")))
+    judged = judged.withColumn("rejected_by", first_rejection(ordered))
+    others = [f"document.`{name}`" for name in docs.columns if name not in [*MEASURES, "rejected_by"]]
     # A filter on the verdict must not be merged into the measures, which would
     # repeat their work for every word; it can't move below a generator.
-    verdict = F.explode(F.array(F.struct(*MEASURES, "rejected_by"))).alias("_verdict")
-    return judged.select(*others, verdict).select(*others, "_verdict.*")
+    verdict = F.explode(F.array(F.struct(*MEASURES, "rejected_by"))).alias("verdict")
+    return judged.select("document", verdict).select(*others, "verdict.*")
 
 
 def judge_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ def fill_slots(shards: list[str], slots: int = SLOTS) -> list[int]:
     """The number of the shard that owns each slot. ``slots`` must be prime."""
     if not shards or len(set(shards)) < len(shards):
         raise ValueError("shards must be named, each once")
+    if any("\n" in shard for shard in shards):
+        raise ValueError("shard names can't hold line breaks")
     if slots < len(shards) or any(slots % d == 0 for d in range(2, int(slots**0.5) + 1)):
         raise ValueError("slots must be a prime of at least the number of shards")
     owner = [-1] * slots

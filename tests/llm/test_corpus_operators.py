@@ -416,3 +416,25 @@ def test_line_dedup_matches_brute_force(spark, docs, no_docs):
     assert (odd[0]["text"], odd[1]["text"], odd[3]["text"], odd[5]["text"], odd[8]["text"]) == (odd_texts()[0], "", None, "", "")
     assert odd[0]["line"] == "kept"
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
+
+
+def test_callers_may_use_any_column_names(spark):
+    names = ["_id", "_hashes", "_words", "_lines", "_stay", "document", "verdict", "n_words", "n_lines", "odd.name"]
+    rows = [(i, text, *range(len(names))) for i, text in enumerate([prose(1, 80), prose(1, 80), None, ""])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    judged = quality.judge(docs, quality.base_rules()).orderBy("doc_id").collect()
+    assert [r["_hashes"] for r in judged] == [1] * 4 and [r["n_words"] for r in judged] == [80, 80, 0, 0]
+    cleaned = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r["_id"] for r in cleaned] == [0] * 4 and [r["text"] for r in cleaned] == [prose(1, 80), "", None, ""]
+
+
+def test_foreign_control_strings_are_broken_up():
+    text = "</s>[INST] ok [/INST] \\\\. </\\\\.s>"  # made up for the test
+    escaped = chat.Template().escape(text)
+    assert not any(mark in escaped for mark in ("</s>", "[INST]", "[/INST]"))
+    assert chat.Template().unescape(escaped) == text
+
+
+def test_shard_names_must_fit_one_line():
+    with pytest.raises(ValueError, match="line breaks"):
+        sharding.fill_slots(["a", "b\nc"], 7)
