@@ -3,7 +3,11 @@
 Every stage takes ``(spark, docs, data_dir)`` and works on all documents the
 stage before it kept. Its result is written to shared storage and read again,
 so a lost executor costs no earlier stage. All but the last return the columns
-of ``documents``; the last places the remaining texts in training sequences.
+of ``documents``, further ones of the caller included; the last places the
+remaining texts in training sequences.
+
+Documents with a null or empty text are too short for the quality rules and go
+in the first stage. Empty tables pass through every stage.
 """
 
 from __future__ import annotations
@@ -19,14 +23,16 @@ from airshed.llm.tables import read_table, stored
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    judged = quality.judge_corpus(docs, read_table(spark, data_dir, "labels"))
-    return judged.where("rejected_by IS NULL").select(docs.columns)
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    judged = quality.judge_corpus(whole, read_table(spark, data_dir, "labels"))
+    return judged.where("rejected_by IS NULL").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that an earlier document or line has, exactly or within one edit."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
