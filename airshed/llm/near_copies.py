@@ -286,10 +286,12 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
-        found = stored(_verified(pairs, texts, threshold), "links")
         rest = stored(rest, "open-groups")
-        linked = not found.isEmpty()
-        if links is None or linked:
+        linked = False
+        if links is None or not pairs.isEmpty():
+            found = stored(_verified(pairs, texts, threshold), "links")
+            linked = links is None or not found.isEmpty()
+        if linked:
             links = found if links is None else links.union(found)
             named = connected_components(links)
         if rest.isEmpty():
