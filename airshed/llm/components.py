@@ -17,9 +17,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step aggregates before it shuffles, so a node with many links is no
     bottleneck.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
+    rows = 2 * edges.count()
+    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges", rows)
     names = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component"))
-    names = stored(names, "components")
+    names = stored(names, "components", rows)
     while True:
         near = (
             both.join(names, F.col("b") == F.col("node"))
@@ -29,13 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = names.join(near, F.col("node") == F.col("at")).select(
             "node", F.col("component").alias("old"), F.least("component", "near").alias("to")
         )
-        least = stored(least, "components")
+        least = stored(least, "components", rows)
         root = least.select(F.col("node").alias("root"), F.col("to").alias("top"))
         step = stored(
             least.join(root, F.col("to") == F.col("root"), "left").select(
                 "node", "old", F.least("to", F.coalesce("top", "to")).alias("component")
             ),
             "components",
+            rows,
         )
         names = step.select("node", "component")
         if step.where("old != component").isEmpty():

@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -196,19 +197,19 @@ def _rarest(counts, threshold: float):
     return run
 
 
-def _by_rare_shingles(open_texts: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _by_rare_shingles(open_texts: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """``band, id, component, size, place``: texts grouped anew, each ``band`` being a rare shingle of its texts.
 
     ``open_texts`` has ``doc_id, component``. ``place`` counts the rarer
     shingles of the text, out of ``size``.
     """
-    open_texts = stored(open_texts, "open-ids")
-    bags = stored(_bags_of(open_texts.select("doc_id"), texts), "open-texts")
+    open_texts = stored(open_texts, "open-ids", bags.count())
+    bags = bags.join(open_texts.select("doc_id"), "doc_id", "left_semi")
     buckets = bags.select("bag").mapInArrow(_count_buckets, "bucket long, n long")
     totals = buckets.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(RARITY_BUCKETS, np.int64)
     counts[totals.column("bucket").to_numpy()] = totals.column("n").to_numpy()
-    counts = texts.sparkSession.sparkContext.broadcast(counts)
+    counts = bags.sparkSession.sparkContext.broadcast(counts)
     rare = bags.mapInArrow(_rarest(counts, threshold), "id long, size long, items array<long>")
     placed = rare.join(open_texts.withColumnRenamed("doc_id", "id"), "id")
     each = placed.select("id", "component", "size", F.posexplode("items").alias("place", "band"))
@@ -222,8 +223,8 @@ def _may_be_similar(threshold: float) -> Column:
     return F.least(left, right) >= needed - 1e-6
 
 
-def _candidates(members: DataFrame, leaders: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare in every group, and the members that stay open after that.
+def _candidates(members: DataFrame, leaders: int, threshold: float) -> tuple[DataFrame, DataFrame, int]:
+    """Pairs to compare in every group, the members that stay open after that, and how many members there were.
 
     ``members`` has ``band, id, component, size, place``. Only texts of
     different components are paired. A small group gives all its pairs. In a
@@ -241,13 +242,14 @@ def _candidates(members: DataFrame, leaders: int, threshold: float) -> tuple[Dat
         F.max("early").alias("open"),
     )
     sized = members.join(groups.where("least != most AND open").select("band", "n"), "band")
-    sized = stored(sized, "groups")
+    sized = stored(sized, "groups", members.count())
+    rows = sized.count()
     small, large = sized.where(F.col("n") <= ALL_PAIRS), sized.where(F.col("n") > ALL_PAIRS)
     # Texts with few rarer shingles of their own are nearest to the others.
     in_component = large.groupBy("band", "component").agg(F.count("*").alias("texts"))
     order = Window.partitionBy("band").orderBy(F.try_divide("place", "size"), "texts", "component", "id")
     leading = large.where("early").join(in_component, ["band", "component"]).withColumn("k", F.row_number().over(order))
-    leading = stored(leading.where(F.col("k") <= leaders).select(*members.columns), "leading-texts")
+    leading = stored(leading.where(F.col("k") <= leaders).select(*members.columns), "leading-texts", rows)
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
     apart = apart & _may_be_similar(threshold)
     by_leader = large.alias("x").join(leading.alias("y"), apart)
@@ -255,7 +257,7 @@ def _candidates(members: DataFrame, leaders: int, threshold: float) -> tuple[Dat
     pairs = by_pair.select("x.id", F.col("y.id").alias("other")).union(by_leader.select("x.id", "y.id"))
     pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     rest = large.join(leading.select("band", "id"), ["band", "id"], "left_anti")
-    return pairs, rest.select("band", "id", "component", "size", "place")
+    return pairs, rest.select("band", "id", "component", "size", "place"), rows
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -280,24 +282,30 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     whole = F.lit(0).cast("long")
     groups = bands.select("band", "id", whole.alias("size"), whole.alias("place"), F.col("id").alias("component"))
     leaders = LEADERS
-    compared = links = None
+    compared = named = None
     while True:
-        pairs, rest = _candidates(groups, leaders, threshold)
+        pairs, rest, rows = _candidates(groups, leaders, threshold)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        rest = stored(rest, "open-groups")
-        linked = False
-        if links is None or not pairs.isEmpty():
-            found = stored(_verified(pairs, texts, threshold), "links")
-            linked = links is None or not found.isEmpty()
+        # Meeting is cheap: a task takes many more meetings than rows.
+        pairs = stored(pairs, "pairs", rows * max(1, leaders // 64))
+        rest = stored(rest, "open-groups", rows)
+        if compared is None:
+            # Whatever is compared later is in one of these groups too.
+            needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(rest.select("id")).distinct()
+            bags = stored(_bags_of(stored(needed, "compared-ids", 2 * pairs.count() + rows), texts), "compared-texts")
+        linked = named is None
+        if linked or not pairs.isEmpty():
+            links = stored(_verified(pairs, bags, threshold), "links")
+            linked = linked or not links.isEmpty()
         if linked:
-            links = found if links is None else links.union(found)
-            named = connected_components(links)
+            # A known component counts as links to the node that names it.
+            known = [] if named is None else [named.where("node != component").toDF("a", "b")]
+            named = connected_components(reduce(DataFrame.union, known, links))
         if rest.isEmpty():
             break
         if compared is None:
-            groups = stored(_by_rare_shingles(_still_apart(rest, named), texts, threshold), "rare-shingles")
+            groups = stored(_by_rare_shingles(_still_apart(rest, named), bags, threshold), "rare-shingles")
         else:
             groups = _renamed(rest, named) if linked else rest
         leaders *= 16
@@ -324,19 +332,16 @@ def _still_apart(members: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def _bags_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """``doc_id, bag`` of the texts with the given ids."""
-    ids = stored(ids, "compared-ids")
+    """``doc_id, bag`` of the texts with the given stored ids."""
     wanted = broadcast_if_small(ids, ids.count(), BROADCAST_IDS)
     texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return texts.mapInArrow(_bags, "doc_id long, bag binary")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts are similar enough."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    bags = stored(_bags_of(needed, texts), "compared-texts")
     left = bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("left"))
     right = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("right"))
-    pairs = pairs.repartition(1 + pairs.count() // PAIRS_PER_TASK)
-    both = pairs.join(left, "a").join(right, "b")
+    tasks = 1 + pairs.count() // PAIRS_PER_TASK
+    both = pairs.repartition(tasks).join(left, "a").join(right, "b").coalesce(tasks)
     return both.mapInArrow(_similar(threshold), "a long, b long, similar boolean").where("similar").select("a", "b")
