@@ -50,6 +50,10 @@ RARITY_BUCKETS = 1 << 18
 # Document ids that may be broadcast, about 20 MB.
 BROADCAST_IDS = 1_000_000
 
+# Word hashes and texts that a Python worker holds at a time.
+CACHE_WORDS = 100_000
+TEXTS_AT_ONCE = 500
+
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(SHINGLE)], dtype=np.uint64)
 
 
@@ -64,7 +68,7 @@ class WordHashes(dict):
     """A 64-bit hash of each word, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > CACHE_WORDS:
             self.clear()
         value = self[word] = (zlib.crc32(word) << 32) | zlib.crc32(word[::-1] + b"\1")
         return value
@@ -111,10 +115,17 @@ def signatures(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         until[late] *= 2
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id`` and one hash for each band of registers."""
     hashes = WordHashes()
-    for batch in batches:
+    for batch in _slices(batches):
         texts = batch.column("text").to_pylist()
         at = 0
         while at < len(texts):
@@ -139,7 +150,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     be compared as sets.
     """
     hashes = WordHashes()
-    for batch in batches:
+    for batch in _slices(batches):
         bags = []
         for text in batch.column("text").to_pylist():
             items, counts = shingles(hashes, text)
