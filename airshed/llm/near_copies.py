@@ -181,29 +181,43 @@ def _similar(threshold: float):
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles of a task's texts fall into each bucket."""
+    """How many shingles of a task's texts fall into each bucket, and the least and greatest component they are from."""
     seen = np.zeros(RARITY_BUCKETS, np.int64)
+    least = np.full(RARITY_BUCKETS, np.iinfo(np.int64).max)
+    most = np.full(RARITY_BUCKETS, np.iinfo(np.int64).min)
     for batch in batches:
-        for bag in batch.column("bag"):
-            np.add.at(seen, np.frombuffer(bag.as_buffer(), np.uint64) % np.uint64(RARITY_BUCKETS), 1)
+        for bag, component in zip(batch.column("bag"), batch.column("component").to_pylist(), strict=True):
+            at = np.frombuffer(bag.as_buffer(), np.uint64) % np.uint64(RARITY_BUCKETS)
+            np.add.at(seen, at, 1)
+            least[at] = np.minimum(least[at], component)
+            most[at] = np.maximum(most[at], component)
     used = np.flatnonzero(seen)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["bucket", "n"])
+    columns = [pa.array(column) for column in (used, seen[used], least[used], most[used])]
+    yield pa.RecordBatch.from_arrays(columns, ["bucket", "n", "least", "most"])
 
 
 def _rarest(counts, threshold: float):
-    """The shingles of each text, from rare to common, of which a similar text must share one."""
+    """The shingles of each text, from rare to common, of which a similar text must share one.
+
+    Shingles whose whole bucket lies within one component meet nothing new and
+    are left out; ``places`` says where in the order the others stand.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = counts.value
+        seen, shared = counts.value
         for batch in batches:
-            sizes, kept = [], []
+            sizes, places, kept = [], [], []
             for bag in batch.column("bag"):
                 items = np.frombuffer(bag.as_buffer(), np.uint64)
                 order = np.lexsort((items, seen[items % np.uint64(RARITY_BUCKETS)]))
+                first = items[order[: len(items) - math.ceil(threshold * len(items) - 1e-9) + 1]]
+                place = np.flatnonzero(shared[first % np.uint64(RARITY_BUCKETS)])
                 sizes.append(len(items))
-                kept.append(items[order[: len(items) - math.ceil(threshold * len(items) - 1e-9) + 1]].view(np.int64))
-            arrays = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "size", "items"])
+                places.append(place)
+                kept.append(first[place].view(np.int64))
+            lists = [pa.array(column, pa.list_(pa.int64())) for column in (places, kept)]
+            arrays = [batch.column("doc_id"), batch.column("component"), pa.array(sizes, pa.int64()), *lists]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "component", "size", "places", "items"])
 
     return run
 
@@ -215,16 +229,17 @@ def _by_rare_shingles(open_texts: DataFrame, bags: DataFrame, threshold: float)
     shingles of the text, out of ``size``.
     """
     open_texts = stored(open_texts, "open-ids", bags.count())
-    bags = bags.join(open_texts.select("doc_id"), "doc_id", "left_semi")
-    buckets = bags.select("bag").mapInArrow(_count_buckets, "bucket long, n long")
-    totals = buckets.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(RARITY_BUCKETS, np.int64)
-    counts[totals.column("bucket").to_numpy()] = totals.column("n").to_numpy()
-    counts = bags.sparkSession.sparkContext.broadcast(counts)
-    rare = bags.mapInArrow(_rarest(counts, threshold), "id long, size long, items array<long>")
-    placed = rare.join(open_texts.withColumnRenamed("doc_id", "id"), "id")
-    each = placed.select("id", "component", "size", F.posexplode("items").alias("place", "band"))
-    return each.select("band", "id", "component", "size", "place")
+    bags = bags.join(open_texts, "doc_id").select("doc_id", "component", "bag")
+    buckets = bags.select("component", "bag").mapInArrow(_count_buckets, "bucket long, n long, least long, most long")
+    totals = buckets.groupBy("bucket").agg(F.sum("n").alias("n"), (F.min("least") != F.max("most")).alias("shared")).toArrow()
+    seen, shared = np.zeros(RARITY_BUCKETS, np.int64), np.zeros(RARITY_BUCKETS, bool)
+    at = totals.column("bucket").to_numpy()
+    seen[at], shared[at] = totals.column("n").to_numpy(), totals.column("shared").to_numpy()
+    counts = bags.sparkSession.sparkContext.broadcast((seen, shared))
+    placed = "id long, component long, size long, places array<long>, items array<long>"
+    rare = bags.mapInArrow(_rarest(counts, threshold), placed)
+    each = rare.select("id", "component", "size", F.explode(F.arrays_zip("places", "items")).alias("met"))
+    return each.select(F.col("met.items").alias("band"), "id", "component", "size", F.col("met.places").alias("place"))
 
 
 def _may_be_similar(threshold: float) -> Column:
