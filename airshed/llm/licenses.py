@@ -5,7 +5,7 @@ A logistic regression over word pairs names the licence family of each line, or
 content word, so most lines have none and need no model: they are ordinary,
 unless they use the words of a grant. It
 learns from notices, from written examples that only mention licences, and from
-a bounded sample of ordinary lines. The probability it must reach is set so that
+all ordinary lines that hold a pair. The probability it must reach is set so that
 held-out ordinary lines pass at most once in a thousand. A notice must then also
 share most pairs with a template of its family to be confirmed.
 
@@ -193,30 +193,29 @@ def _features(lines: DataFrame, known: list[str]) -> DataFrame:
     )
 
 
-def train(found: DataFrame, known: list[str], sample_lines: int = 20_000) -> tuple[PipelineModel, float]:
+def train(found: DataFrame, known: list[str]) -> tuple[PipelineModel, float]:
     """The classifier and the least probability at which it may name a family.
 
-    ``found`` has the lines with a known pair. At most ``sample_lines`` ordinary
-    ones are used, a fifth of them to set the threshold. Lines that grant rights,
-    have three known pairs or have half of their pairs known may be notices and
-    are left out.
+    ``found`` has the lines with a known pair. All ordinary ones are used, a
+    fifth of them to set the threshold. Lines that grant rights, have three known
+    pairs or have half of their pairs known may be notices and are left out.
+    Ordinary lines thus have at most two known pairs, so they are few different
+    examples however many lines there are, and each weighs as much as its lines.
     """
     notices = _notices(found.sparkSession).withColumn("terms", F.array_intersect("pairs", F.lit(known)))
     ordinary = found.where(~F.col("grants") & (F.size("terms") < 3)).where(F.size("terms") * 2 < F.size("pairs"))
-    ordinary = ordinary.select("terms", F.xxhash64("tokens").alias("h")).limit(sample_lines).persist()
-    try:
-        apart = F.pmod("h", F.lit(5)) == 0
-        weight = F.lit(1 + ordinary.count() / 50)
-        examples = notices.select("label", "terms", weight.alias("weight")).union(
-            ordinary.where(~apart).select(F.lit(0.0), "terms", F.lit(1.0))
-        )
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 12, binary=True)
-        model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, family="multinomial")
-        fitted = Pipeline(stages=[hashing, model]).fit(examples.coalesce(1))
-        rest = 1 - F.get(vector_to_array("probability"), F.lit(0))
-        held = fitted.transform(ordinary.where(apart)).agg(F.percentile(rest, F.lit(0.999))).first()[0]
-    finally:
-        ordinary.unpersist()
+    apart = F.pmod(F.xxhash64("tokens"), F.lit(5)) == 0
+    ordinary = ordinary.groupBy(F.array_sort("terms").alias("terms"), apart.alias("apart")).agg(F.count("*").alias("n"))
+    ordinary = stored(ordinary, "ordinary-lines")
+    lines = ordinary.agg(F.sum("n")).first()[0] or 0
+    examples = notices.select("label", "terms", F.lit(1 + lines / 50).alias("weight")).union(
+        ordinary.where(~F.col("apart")).select(F.lit(0.0), "terms", F.col("n").cast("double"))
+    )
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 12, binary=True)
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, family="multinomial")
+    fitted = Pipeline(stages=[hashing, model]).fit(examples.coalesce(1))
+    rest = 1 - F.get(vector_to_array("probability"), F.lit(0))
+    held = fitted.transform(ordinary.where("apart")).agg(F.percentile(rest, F.lit(0.999), F.col("n"))).first()[0]
     return fitted, min(0.9, max(0.5, held or 0.0))
 
 

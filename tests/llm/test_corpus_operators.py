@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.llm import (
     chat,
@@ -380,6 +381,20 @@ def test_short_tags_and_unknown_licences_give_rows(spark):
     assert rows == {text: row for text, row in expected.items() if row}
 
 
+def test_the_licence_model_learns_from_every_ordinary_line(spark):
+    # Made up for the test: 30,000 ordinary lines with words of one notice, then as many with those of another.
+    known = ["public domain", "rights reserved"]
+    lines = spark.range(60_000, numPartitions=1).select(
+        F.array(F.when(F.col("id") < 30_000, known[0]).otherwise(known[1])).alias("terms"),
+        F.array(F.lit("a b"), F.lit("b c"), F.lit("c d")).alias("pairs"),
+        F.array(F.col("id").cast("string")).alias("tokens"),
+        F.lit(False).alias("grants"),
+    )
+    model, _ = licenses.train(lines, known)
+    examples = spark.createDataFrame([([pair],) for pair in known], "terms array<string>")
+    assert min(row["probability"][0] for row in model.transform(examples).collect()) > 0.5
+
+
 def one_edit(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
