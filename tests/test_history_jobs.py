@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,12 @@ def test_streamed_repeats_count_a_file_once_however_it_is_cut(spark, scratch):
             spark, f"{scratch}/landing/*", f"{scratch}/state", compact=i == 2, state_partitions=2
         )
         assert sorted((r.county, r.copies, r.files) for r in now.collect()) == want
+
+
+def test_streamed_repeats_keep_no_state_for_each_reading(spark, scratch):
+    rows = [("f1", i, landed(1), f"a,{i % 50},{JAN_1_2020}") for i in range(100)]
+    spark.createDataFrame(rows, LINES_SCHEMA).write.parquet(f"{scratch}/landing/0")
+    now = stream_jobs.repeated_readings_stream(spark, f"{scratch}/landing/*", f"{scratch}/state")
+    assert {(r.copies, r.files) for r in now.collect()} == {(2, 1)} and now.count() == 50
+    assert os.path.exists(f"{scratch}/state/checkpoint/offsets")
+    assert not os.path.exists(f"{scratch}/state/checkpoint/state")
