@@ -47,6 +47,8 @@ LEADERS = 4
 PAIRS_PER_TASK = 20_000
 # Shingles are ordered by how many fall into the same of these buckets, a table of fixed size.
 RARITY_BUCKETS = 1 << 18
+# Bytes of shingles that one task counts. Each task gives a row for every bucket it meets, so small tasks sum up little.
+COUNTED_PER_TASK = 128 << 20
 # Document ids that may be broadcast, about 20 MB.
 BROADCAST_IDS = 1_000_000
 
@@ -229,8 +231,10 @@ def _by_rare_shingles(open_texts: DataFrame, bags: DataFrame, threshold: float)
     shingles of the text, out of ``size``.
     """
     open_texts = stored(open_texts, "open-ids", bags.count())
-    bags = bags.join(open_texts, "doc_id").select("doc_id", "component", "bag")
-    buckets = bags.select("component", "bag").mapInArrow(_count_buckets, "bucket long, n long, least long, most long")
+    bags = stored(bags.join(open_texts, "doc_id").select("doc_id", "component", "bag"), "open-texts")
+    size = bags.agg(F.sum(F.octet_length("bag"))).first()[0] or 0
+    counted = bags.select("component", "bag").coalesce(1 + size // COUNTED_PER_TASK)
+    buckets = counted.mapInArrow(_count_buckets, "bucket long, n long, least long, most long")
     totals = buckets.groupBy("bucket").agg(F.sum("n").alias("n"), (F.min("least") != F.max("most")).alias("shared")).toArrow()
     seen, shared = np.zeros(RARITY_BUCKETS, np.int64), np.zeros(RARITY_BUCKETS, bool)
     at = totals.column("bucket").to_numpy()

@@ -251,6 +251,26 @@ def test_hundreds_of_texts_around_the_threshold_match_brute_force(spark):
     assert found == dict(enumerate(name))
 
 
+def test_shingle_counts_are_summed_before_they_are_shuffled(spark, monkeypatch):
+    rows = spark.sparkContext.accumulator(0)
+    count_buckets = near_copies._count_buckets
+
+    def watched(batches):
+        for batch in count_buckets(batches):
+            rows.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(near_copies, "_count_buckets", watched)
+    common = prose(13, 200)
+    texts = spark.createDataFrame([(i, f"{common} own{i}") for i in range(64)], "doc_id long, text string").repartition(8)
+    bags = texts.mapInArrow(near_copies._bags, "doc_id long, bag binary")
+    apart = texts.select("doc_id", F.col("doc_id").alias("component"))
+    met = near_copies._by_rare_shingles(apart, bags, 0.8)
+    assert met.select("id").distinct().count() == 64
+    # 196 shingles are common to all texts, and each text has one of its own.
+    assert 196 < rows.value <= 196 + 64
+
+
 def test_chat_round_trip_and_turn_order(spark):
     import hashlib
 
