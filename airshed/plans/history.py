merge_history_job: count readings in narrower rows and write them unsorted

Symptom: Merging a large archive and feed spilled to disk, both while counting readings and while writing the merged table.
Evidence: Over 43.7 million rows (6 cores, 5 GB heap) 856 MB spilled: 312 MB in the tasks that count before the shuffle, 545 MB in those that count after it and write. Each reading carried five empty columns meant for malformed lines, and the writing tasks held their rows a second time to sort them by partition.
Fix: The file, line number, landing time and text of a malformed line are one column while readings are counted. The merged table has four partitions, so each task keeps their files open instead of sorting its rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1677 -> 1342 s, shuffle 1.88 -> 1.92 GB, spill 0.81 -> 0.00 GB, read 1.93 -> 1.90 GB, longest task 74 -> 43 s, peak JVM execution memory of a task 1007 -> 738 MB; at 6 GB of input CPU 8777 -> 6674 s, shuffle 11.71 -> 12.42 GB, spill 7.19 -> 0.00 GB, read 11.82 -> 11.73 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 1602 -> 1267 s, shuffle 1.88 -> 1.91 GB, spill 0.65 -> 0.00 GB, read 1.91 -> 1.89 GB, longest task 63 -> 44 s, peak JVM execution memory of a task 1107 -> 738 MB.

@@ -38,17 +38,13 @@ def store_merged_history(archived: DataFrame, lines: DataFrame, path: str) -> No
     ``feed_only`` hold the readings, ``quarantine`` the malformed lines with
     file and line number.  Lines are validated and written in one pass.
     """
-    rejected = ~F.col("accepted")
     # Malformed lines keep their file and text, and so count apart from every reading.
-    landed = validate_lines(lines).select(
-        *history.READING,
-        *[F.when(rejected, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS],
-        F.when(rejected, F.lit(True)).alias("rejected"),
-    )
-    counted = history.count_per_source(archived, landed, *QUARANTINE_COLUMNS, "rejected")
-    merged = history.merged_readings(counted)
-    part = F.when(F.col("rejected"), F.lit("quarantine")).otherwise(F.col("part"))
-    write_table(merged.withColumn("part", part).drop("rejected"), path, partition_by=["part"])
+    # As one column they add little to the readings, which fill the memory of the count.
+    malformed = F.when(~F.col("accepted"), F.struct(*QUARANTINE_COLUMNS)).alias("malformed")
+    landed = validate_lines(lines).select(*history.READING, malformed)
+    merged = history.merged_readings(history.count_per_source(archived, landed, "malformed"))
+    part = F.when(F.col("malformed").isNotNull(), F.lit("quarantine")).otherwise(F.col("part")).alias("part")
+    write_table(merged.select(*history.READING, "malformed.*", part), path, partition_by=["part"], open_files=4)
 
 
 def merged_history(spark: SparkSession, path: str) -> DataFrame:

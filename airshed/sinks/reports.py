@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.report_text import report_line
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def write_report(
     df: DataFrame,
@@ -48,12 +50,25 @@ def write_table(
     path: str,
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
+    open_files: int = 0,
 ) -> None:
-    """Write ``df`` as a Parquet table; by default a rerun replaces it."""
+    """Write ``df`` as a Parquet table; by default a rerun replaces it.
+
+    Spark sorts each task's rows by partition, to write one file at a time.  A
+    table of few partitions needs no sort when a task may keep ``open_files``
+    files open; if there are more partitions, the remaining rows are sorted.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    conf = df.sparkSession.conf
+    previous = conf.get(OPEN_FILES_SETTING)
+    # Spark turns to sorting as soon as it has opened the number of files set here.
+    conf.set(OPEN_FILES_SETTING, str(open_files + 1) if open_files else previous)
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(OPEN_FILES_SETTING, previous)
 
 
 def write_quarantine(malformed: DataFrame, path: str, mode: str = "overwrite") -> None:

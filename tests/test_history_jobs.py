@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airshed.operators import history
@@ -59,6 +60,29 @@ def test_a_reading_stands_as_often_as_in_the_source_with_more_of_it(spark, scrat
     assert sorted(staging.quarantined(spark, scratch, "part").select("line_no").collect()) == [(5,), (6,)]
 
 
+def test_merged_history_is_counted_in_narrow_rows_and_written_unsorted(spark, scratch, monkeypatch):
+    archived = spark.createDataFrame([("a", 10, 0)], "county string, aqi int, epoch_ms bigint")
+    # Made up for the test: broken lines, one of them empty, that landed twice.
+    texts = ["a,10,0", "broken", "broken", ""]
+    lines = spark.createDataFrame([("f", min(i, 1), landed(1), t) for i, t in enumerate(texts)], LINES_SCHEMA)
+    counted, open_files = [], []
+    count, write = history.count_per_source, DataFrameWriter.parquet
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def seen_write(writer, path):
+        open_files.append(spark.conf.get(setting))
+        write(writer, path)
+
+    monkeypatch.setattr(history, "count_per_source", lambda *args: counted.append(count(*args)) or counted[-1])
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen_write)
+    plans.store_merged_history(archived, lines, scratch)
+    assert counted[0].columns == ["county", "aqi", "epoch_ms", "malformed", "in_archive", "in_feed"]
+    assert (open_files, spark.conf.get(setting)) == (["5"], "0")
+    assert plans.merged_history(spark, scratch).collect() == [("a", 10, 0, "in_both")]
+    kept = staging.quarantined(spark, scratch, "part").select("source_file", "line_no", "line").collect()
+    assert sorted(kept) == [("f", 1, ""), ("f", 1, "broken"), ("f", 1, "broken")]
+
+
 def test_rows_are_repeated_across_block_borders(spark):
     times = [0, 1, history.COPIES_PER_BLOCK, history.COPIES_PER_BLOCK + 1, 3 * history.COPIES_PER_BLOCK]
     df = spark.createDataFrame([(n,) for n in times], "n bigint")
