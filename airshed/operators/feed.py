repeated_readings: shuffle readings before counting their copies

Symptom: Looking for repeated readings in a large feed spilled to disk, mostly before the first shuffle.
Evidence: Over 30.4 million lines (6 cores, 5 GB heap, 40 shuffle partitions) 479 MB spilled, 422 MB of it in the tasks that read the lines. They combined copies per reading and file in memory, yet 29.4 million rows were left, as nearly every reading stands once.
Fix: Rows now go straight into the first shuffle, dealt out by reading and file over the session's number of shuffle partitions. There a sort marks one copy per file, and copies and marks are summed per reading before the second shuffle, so a reading with very many copies still spreads over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1276 -> 983 s, shuffle 2.80 -> 2.66 GB, spill 0.85 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 77 -> 49 s, peak JVM execution memory of a task 906 -> 403 MB; at 6 GB of input CPU 6300 -> 4720 s, shuffle 16.77 -> 16.03 GB, spill 5.88 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 71 -> 46 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1270 -> 970 s, shuffle 2.80 -> 2.66 GB, spill 0.85 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 84 -> 48 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -7,7 +7,7 @@ weekly means were saved more than once with different values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import MS_PER_DAY, has_timestamp
@@ -54,17 +54,26 @@ def landing_lag_by_file(readings: DataFrame) -> DataFrame:
     )
 
 
-def repeated_readings(readings: DataFrame) -> DataFrame:
+def repeated_readings(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Readings ``(county, aqi, epoch_ms)`` found on more than one row, with ``copies`` and ``files``.
 
-    Two aggregation levels: per ``(reading, file)``, then per reading.  A
-    single repartition by reading would save one shuffle but would send every
-    copy of a hot reading (a file re-delivered many times) to one task; with
-    two levels each task combines its copies before either shuffle.
+    A first shuffle brings the copies of a reading in one file together and
+    marks one of them, a second one counts copies and marks per reading.  A
+    single shuffle by reading would send every copy of a hot reading (a file
+    re-delivered many times) to one task; this way they are spread by file and
+    summed up before they meet.
+
+    Nearly every reading stands once, so counting before the first shuffle would
+    save no rows and fill each task's memory.  ``tasks`` is the number of tasks
+    that share the rows then; by default Spark merges small ones.
     """
-    per_file = readings.groupBy("county", "aqi", "epoch_ms", "source_file").agg(F.count(F.lit(1)).alias("n"))
-    per_reading = per_file.groupBy("county", "aqi", "epoch_ms").agg(
-        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files")
+    copy = ["epoch_ms", "county", "aqi", "source_file"]  # the time first, as it tells most rows apart in the sort
+    rows = readings.select(*copy)
+    if tasks:
+        rows = rows.repartition(tasks, *copy)
+    in_file = F.row_number().over(Window.partitionBy(*copy).orderBy(F.lit(1)))
+    per_reading = rows.withColumn("in_file", in_file).groupBy("county", "aqi", "epoch_ms").agg(
+        F.count(F.lit(1)).alias("copies"), F.count_if(F.col("in_file") == 1).alias("files")
     )
     return per_reading.where(F.col("copies") > 1)
 

@@ -81,7 +81,8 @@ def landing_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings found on more than one landed row, with copies and distinct files."""
-    return feed.repeated_readings(accepted_readings(validate_lines(reading_lines(spark, data_dir))))
+    readings = accepted_readings(validate_lines(reading_lines(spark, data_dir)))
+    return feed.repeated_readings(readings, tasks=int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.operators import feed
+from airshed.plans import feed as line_plans
 from airshed.plans import incremental, jobs
 from airshed.sources.landing import LINES_SCHEMA
 from airshed.streaming import jobs as stream_jobs
@@ -102,3 +103,19 @@ def test_continuous_job_starts_on_a_new_folder(spark, scratch, source):
     finally:
         for query in started:
             query.stop()
+
+
+def test_repeats_stay_the_same_however_many_tasks_count_them(spark):
+    rows = [("a", 1, 0, "f1")] * 3 + [("a", 1, 0, "f2"), ("a", 2, 0, "f1"), ("b", 1, 0, "f1")]
+    rows += [(None, 1, 0, "f1"), (None, 1, 0, "f2"), ("c", None, 0, None), ("c", None, 0, None), ("", 1, 0, "f1")]
+    readings = spark.createDataFrame(rows, "county string, aqi int, epoch_ms bigint, source_file string")
+    for tasks in (None, 1, 7):
+        found = {tuple(r) for r in feed.repeated_readings(readings, tasks).collect()}
+        assert found == {("a", 1, 0, 4, 2), (None, 1, 0, 2, 2), ("c", None, 0, 2, 1)}
+        assert feed.repeated_readings(readings.limit(0), tasks).collect() == []
+
+
+def test_repeats_query_combines_no_readings_before_their_first_shuffle(spark, small_dir, capsys):
+    line_plans.repeated_readings(spark, small_dir).explain()
+    before_first_shuffle = capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert "FileScan" in before_first_shuffle and "Aggregate" not in before_first_shuffle
